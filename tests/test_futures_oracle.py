@@ -1,0 +1,28 @@
+"""Futures queries against plain-SQL statements of the same results, run in DuckDB."""
+
+import pytest
+
+from oracle import assert_same, duck
+from tickframe.plans import futures
+from tickframe.plans import sql
+
+CASES = {
+    "enrich_futures": ["file_id", "seq"],
+    "daily_volume": ["file_id", "symbol"],
+    "active_symbols": ["file_id", "symbol"],
+    "lead_contracts": ["file_id", "product"],
+    "liquid_contracts": ["file_id", "symbol"],
+    "dedup_ticks": ["file_id", "seq"],
+    "day_start": ["file_id"],
+    "price_series": ["file_id", "symbol", "t"],
+    "sessions": ["file_id", "session"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, name, which):
+    root = request.getfixturevalue(which)
+    got = getattr(futures, name)(spark, root)
+    want = duck(root, sql.statement(name))
+    assert_same(got, want, CASES[name])

@@ -1,4 +1,4 @@
-"""Black-76 option pricing as Column expressions (JVM-side, no Python in the hot path).
+"""Black-76 option pricing: Column expressions for prices and greeks, a vectorised implied-vol solver.
 
 Black 1976, "The pricing of commodity contracts": a European option on a futures price ``F`` with
 strike ``K``, volatility ``s`` and ``T`` years to expiry, at rate 0::
@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hart (1968) / West (2005) coefficients, highest power first: numerator, then denominator.
@@ -73,66 +74,109 @@ def norm_pdf(x: Column) -> Column:
 
 
 def d1(fwd: Column, strike: Column, years: Column, vol: Column) -> Column:
-    return (F.log(fwd / strike) + vol * vol * years / 2) / (vol * F.sqrt(years))
+    """``(ln(F/K) + s^2 T / 2) / (s sqrt T)``; NULL instead of an error on a zero denominator."""
+    return F.try_divide(F.log(F.try_divide(fwd, strike)) + vol * vol * years / 2, vol * F.sqrt(years))
 
 
-def price(fwd: Column, strike: Column, years: Column, vol: Column, is_call: Column) -> Column:
-    """Black-76 price at rate 0; ``is_call`` is a boolean column (False means put)."""
-    a = d1(fwd, strike, years, vol)
-    b = a - vol * F.sqrt(years)
-    call = fwd * norm_cdf(a) - strike * norm_cdf(b)
-    put = strike * norm_cdf(-b) - fwd * norm_cdf(-a)
-    return F.when(is_call, call).otherwise(put)
-
-
-def delta(fwd: Column, strike: Column, years: Column, vol: Column, is_call: Column) -> Column:
-    """dPrice/dF: N(d1) for a call, N(d1) - 1 for a put."""
-    n = norm_cdf(d1(fwd, strike, years, vol))
-    return F.when(is_call, n).otherwise(n - F.lit(1.0))
-
-
-def vega(fwd: Column, strike: Column, years: Column, vol: Column) -> Column:
-    """dPrice/dVol per 1.0 of volatility: F phi(d1) sqrt(T)."""
-    return fwd * norm_pdf(d1(fwd, strike, years, vol)) * F.sqrt(years)
+def price_from_d(fwd: Column, strike: Column, d1_col: Column, d2_col: Column, is_call: Column) -> Column:
+    """Black-76 price from precomputed ``d1`` and ``d2`` columns.
 
+    Pass column references for ``d1_col`` and ``d2_col`` (see ``with_price``): the normal function
+    repeats its argument many times, and a reference keeps the expression small.
+    """
+    call = fwd * norm_cdf(d1_col) - strike * norm_cdf(d2_col)
+    put = strike * norm_cdf(-d2_col) - fwd * norm_cdf(-d1_col)
+    return F.when(is_call, call).otherwise(put)
 
-def implied_vol(
-    target: Column,
-    fwd: Column,
-    strike: Column,
-    years: Column,
-    is_call: Column,
-    low: float = VOL_LOW,
-    high: float = VOL_HIGH,
-    steps: int = BISECTION_STEPS,
-) -> Column:
-    """The volatility in ``[low, high]`` whose Black-76 price equals ``target``, by bisection.
 
-    The price rises with volatility, so fixed-step bisection converges to ``(high - low) / 2**steps``;
-    50 steps leave about 4e-15. It runs as a ``aggregate`` over ``sequence(1, steps)`` so the solver
-    stays in the JVM and vectorises with the rest of the stage. NULL when an input is NULL, ``years``
-    is not positive, or ``target`` lies outside the prices at the two ends of the bracket.
+def with_price(df: DataFrame, out: str, fwd: str, strike: str, years: str, vol: str, is_call: str) -> DataFrame:
+    """Add ``out``: the Black-76 price (rate 0). ``d1`` and ``d2`` are staged as their own columns so
+    the optimizer evaluates them once per row."""
+    a, b = f"_{out}_d1", f"_{out}_d2"
+    staged = df.withColumn(a, d1(F.col(fwd), F.col(strike), F.col(years), F.col(vol)))
+    staged = staged.withColumn(b, F.col(a) - F.col(vol) * F.sqrt(F.col(years)))
+    priced = staged.withColumn(out, price_from_d(F.col(fwd), F.col(strike), F.col(a), F.col(b), F.col(is_call)))
+    return priced.drop(a, b)
+
+
+def with_greeks(
+    df: DataFrame, fwd: str, strike: str, years: str, vol: str, is_call: str, delta_out: str = "delta", vega_out: str = "vega"
+) -> DataFrame:
+    """Add delta (``N(d1)`` for a call, ``N(d1) - 1`` for a put) and vega (``F phi(d1) sqrt T``, per
+    1.0 of volatility)."""
+    a = f"_{delta_out}_d1"
+    staged = df.withColumn(a, d1(F.col(fwd), F.col(strike), F.col(years), F.col(vol)))
+    n = norm_cdf(F.col(a))
+    return staged.withColumns(
+        {
+            delta_out: F.when(F.col(is_call), n).otherwise(n - F.lit(1.0)),
+            vega_out: F.col(fwd) * norm_pdf(F.col(a)) * F.sqrt(F.col(years)),
+        }
+    ).drop(a)
+
+
+def implied_vol_udf(low: float = VOL_LOW, high: float = VOL_HIGH, steps: int = BISECTION_STEPS):
+    """A vectorised pandas UDF ``(target, fwd, strike, years, is_call) -> vol``.
+
+    Bisection is a loop, which a Column expression can only state by repeating the whole Black-76
+    formula per step; that plan grows too large to optimise. The solver therefore runs on Arrow
+    batches with NumPy, bisecting every row of a batch at once (``steps`` array operations per batch),
+    with the same normal approximation as ``norm_cdf``. The price rises with volatility, so ``steps``
+    halvings leave ``(high - low) / 2**steps`` (about 4e-15 for 50). NULL when an input is NULL,
+    ``years`` or a price is not positive, or ``target`` lies outside the prices at ``low`` and ``high``.
+
+    Everything the UDF needs is defined inside it, so it is shipped by value to the executors.
     """
-    lo_price = price(fwd, strike, years, F.lit(low), is_call)
-    hi_price = price(fwd, strike, years, F.lit(high), is_call)
-    start = F.struct(F.lit(low).alias("lo"), F.lit(high).alias("hi"))
-
-    def step(acc: Column, _i: Column) -> Column:
-        mid = (acc["lo"] + acc["hi"]) / 2
-        below = price(fwd, strike, years, mid, is_call) < target
-        return F.when(below, F.struct(mid.alias("lo"), acc["hi"].alias("hi"))).otherwise(
-            F.struct(acc["lo"].alias("lo"), mid.alias("hi"))
-        )
-
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: (acc["lo"] + acc["hi"]) / 2)
-    ok = (
-        target.isNotNull()
-        & fwd.isNotNull()
-        & strike.isNotNull()
-        & (years > 0)
-        & (fwd > 0)
-        & (strike > 0)
-        & (target >= lo_price)
-        & (target <= hi_price)
-    )
-    return F.when(ok, solved)
+    numerator = _NUMERATOR
+    denominator = _DENOMINATOR
+    sqrt_2pi, split, cutoff = _SQRT_2PI, _SPLIT, _CUTOFF
+
+    @F.pandas_udf("double")
+    def implied_vol(target: pd.Series, fwd: pd.Series, strike: pd.Series, years: pd.Series, is_call: pd.Series) -> pd.Series:
+        import numpy as np
+
+        def cdf(x):
+            ax = np.abs(x)
+            expo = np.exp(-ax * ax / 2)
+            num = np.full_like(ax, numerator[0])
+            for c in numerator[1:]:
+                num = num * ax + c
+            den = np.full_like(ax, denominator[0])
+            for c in denominator[1:]:
+                den = den * ax + c
+            near = expo * num / den
+            cont = ax + 0.65
+            for k in (4.0, 3.0, 2.0, 1.0):
+                cont = ax + k / cont
+            far = expo / cont / sqrt_2pi
+            tail = np.where(ax > cutoff, 0.0, np.where(ax < split, near, far))
+            return np.where(x > 0, 1.0 - tail, tail)
+
+        p = target.to_numpy(dtype=float, na_value=np.nan)
+        f = fwd.to_numpy(dtype=float, na_value=np.nan)
+        k = strike.to_numpy(dtype=float, na_value=np.nan)
+        t = years.to_numpy(dtype=float, na_value=np.nan)
+        call = is_call.to_numpy(dtype=object)
+        call = np.array([bool(c) if c is not None and c is not pd.NA else False for c in call])
+        ok = np.isfinite(p) & np.isfinite(f) & np.isfinite(k) & np.isfinite(t) & (t > 0) & (f > 0) & (k > 0)
+        f_, k_, t_ = np.where(ok, f, 1.0), np.where(ok, k, 1.0), np.where(ok, t, 1.0)
+
+        def price(vol):
+            sd = vol * np.sqrt(t_)
+            a = (np.log(f_ / k_) + vol * vol * t_ / 2) / sd
+            b = a - sd
+            c = f_ * cdf(a) - k_ * cdf(b)
+            q = k_ * cdf(-b) - f_ * cdf(-a)
+            return np.where(call, c, q)
+
+        lo = np.full(len(p), low)
+        hi = np.full(len(p), high)
+        ok &= (p >= price(lo)) & (p <= price(hi))
+        for _ in range(steps):
+            mid = (lo + hi) / 2
+            below = price(mid) < p
+            lo = np.where(below, mid, lo)
+            hi = np.where(below, hi, mid)
+        return pd.Series(np.where(ok, (lo + hi) / 2, np.nan))
+
+    return implied_vol

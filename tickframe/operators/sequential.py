@@ -39,31 +39,41 @@ def prior_last(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    value: str,
-    out: str,
+    value: str | Sequence[str],
+    out: str | Sequence[str],
     bucket: Column,
     include_current: bool = False,
 ) -> DataFrame:
     """Add ``out``: the ``value`` of the latest row of the same ``keys`` group, in ``order``, whose
     value is not NULL, among rows strictly before this one (or up to and including it).
 
-    ``value`` is usually a struct so several fields travel together. NULL when there is none.
+    ``value`` is usually a struct so several fields travel together; several value columns (each
+    looked up on its own) may be passed as lists to share one shuffle. NULL when there is none.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    outs = [out] if isinstance(out, str) else list(out)
     d = _with_bucket(df, bucket)
     upto = 0 if include_current else -1
     w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
-    d = d.withColumn("_within", F.last(value, ignorenulls=True).over(w))
+    d = d.withColumns({f"_within{i}": F.last(v, ignorenulls=True).over(w) for i, v in enumerate(values)})
     position = F.struct(*[F.col(c) for c in order])
     tails = d.groupBy(*keys, _BUCKET).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), position)).alias("_tail")
+        *[
+            F.max_by(F.col(v), F.when(F.col(v).isNotNull(), position)).alias(f"_tail{i}")
+            for i, v in enumerate(values)
+        ]
     )
     earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*keys, _BUCKET, F.last("_tail", ignorenulls=True).over(earlier).alias("_carry"))
-    return (
-        d.join(carry, [*keys, _BUCKET], "left")
-        .withColumn(out, F.coalesce(F.col("_within"), F.col("_carry")))
-        .drop("_within", "_carry", _BUCKET)
+    carry = tails.select(
+        *keys,
+        _BUCKET,
+        *[F.last(f"_tail{i}", ignorenulls=True).over(earlier).alias(f"_carry{i}") for i in range(len(values))],
+    )
+    joined = d.join(carry, [*keys, _BUCKET], "left")
+    joined = joined.withColumns(
+        {o: F.coalesce(F.col(f"_within{i}"), F.col(f"_carry{i}")) for i, o in enumerate(outs)}
     )
+    return joined.drop(*[f"_within{i}" for i in range(len(values))], *[f"_carry{i}" for i in range(len(values))], _BUCKET)
 
 
 def prior_max(

@@ -78,25 +78,20 @@ def d1(fwd: Column, strike: Column, years: Column, vol: Column) -> Column:
     return F.try_divide(F.log(F.try_divide(fwd, strike)) + vol * vol * years / 2, vol * F.sqrt(years))
 
 
-def price_from_d(fwd: Column, strike: Column, d1_col: Column, d2_col: Column, is_call: Column) -> Column:
-    """Black-76 price from precomputed ``d1`` and ``d2`` columns.
+def with_price(df: DataFrame, out: str, fwd: str, strike: str, years: str, vol: str, is_call: str) -> DataFrame:
+    """Add ``out``: the Black-76 price (rate 0).
 
-    Pass column references for ``d1_col`` and ``d2_col`` (see ``with_price``): the normal function
-    repeats its argument many times, and a reference keeps the expression small.
+    With ``w = +1`` for a call and ``-1`` for a put, ``price = w (F N(w d1) - K N(w d2))``, so each
+    price needs two evaluations of ``N``. ``d1``, ``d2`` and the two ``N`` values are staged as their own
+    columns, which keeps every expression small enough for whole-stage code generation.
     """
-    call = fwd * norm_cdf(d1_col) - strike * norm_cdf(d2_col)
-    put = strike * norm_cdf(-d2_col) - fwd * norm_cdf(-d1_col)
-    return F.when(is_call, call).otherwise(put)
-
-
-def with_price(df: DataFrame, out: str, fwd: str, strike: str, years: str, vol: str, is_call: str) -> DataFrame:
-    """Add ``out``: the Black-76 price (rate 0). ``d1`` and ``d2`` are staged as their own columns so
-    the optimizer evaluates them once per row."""
-    a, b = f"_{out}_d1", f"_{out}_d2"
-    staged = df.withColumn(a, d1(F.col(fwd), F.col(strike), F.col(years), F.col(vol)))
+    w, a, b, na, nb = (f"_{out}_{p}" for p in ("w", "a", "b", "na", "nb"))
+    staged = df.withColumn(w, F.when(F.col(is_call), F.lit(1.0)).otherwise(F.lit(-1.0)))
+    staged = staged.withColumn(a, d1(F.col(fwd), F.col(strike), F.col(years), F.col(vol)))
     staged = staged.withColumn(b, F.col(a) - F.col(vol) * F.sqrt(F.col(years)))
-    priced = staged.withColumn(out, price_from_d(F.col(fwd), F.col(strike), F.col(a), F.col(b), F.col(is_call)))
-    return priced.drop(a, b)
+    staged = staged.withColumns({na: norm_cdf(F.col(w) * F.col(a)), nb: norm_cdf(F.col(w) * F.col(b))})
+    priced = staged.withColumn(out, F.col(w) * (F.col(fwd) * F.col(na) - F.col(strike) * F.col(nb)))
+    return priced.drop(w, a, b, na, nb)
 
 
 def with_greeks(
@@ -104,15 +99,15 @@ def with_greeks(
 ) -> DataFrame:
     """Add delta (``N(d1)`` for a call, ``N(d1) - 1`` for a put) and vega (``F phi(d1) sqrt T``, per
     1.0 of volatility)."""
-    a = f"_{delta_out}_d1"
+    a, n = f"_{delta_out}_d1", f"_{delta_out}_n"
     staged = df.withColumn(a, d1(F.col(fwd), F.col(strike), F.col(years), F.col(vol)))
-    n = norm_cdf(F.col(a))
+    staged = staged.withColumn(n, norm_cdf(F.col(a)))
     return staged.withColumns(
         {
-            delta_out: F.when(F.col(is_call), n).otherwise(n - F.lit(1.0)),
+            delta_out: F.when(F.col(is_call), F.col(n)).otherwise(F.col(n) - F.lit(1.0)),
             vega_out: F.col(fwd) * norm_pdf(F.col(a)) * F.sqrt(F.col(years)),
         }
-    ).drop(a)
+    ).drop(a, n)
 
 
 def implied_vol_udf(low: float = VOL_LOW, high: float = VOL_HIGH, steps: int = BISECTION_STEPS):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     Jobs that cut lineage, keep streaming progress or stage tables write only here, so every executor
-    and a restarted driver see the same files. It must be configured by the deployment.
+    and a restarted driver see the same files. A cluster deployment must configure it; only a
+    ``local[...]`` session without one gets a fresh folder of its own.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -20,7 +22,12 @@ def shared_dir(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
     folder = conf or current
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+        # Local mode runs on one machine, whose disk is the shared storage; take a fresh folder.
+        folder = tempfile.mkdtemp(prefix="tickframe-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

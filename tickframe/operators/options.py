@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe import runtime
 from tickframe.functions import black76
 from tickframe.functions import prices
 from tickframe.operators import sequential
@@ -128,62 +129,71 @@ def option_forward(opts: DataFrame, seq_bucket_width: int = tick_ops.SEQ_BUCKET)
     )
 
 
-def natural_cubic_smile(groups: DataFrame) -> DataFrame:
-    """Evaluate a natural cubic spline per (file, bucket) group with a grouped pandas function.
+def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 60) -> DataFrame:
+    """Evaluate a natural cubic spline per (file, bucket) with a grouped pandas function.
 
     ``groups`` holds knot rows (``is_knot``, ``m``, ``v``) and evaluation rows (``is_knot`` false,
     ``strike``, ``m``) keyed by ``file_id, bucket``. The spline has zero second derivative at both end
     knots and is flat beyond them; fewer than three knots give straight lines, one knot a constant.
+    Buckets are handed to Python ``buckets_per_task`` at a time (an hour of minutes of one file, at
+    most a few thousand rows), which keeps the per-call overhead small while no group is unbounded.
     """
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Defined inside the job so it is shipped by value: executors need no copy of this package.
-        knots = pdf[pdf["is_knot"]].sort_values("m")
-        evals = pdf[~pdf["is_knot"]]
-        cols = ["file_id", "bucket", "strike", "moneyness", "vol"]
-        if knots.empty or evals.empty:
-            return pd.DataFrame(columns=cols)
-        x = knots["m"].to_numpy(dtype=float)
-        y = knots["v"].to_numpy(dtype=float)
-        q = np.clip(evals["m"].to_numpy(dtype=float), x[0], x[-1])
+    def spline(x: np.ndarray, y: np.ndarray, q: np.ndarray) -> np.ndarray:
         n = len(x)
+        q = np.clip(q, x[0], x[-1])
         if n == 1:
-            vol = np.full(len(q), y[0])
-        else:
-            h = np.diff(x)
-            curv = np.zeros(n)
-            if n > 2:
-                a = np.zeros((n - 2, n - 2))
-                idx = np.arange(n - 2)
-                a[idx, idx] = 2 * (h[:-1] + h[1:])
-                a[idx[1:], idx[:-1]] = h[1:-1]
-                a[idx[:-1], idx[1:]] = h[1:-1]
-                slope = np.diff(y) / h
-                curv[1:-1] = np.linalg.solve(a, 6 * np.diff(slope))
-            i = np.clip(np.searchsorted(x, q, side="right") - 1, 0, n - 2)
-            hi = h[i]
-            left = x[i + 1] - q
-            right = q - x[i]
-            vol = (
-                curv[i] * left**3 / (6 * hi)
-                + curv[i + 1] * right**3 / (6 * hi)
-                + (y[i] / hi - curv[i] * hi / 6) * left
-                + (y[i + 1] / hi - curv[i + 1] * hi / 6) * right
-            )
-            exact = np.isin(q, x)
-            if exact.any():
-                vol[exact] = y[np.searchsorted(x, q[exact])]
-        return pd.DataFrame(
-            {
-                "file_id": evals["file_id"].to_numpy(),
-                "bucket": evals["bucket"].to_numpy(),
-                "strike": evals["strike"].to_numpy(dtype=float),
-                "moneyness": evals["m"].to_numpy(dtype=float),
-                "vol": vol,
-            }
+            return np.full(len(q), y[0])
+        h = np.diff(x)
+        curv = np.zeros(n)
+        if n > 2:
+            a = np.zeros((n - 2, n - 2))
+            idx = np.arange(n - 2)
+            a[idx, idx] = 2 * (h[:-1] + h[1:])
+            a[idx[1:], idx[:-1]] = h[1:-1]
+            a[idx[:-1], idx[1:]] = h[1:-1]
+            curv[1:-1] = np.linalg.solve(a, 6 * np.diff(np.diff(y) / h))
+        i = np.clip(np.searchsorted(x, q, side="right") - 1, 0, n - 2)
+        hi = h[i]
+        left = x[i + 1] - q
+        right = q - x[i]
+        vol = (
+            curv[i] * left**3 / (6 * hi)
+            + curv[i + 1] * right**3 / (6 * hi)
+            + (y[i] / hi - curv[i] * hi / 6) * left
+            + (y[i + 1] / hi - curv[i + 1] * hi / 6) * right
         )
+        exact = np.isin(q, x)
+        if exact.any():
+            vol[exact] = y[np.searchsorted(x, q[exact])]
+        return vol
 
-    return groups.groupBy("file_id", "bucket").applyInPandas(
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Defined inside the job so it is shipped by value: executors need no copy of this package.
+        parts = []
+        for _, g in pdf.groupby("bucket", sort=False):
+            knots = g[g["is_knot"]].sort_values("m")
+            evals = g[~g["is_knot"]]
+            if knots.empty or evals.empty:
+                continue
+            vol = spline(knots["m"].to_numpy(dtype=float), knots["v"].to_numpy(dtype=float), evals["m"].to_numpy(dtype=float))
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "file_id": evals["file_id"].to_numpy(),
+                        "bucket": evals["bucket"].to_numpy(),
+                        "strike": evals["strike"].to_numpy(dtype=float),
+                        "moneyness": evals["m"].to_numpy(dtype=float),
+                        "vol": vol,
+                    }
+                )
+            )
+        if not parts:
+            return pd.DataFrame(columns=["file_id", "bucket", "strike", "moneyness", "vol"])
+        return pd.concat(parts, ignore_index=True)
+
+    chunk = F.floor(F.col("bucket") / F.lit(buckets_per_task)).alias("_chunk")
+    return groups.groupBy("file_id", chunk).applyInPandas(
         fit, schema="file_id bigint, bucket bigint, strike double, moneyness double, vol double"
     )
 
@@ -219,12 +229,24 @@ class OptionAnalytics:
     DataFrame keyed as its docstring says; buckets are one-minute receive-time intervals.
     """
 
-    def __init__(self, opts: DataFrame, smile_method: str = "cubic", seq_bucket_width: int = tick_ops.SEQ_BUCKET):
+    def __init__(
+        self,
+        opts: DataFrame,
+        smile_method: str = "cubic",
+        seq_bucket_width: int = tick_ops.SEQ_BUCKET,
+        materialize: bool = True,
+    ):
         if smile_method not in ("cubic", "linear"):
             raise ValueError(f"unknown smile method {smile_method!r}")
         self.raw = opts
         self.smile_method = smile_method
         self.seq_bucket_width = seq_bucket_width
+        self.materialize = materialize
+        self._smiles: dict[str, DataFrame] = {}
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a costly intermediate that several outputs read (see ``runtime.cut_lineage``)."""
+        return runtime.cut_lineage(df) if self.materialize else df
 
     @cached_property
     def ticks(self) -> DataFrame:
@@ -254,7 +276,7 @@ class OptionAnalytics:
         )
         solve = black76.implied_vol_udf()
         vol = solve(F.col("mid"), F.col("forward"), F.col("strike"), F.col("years"), F.col("is_call"))
-        return f.withColumn("raw_vol", F.when(~F.isnan(vol), vol))
+        return self._keep(f.withColumn("raw_vol", F.when(~F.isnan(vol), vol)))
 
     @cached_property
     def price_snapshots(self) -> DataFrame:
@@ -335,6 +357,11 @@ class OptionAnalytics:
     def smile(self, method: str | None = None) -> DataFrame:
         """``splined_vols``: the bucket's smile evaluated at every listed strike's moneyness."""
         method = method or self.smile_method
+        if method not in self._smiles:
+            self._smiles[method] = self._keep(self._fit_smile(method))
+        return self._smiles[method]
+
+    def _fit_smile(self, method: str) -> DataFrame:
         knots = self.vol_snapshots.select(
             "file_id", "bucket", F.lit(True).alias("is_knot"), F.lit(None).cast("double").alias("strike"),
             F.col("moneyness").alias("m"), F.col("raw_vol").alias("v"),
@@ -413,7 +440,7 @@ class OptionAnalytics:
                 "imp_fut_tz": F.when(trade_ok, F.col("lastsize") * F.abs(d)),
             }
         )
-        return r
+        return self._keep(r)
 
     def implieds_wide(self) -> DataFrame:
         """``implieds``: at every front row, maps from each front symbol of the file to its latest

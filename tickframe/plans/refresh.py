@@ -102,16 +102,14 @@ def build_tick_reports(spark: SparkSession, layout: StoreLayout, landing: DataFr
 def build_enriched(spark: SparkSession, layout: StoreLayout, landing: DataFrame) -> DataFrame:
     """The option enrichment of pending KRX files: nine tables per file from one computation.
 
-    The priced front rows (implied vols included) are written once to a staging table and every
-    sibling table is derived from that copy, so the solver runs once per row.
+    The priced front rows (implied vols included), the smile and the enriched front are checkpointed
+    once by ``OptionAnalytics`` and every sibling table is derived from those copies, so the solver
+    and the spline run once per row.
     """
     manifest = stores.read_manifest(spark, layout)
     files = catalog.pending_files(landing, manifest, "enriched")
     opts = _restrict(stores.read_store(spark, layout.path(layout.OPTIONS), OPTIONS_SCHEMA), files)
     analytics = opt_ops.OptionAnalytics(opts)
-    staged = layout.staging()
-    analytics.front_priced.write.parquet(staged)
-    analytics.front_priced = spark.read.parquet(staged)
     dates = analytics.ticks.select("file_id", "source_date").distinct()
     front = analytics.enriched.select(*opt_ops.ENRICHED_COLUMNS)
     stores.write_by_file(front, layout.enriched("front"))

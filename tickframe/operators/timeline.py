@@ -136,18 +136,27 @@ def session_panel(
         "is_leader",
         F.concat(F.col("symbol"), F.when(F.col("is_leader"), F.lit("")).otherwise(F.lit("$"))).alias("label"),
     )
+    prices = series.filter(F.col("wmid").isNotNull())
     if leaders_only:
         members = members.filter("is_leader")
-    grid = tl.join(members, "file_id").join(series.select("file_id", "symbol", "t", "wmid"), ["file_id", "symbol", "t"], "left")
+        prices = prices.filter("is_leader")
+    # Price rows join the grid rows of the same (file, session, contract) in one window, instead of a
+    # join: a RANGE frame takes all rows with t' <= t + b, peers included, and only price rows carry a
+    # price, so the grid is shuffled once.
+    grid = tl.join(members, "file_id").withColumns({"wmid": F.lit(None).cast("double"), "_grid": F.lit(True)})
+    quotes = prices.join(tl, ["file_id", "t"]).select(
+        "file_id", "t", "session", "symbol", "wmid", F.lit(False).alias("_grid")
+    )
+    rows = grid.unionByName(quotes, allowMissingColumns=True)
     w = Window.partitionBy("file_id", "session", "symbol").orderBy("t")
     cols = {
         f"px_{offset_name(b)}": F.last("wmid", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, b))
         for b in offsets_ms
     }
+    panel = rows.withColumns(cols).filter("_grid")
     dates = starts.select("file_id", "source_date", "trade_date")
     return (
-        grid.withColumns(cols)
-        .join(dates, "file_id")
+        panel.join(dates, "file_id")
         .select(
             "file_id",
             "source_date",

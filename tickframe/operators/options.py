@@ -129,14 +129,14 @@ def option_forward(opts: DataFrame, seq_bucket_width: int = tick_ops.SEQ_BUCKET)
     )
 
 
-def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 60) -> DataFrame:
+def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 15) -> DataFrame:
     """Evaluate a natural cubic spline per (file, bucket) with a grouped pandas function.
 
     ``groups`` holds knot rows (``is_knot``, ``m``, ``v``) and evaluation rows (``is_knot`` false,
     ``strike``, ``m``) keyed by ``file_id, bucket``. The spline has zero second derivative at both end
     knots and is flat beyond them; fewer than three knots give straight lines, one knot a constant.
-    Buckets are handed to Python ``buckets_per_task`` at a time (an hour of minutes of one file, at
-    most a few thousand rows), which keeps the per-call overhead small while no group is unbounded.
+    Buckets are handed to Python ``buckets_per_task`` at a time (a quarter hour of one file, at most
+    a few thousand rows), which keeps the per-call overhead small while no group is unbounded.
     """
 
     def spline(x: np.ndarray, y: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -170,27 +170,29 @@ def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 60) -> DataFr
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         # Defined inside the job so it is shipped by value: executors need no copy of this package.
-        parts = []
-        for _, g in pdf.groupby("bucket", sort=False):
-            knots = g[g["is_knot"]].sort_values("m")
-            evals = g[~g["is_knot"]]
-            if knots.empty or evals.empty:
+        pdf = pdf.sort_values(["bucket", "m"], kind="stable")
+        bucket = pdf["bucket"].to_numpy()
+        knot = pdf["is_knot"].to_numpy(dtype=bool)
+        m = pdf["m"].to_numpy(dtype=float)
+        v = pdf["v"].to_numpy(dtype=float, na_value=np.nan)
+        strike = pdf["strike"].to_numpy(dtype=float, na_value=np.nan)
+        file_id = pdf["file_id"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        ends = np.r_[starts[1:], len(bucket)]
+        out_idx, out_vol = [], []
+        for a, b in zip(starts, ends):
+            k = knot[a:b]
+            if not k.any() or k.all():
                 continue
-            vol = spline(knots["m"].to_numpy(dtype=float), knots["v"].to_numpy(dtype=float), evals["m"].to_numpy(dtype=float))
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "file_id": evals["file_id"].to_numpy(),
-                        "bucket": evals["bucket"].to_numpy(),
-                        "strike": evals["strike"].to_numpy(dtype=float),
-                        "moneyness": evals["m"].to_numpy(dtype=float),
-                        "vol": vol,
-                    }
-                )
-            )
-        if not parts:
+            e = np.flatnonzero(~k) + a
+            out_idx.append(e)
+            out_vol.append(spline(m[a:b][k], v[a:b][k], m[e]))
+        if not out_idx:
             return pd.DataFrame(columns=["file_id", "bucket", "strike", "moneyness", "vol"])
-        return pd.concat(parts, ignore_index=True)
+        idx = np.concatenate(out_idx)
+        return pd.DataFrame(
+            {"file_id": file_id[idx], "bucket": bucket[idx], "strike": strike[idx], "moneyness": m[idx], "vol": np.concatenate(out_vol)}
+        )
 
     chunk = F.floor(F.col("bucket") / F.lit(buckets_per_task)).alias("_chunk")
     return groups.groupBy("file_id", chunk).applyInPandas(

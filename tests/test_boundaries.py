@@ -158,3 +158,30 @@ def test_jump_response_in_trigger_ticks(spark, specs):
     assert moves[0].trigger_symbol == "cu2405" and moves[0].direction == "up"
     assert moves[0].mv_p5s == pytest.approx(0.5)
     assert moves[0].mv_m1s == pytest.approx(0.0)
+
+
+def test_rollover_tolerance_keeps_preopen_prints(spark, specs):
+    start = 1704146400 * NS
+    base_ms = start // 1_000_000
+    rows = [
+        tick(0, local_time=start, exchange_time=base_ms - 400, turnover=1.0, volume=1),
+        tick(1, local_time=start + 1, exchange_time=base_ms + 1000, turnover=2.0, volume=2),
+    ]
+    t = frame(spark, rows)
+    liquid = universe.liquid_contracts(t, min_volume=0)
+    plain = {r.seq: r.t for r in timeline.price_series(t, specs, liquid, ticks.day_start(t)).collect()}
+    tolerant = {r.seq: r.t for r in timeline.price_series(t, specs, liquid, ticks.day_start(t), tolerance_ms=500).collect()}
+    assert plain[0] == base_ms - 400 + 86_400_000
+    assert tolerant[0] == base_ms - 400
+
+
+def test_responses_in_responder_steps(spark, specs):
+    rows = [
+        tick(0, symbol="cu2405", local_time=0, bp0=1000.0, ap0=1010.0, volume=60000),
+        tick(1, symbol="rb2405", local_time=0, bp0=100.0, ap0=100.0, volume=60000),
+        tick(2, symbol="cu2405", local_time=1 * NS, bp0=1020.0, ap0=1030.0, volume=60001),
+        tick(3, symbol="rb2405", local_time=3 * NS, bp0=105.0, ap0=105.0, volume=60001),
+    ]
+    moves = jumps.jump_moves(frame(spark, rows), specs, steps_of="responder")
+    row = moves.filter("responder = 'rb2405' AND trigger_symbol = 'cu2405'").collect()[0]
+    assert row.mv_p5s == pytest.approx(5.0)

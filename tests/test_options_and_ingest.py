@@ -143,3 +143,19 @@ def test_eligibility_and_pending(spark):
     assert pending == [2, 7]
     status = {(r.file_id, r.store): r.status for r in catalog.store_status(landing, manifest).collect()}
     assert status[(3, "md")] == "complete" and status[(2, "md")] == "partial" and status[(3, "panel")] == "missing"
+
+
+def test_dump_text_round_trip(spark, tmp_path):
+    # Made-up dump text for the test: a header, data lines, an empty line and a trailing-space line.
+    lines = [" ".join(dumps.SHFE_FIELDS)] + [
+        f"{1711717140000000000 + i} 1711717140000 rb2405 3462.0 {i} 3463.0 1 nan 0 0 0.0" for i in range(2000)
+    ] + ["", "1711717150000000000 1711717150000 cu2405 1.0 1 2.0 1 nan 0 0 0.0 "]
+    path = tmp_path / "20240401_shfe_gw00.txt"
+    path.write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = dumps.read_dump_text(spark, str(path)).orderBy("line_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r.line for r in got] == lines
+    assert [r.line_no for r in got] == list(range(1, len(lines) + 1))

@@ -78,13 +78,15 @@ def jump_moves(
     min_volume: int = universe.MIN_ACTIVE_VOLUME,
     offsets_ms: tuple[int, ...] = RESPONSE_OFFSETS_MS,
     time_bucket_ns: int = tick_ops.TIME_BUCKET_NS,
+    steps_of: str = "trigger",
 ) -> DataFrame:
     """Every active contract's weighted-mid move around each jump, in the trigger's price steps.
 
     For a jump received at ``tau`` and a responder contract of the same file, ``w(x)`` is the
     responder's weighted mid on its row with the greatest ``(local_time, seq)`` at or before receive
     time ``x`` (one-sided rows carry no mid). ``mv_b = (w(tau + b) - w(tau)) / trigger tick size``;
-    the trigger's tick size is used for every responder, as the research recipe does.
+    the trigger's tick size is used for every responder, so responses are in the trigger's steps
+    (``steps_of="responder"`` measures each responder in its own price steps instead).
 
     The as-of lookups are one union of probes and quotes per (file, responder), ordered by receive
     time and split into time buckets, so a busy contract's day is never one task. Each jump fans out to
@@ -108,6 +110,16 @@ def jump_moves(
     specs_dim = F.broadcast(specs.select(F.col("product").alias("_tp"), F.col("tick_size").alias("trigger_tick")))
     events = events.withColumn("_tp", prices.product_code("trigger_symbol")).join(specs_dim, "_tp", "left").drop("_tp")
     pairs = events.join(active.withColumnRenamed("symbol", "responder"), "file_id")
+    if steps_of == "responder":
+        responder_dim = F.broadcast(specs.select(F.col("product").alias("_rp"), F.col("tick_size").alias("_rt")))
+        pairs = (
+            pairs.withColumn("_rp", prices.product_code("responder"))
+            .join(responder_dim, "_rp", "left")
+            .withColumn("trigger_tick", F.col("_rt"))
+            .drop("_rp", "_rt")
+        )
+    elif steps_of != "trigger":
+        raise ValueError(f"steps_of must be 'trigger' or 'responder', not {steps_of!r}")
     all_offsets = (0,) + tuple(offsets_ms)
     probes = pairs.select(
         "file_id",

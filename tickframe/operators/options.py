@@ -1,15 +1,17 @@
 """Option analytics over the KRX tick store: front expiry, forward, implied vols, smiles, greeks and
 implied futures prices.
 
-All formulas here are our own definitions (the research recipe names these tables but not their
-maths): Black-76 at rate 0 on the option mid, the forward as the mid of the nearest future's latest
-two-sided quote, one-minute receive-time buckets, out-of-the-money knots (puts below the forward,
-calls at or above), a natural cubic or linear smile in log-moneyness ``ln(K / F)``, and theoretical
-quotes and greeks taken from the *previous* bucket's smile so nothing looks ahead.
+All formulas here are this library's own definitions: Black-76 at rate 0 on the option mid, the
+forward as the mid of the nearest future's latest two-sided quote, one-minute receive-time buckets,
+out-of-the-money knots (puts below the forward, calls at or above), a natural cubic or linear smile in
+log-moneyness ``ln(K / F)``, and theoretical quotes and greeks taken from the *previous* bucket's
+smile so nothing looks ahead.
 
 Scale notes: every lookup is keyed by file. The forward as-of lookup and the per-symbol latest
 implied-futures values use ``sequential.prior_last`` (position buckets), so no file is sorted in one
-task; the smile is fitted per (file, minute) group, whose size is bounded by the listed strikes.
+task; the smile is fitted per (file, quarter hour) group, whose size is bounded by the listed strikes
+and the minutes of a quarter hour. The priced front rows, the smiles and the enriched front are
+checkpointed once, because several outputs read each of them.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Exchange-time price series, sessions and the per-session offset panel.
 
-The order of steps matters and follows the research recipe: day start, repeated-quote removal,
+The order of steps matters: day start, repeated-quote removal,
 contract ranking, rollover repair, collision bump, union timeline, sessions, forward fill, offsets.
 Runner-up contracts stay in until the end because their times add timeline rows and can bridge a gap.
 
@@ -45,12 +45,15 @@ def price_series(
     specs: DataFrame,
     liquid: DataFrame | None = None,
     starts: DataFrame | None = None,
+    tolerance_ms: int = 0,
 ) -> DataFrame:
     """Each liquid contract's repaired exchange-time price series, one price per time.
 
     1. Keep the first row of each repeated quote (``dedup_ticks``) with a known exchange time.
     2. Rollover: an exchange time before the file's first receive time gets 24 hours added, because
-       night-session stamps carry the evening's date.
+       night-session stamps carry the evening's date. ``tolerance_ms`` moves that cut earlier, so a
+       pre-open print stamped just before the first receive time (ordinary feed latency) is not
+       pushed a day ahead into a one-row session of its own; the default 0 keeps the plain rule.
     3. Order by ``(r, seq)``; a row whose ``r`` equals the previous row's gets 500 ms added.
     4. Keep the highest ``seq`` per contract and repaired time ``t``.
 
@@ -61,7 +64,7 @@ def price_series(
     starts = starts if starts is not None else tick_ops.day_start(ticks)
     priced = tick_ops.with_wmid(ticks.filter(F.col("exchange_time").isNotNull()), specs)
     first = tick_ops.dedup_ticks(priced, carry=["wmid"])
-    start_ms = starts.select("file_id", clocks.ns_ceil_ms("start_ns").alias("_start_ms"))
+    start_ms = starts.select("file_id", (clocks.ns_ceil_ms("start_ns") - F.lit(tolerance_ms)).alias("_start_ms"))
     rows = (
         first.join(liquid.select("file_id", "symbol", "is_leader"), ["file_id", "symbol"])
         .join(start_ms, "file_id")

@@ -99,7 +99,7 @@ def front_contract_rolls(ticks: DataFrame, min_volume: int = MIN_LIQUID_VOLUME)
         .agg(F.sum("max_volume").alias("volume"))
     )
     # Ties go to the lexicographically smallest symbol: rank inside the (small) per-date group.
-    w =Window.partitionBy("product", "source_date").orderBy(F.desc("volume"), F.asc("symbol"))
+    w = Window.partitionBy("product", "source_date").orderBy(F.desc("volume"), F.asc("symbol"))
     leaders = (
         per_date.withColumn("_r", F.row_number().over(w))
         .filter((F.col("_r") == 1) & (F.col("volume") >= min_volume))
@@ -113,3 +113,35 @@ def front_contract_rolls(ticks: DataFrame, min_volume: int = MIN_LIQUID_VOLUME)
         .filter(F.col("prev_leader").isNotNull() & (F.col("prev_leader") != F.col("leader")))
         .select("product", "source_date", "leader", "prev_date", "prev_leader")
     )
+
+
+def daily_contract_summary(ticks: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per file and contract, a one-row activity summary for choosing and monitoring contracts.
+
+    ``rows`` distinct ticks; ``two_sided_share`` the share quoted on both sides; ``lots`` the traded
+    volume (greatest cumulative volume); ``day_vwap`` the day's average traded price, greatest
+    turnover / greatest volume / multiplier (NULL without trades or specs); ``first_ns``/``last_ns``
+    the first and last receive times. One aggregate after collapsing exact repeated rows.
+    """
+    dim = F.broadcast(specs.select("product", "multiplier"))
+    rows = ticks.dropDuplicates(["file_id", "seq"]).withColumn("product", prices.product_code())
+    per = rows.groupBy("file_id", "source_date", "product", "symbol").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(prices.two_sided().cast("double")).alias("two_sided_share"),
+        F.max("volume").alias("lots"),
+        F.max("turnover").alias("_turnover"),
+        F.min("local_time").alias("first_ns"),
+        F.max("local_time").alias("last_ns"),
+    )
+    return per.join(dim, "product", "left").select(
+        "file_id",
+        "source_date",
+        "product",
+        "symbol",
+        "rows",
+        "two_sided_share",
+        "lots",
+        F.try_divide(F.try_divide(F.col("_turnover"), F.col("lots")), F.col("multiplier")).alias("day_vwap"),
+        "first_ns",
+        "last_ns",
+    )

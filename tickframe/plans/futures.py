@@ -55,6 +55,11 @@ def liquid_contracts(spark: SparkSession, root: str) -> DataFrame:
     return universe.liquid_contracts(_ticks(spark, root))
 
 
+def daily_contract_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and contract: rows, two-sided share, traded lots, day VWAP and receive-time span."""
+    return universe.daily_contract_summary(_ticks(spark, root), _specs(spark, root))
+
+
 def front_contract_rolls(spark: SparkSession, root: str) -> DataFrame:
     """Dates on which a product's lead contract changes."""
     return universe.front_contract_rolls(_ticks(spark, root))

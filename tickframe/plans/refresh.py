@@ -166,3 +166,44 @@ def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, LANDING_FILES),
         read_table(spark, root, CONTRACT_SPECS),
     )
+
+
+def write_training_set(spark: SparkSession, ticks: DataFrame, specs: DataFrame, out: str, max_sessions: int = 3) -> None:
+    """Stack every file's sessions into one history and write ``past``, ``future`` and ``now``.
+
+    The three tables come from one computation: the training rows are checkpointed once in the shared
+    folder, then each table is a projection of that copy, partitioned by ``source_date``.
+    """
+    from tickframe.operators import training
+
+    panel = FuturesPanel(ticks, specs).panel(leaders_only=True, max_session=max_sessions)
+    rows = runtime.cut_lineage(training.training_rows(panel, max_sessions))
+    for name, table in (
+        ("past", training.training_past(rows)),
+        ("future", training.training_future(rows)),
+        ("now", training.training_now(rows)),
+    ):
+        table.write.mode("overwrite").partitionBy("source_date").parquet(f"{out.rstrip('/')}/{name}")
+
+
+def write_price_band(spark: SparkSession, layout: StoreLayout, lo: float, hi: float) -> DataFrame:
+    """Write the enriched front rows whose ask lies strictly inside ``(lo, hi)`` to the dataset
+    ``prc_<lo>_<hi>``, partitioned by ``source_date``; returns per-file row counts.
+
+    Files whose enriched front cannot be read are not fatal: the store is read as one dataset and a
+    missing store gives an empty result.
+    """
+    schema = ", ".join(
+        f"{c} {t}"
+        for c, t in zip(
+            opt_ops.ENRICHED_COLUMNS,
+            ["bigint", "bigint", "date", "string", "string", "double", "date", "double", "bigint", "double", "bigint", "double", "bigint"]
+            + ["double"] * 11,
+        )
+    )
+    front = stores.read_store(spark, layout.enriched("front"), schema)
+    band = opt_ops.ask_price_band(front, lo, hi)
+    path = layout.path(f"prc_{lo}_{hi}")
+    band.write.mode("overwrite").partitionBy("source_date").parquet(path)
+    written = spark.read.parquet(path)
+    return written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))

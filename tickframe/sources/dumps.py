@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions import time as clocks
@@ -88,6 +88,24 @@ def _decimal(x: Column) -> Column:
     return F.when(x != MISSING, x.try_cast("double"))
 
 
+def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw dump text files into ``file_name, line_no, line`` rows (``line_no`` from 1).
+
+    Text partitions are contiguous byte ranges of one file, read in order, so a row's position in
+    its file is ordered by ``(_metadata.file_block_start, monotonically_increasing_id())``, both taken
+    at the scan. Line numbers come from ``sequential.positions`` over that order, so a large file
+    split across many tasks is numbered without sorting it in one task.
+    """
+    raw = spark.read.text(path).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+    )
+    numbered = sequential.positions(raw, ["file_name"], ["_block", "_pos"], "_n", F.col("_block"))
+    return numbered.select("file_name", (F.col("_n") + 1).alias("line_no"), "line")
+
+
 def data_lines(lines: DataFrame, files: DataFrame, line_bucket: int = LINE_BUCKET) -> DataFrame:
     """The data lines of ``files`` (``file_id, market, source_date``) with their ``seq``.
 

@@ -42,20 +42,32 @@ def _restrict(ticks: DataFrame, files: DataFrame) -> DataFrame:
     return ticks.join(files.select("file_id"), "file_id", "left_semi")
 
 
-def ingest_pending(spark: SparkSession, layout: StoreLayout, lines: DataFrame, landing: DataFrame) -> DataFrame:
-    """Parse pending dumps into the tick stores, quarantine rejects, mark ``md`` complete."""
+def ingest_pending(
+    spark: SparkSession,
+    layout: StoreLayout,
+    lines: DataFrame,
+    landing: DataFrame,
+    krx_classes=dumps.DEFAULT_KRX_CLASSES,
+) -> DataFrame:
+    """Parse pending dumps into the tick stores, quarantine rejects, mark ``md`` complete.
+
+    SHFE rows go to the futures store; KRX rows of ``krx_classes`` to the option store and bond
+    futures (``KTB``) to their own store. Each write replaces the files it covers as a whole, and
+    ``md`` is recorded complete only after all three writes, so a rerun adds nothing.
+    """
     manifest = stores.read_manifest(spark, layout)
     pending = dumps.pending_dump_files(landing, manifest)
     parsed = dumps.parsed_pending(lines, landing, manifest)
     cols = [c for c in dumps.TICK_OUTPUT if c not in ("local_ts", "exchange_ts")]
     futures = parsed["SHFE"].filter("accepted").select(*cols)
-    options = parsed["KRX"].filter(F.col("accepted") & F.col("kind").isin(*dumps.DEFAULT_KRX_CLASSES)).select(
-        *cols, "kind", "strike", "expiry"
-    )
+    krx = parsed["KRX"].filter("accepted").select(*cols, "kind", "strike", "expiry")
+    options = krx.filter(F.col("kind").isin(*list(krx_classes)))
+    bonds = krx.filter(F.col("kind").isin(*dumps.BOND_FUTURES_CLASSES))
     rejects = parsed["SHFE"].unionByName(parsed["KRX"], allowMissingColumns=True).filter(~F.col("accepted"))
     stores.write_by_file(rejects.select("file_id", "source_date", "line_no", "seq", "line"), layout.path(layout.REJECTS))
     stores.write_by_file(futures, layout.path(layout.FUTURES))
     stores.write_by_file(options, layout.path(layout.OPTIONS))
+    stores.write_by_file(bonds, layout.path(layout.BONDS))
     written = _restrict(stores.read_store(spark, layout.path(layout.FUTURES), FUTURES_SCHEMA), pending).select("file_id").unionByName(
         _restrict(stores.read_store(spark, layout.path(layout.OPTIONS), OPTIONS_SCHEMA), pending).select("file_id")
     )
@@ -135,11 +147,16 @@ def build_enriched(spark: SparkSession, layout: StoreLayout, landing: DataFrame)
 
 
 def daily_refresh_job(
-    spark: SparkSession, layout: StoreLayout, lines: DataFrame, landing: DataFrame, specs: DataFrame
+    spark: SparkSession,
+    layout: StoreLayout,
+    lines: DataFrame,
+    landing: DataFrame,
+    specs: DataFrame,
+    krx_classes=dumps.DEFAULT_KRX_CLASSES,
 ) -> DataFrame:
     """Run the whole incremental refresh; returns ``file_id, store, rows`` for every store written."""
     reports = [
-        ingest_pending(spark, layout, lines, landing),
+        ingest_pending(spark, layout, lines, landing, krx_classes),
         build_panels(spark, layout, landing, specs),
         build_tick_reports(spark, layout, landing, specs),
         build_enriched(spark, layout, landing),

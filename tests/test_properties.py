@@ -71,3 +71,12 @@ def test_plans_have_no_cartesian_product_or_row_udf(spark, sf0001, query):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=groups, width=st.integers(1, 9))
+def test_running_sum_equals_brute_force(spark, rows, width):
+    df = spark.createDataFrame([(g, p, 0 if v is None else v) for g, p, v in rows], "g int, pos int, v int")
+    got = sequential.running_sum(df, ["g"], ["pos"], "v", "acc", F.floor(F.col("pos") / F.lit(width)))
+    for r in got.collect():
+        assert r.acc == sum((0 if v is None else v) for g, p, v in rows if g == r.g and p <= r.pos)

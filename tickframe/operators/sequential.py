@@ -116,3 +116,19 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str
         .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_local", "_offset", _BUCKET)
     )
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same ``keys`` group up to and including
+    this one, in ``order``. Sums inside each bucket plus the total of all earlier buckets."""
+    d = _with_bucket(df, bucket)
+    w = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_local", F.sum(value).over(w))
+    sizes = d.groupBy(*keys, _BUCKET).agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, _BUCKET, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        d.join(offsets, [*keys, _BUCKET], "left")
+        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .drop("_local", "_offset", _BUCKET)
+    )

@@ -6,10 +6,10 @@ Runner-up contracts stay in until the end because their times add timeline rows
 
 Scale notes. Every step is keyed by ``file_id`` (one dump file = one trading date of one feed):
 repeated quotes and collisions are aggregates or windows over fine keys (file, symbol, timestamp),
-so a hot contract never lands in one task. The per-file session window runs over the *distinct*
-timestamps of the file's liquid contracts, which the exchange clock bounds (500 ms steps, at most a
-few hundred thousand per trading day) however many ticks arrive. The offset window runs per file,
-session and contract over that same bounded timeline.
+so a hot contract never lands in one task. Sessions are cut on the *distinct* timestamps of the
+file's liquid contracts, hour by hour with the carry-over helpers of ``sequential``. The offset window
+runs per file, session and contract over the session's timeline, which the exchange clock bounds
+(500 ms steps: at most a few hundred thousand moments per trading day) however many ticks arrive.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import time as clocks
+from tickframe.operators import sequential
 from tickframe.operators import ticks as tick_ops
 from tickframe.operators import universe
 
@@ -92,21 +93,25 @@ def price_series(
     )
 
 
-def session_timeline(series: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+SESSION_BUCKET_MS = 3_600_000
+
+
+def session_timeline(series: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
     """The distinct times ``t`` of each file's series with their session number.
 
     A session starts at the first time and at every time more than ``gap_ms`` after the previous
-    distinct time; exactly ``gap_ms`` does not split. Sessions count from 0 within each file.
+    distinct time; exactly ``gap_ms`` does not split. Sessions count from 0 within each file. The
+    previous time and the running count of session starts are found per hour of ``t`` and carried
+    across hours (``sequential``), so no file's timeline is sorted in one task.
     """
     times = series.select("file_id", "t").distinct()
-    w = Window.partitionBy("file_id").orderBy("t")
-    prev = F.lag("t").over(w)
-    starts = F.when(prev.isNull() | ((F.col("t") - prev) > gap_ms), 1).otherwise(0)
-    return (
-        times.withColumn("_start", starts)
-        .withColumn("session", (F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("int"))
-        .drop("_start")
+    bucket = F.floor(F.col("t") / F.lit(bucket_ms))
+    prev = sequential.prior_last(times, ["file_id"], ["t"], "t", "_prev", bucket)
+    starts = prev.withColumn(
+        "_start", F.when(F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > gap_ms), 1).otherwise(0)
     )
+    numbered = sequential.running_sum(starts, ["file_id"], ["t"], "_start", "_n", bucket)
+    return numbered.select("file_id", "t", (F.col("_n") - 1).cast("int").alias("session"))
 
 
 def sessions(timeline: DataFrame) -> DataFrame:

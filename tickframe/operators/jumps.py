@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe import runtime
 from tickframe.functions import prices
 from tickframe.operators import sequential
 from tickframe.operators import ticks as tick_ops
@@ -90,11 +91,12 @@ def jump_moves(
 
     The as-of lookups are one union of probes and quotes per (file, responder), ordered by receive
     time and split into time buckets, so a busy contract's day is never one task. Each jump fans out to
-    the file's active contracts only (an equi-join on ``file_id``, not a cross join).
+    the file's active contracts only (an equi-join on ``file_id``, not a cross join). The active set
+    and the jumps, which several branches read, are checkpointed once.
     """
-    active = universe.active_symbols(ticks, min_volume).select("file_id", "symbol")
+    active = runtime.cut_lineage(universe.active_symbols(ticks, min_volume).select("file_id", "symbol"))
     if jumps is None:
-        jumps = jump_ticks(ticks, min_volume)
+        jumps = runtime.cut_lineage(detect_jumps(ticks.join(active, ["file_id", "symbol"], "left_semi")))
     events = jumps.select(
         "file_id",
         "seq",

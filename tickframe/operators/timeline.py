@@ -199,19 +199,25 @@ def wide_prices(panel: DataFrame) -> DataFrame:
 
 
 class FuturesPanel:
-    """The shared intermediate tables of the futures research pipeline, built lazily once.
+    """The shared intermediate tables of the futures research pipeline, each built once.
 
-    Holding them together lets one job reuse the same ranked universe, day starts and series for the
-    panel, the training set and the reports instead of re-deriving them.
+    The liquid universe, day starts, price series and session timeline each feed several later steps.
+    Left lazy, every consumer would re-derive them from the raw ticks (column pruning makes each copy
+    a slightly different plan, so shuffle reuse cannot dedupe them), multiplying full scans of the
+    tick store. With ``materialize`` they are checkpointed in the shared folder as they are built, so
+    the raw ticks are scanned once per table and later steps read the small checkpoints.
     """
 
-    def __init__(self, ticks: DataFrame, specs: DataFrame):
+    def __init__(self, ticks: DataFrame, specs: DataFrame, materialize: bool = True, tolerance_ms: int = 0):
+        from tickframe import runtime
+
+        keep = runtime.cut_lineage if materialize else (lambda df: df)
         self.ticks = ticks
         self.specs = specs
-        self.liquid = universe.liquid_contracts(ticks)
-        self.starts = tick_ops.day_start(ticks)
-        self.series = price_series(ticks, specs, self.liquid, self.starts)
-        self.timeline = session_timeline(self.series)
+        self.liquid = keep(universe.liquid_contracts(ticks))
+        self.starts = keep(tick_ops.day_start(ticks))
+        self.series = keep(price_series(ticks, specs, self.liquid, self.starts, tolerance_ms=tolerance_ms))
+        self.timeline = keep(session_timeline(self.series))
 
     def sessions(self) -> DataFrame:
         return sessions(self.timeline)

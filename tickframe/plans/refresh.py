@@ -35,7 +35,6 @@ FUTURES_SCHEMA = (
     "bp0 double, bz0 bigint, ap0 double, az0 bigint, last double, lastsize bigint, volume bigint, turnover double"
 )
 OPTIONS_SCHEMA = FUTURES_SCHEMA + ", kind string, strike double, expiry date"
-REPORT_SCHEMA = "file_id bigint, store string, rows bigint"
 
 
 def _restrict(ticks: DataFrame, files: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def ingest_pending(
     """
     manifest = stores.read_manifest(spark, layout)
     pending = dumps.pending_dump_files(landing, manifest)
-    parsed = dumps.parsed_pending(lines, landing, manifest)
+    # Parsed once into the shared folder; the four writes below read that copy.
+    parsed = {m: runtime.cut_lineage(df) for m, df in dumps.parsed_pending(lines, landing, manifest).items()}
     cols = [c for c in dumps.TICK_OUTPUT if c not in ("local_ts", "exchange_ts")]
     futures = parsed["SHFE"].filter("accepted").select(*cols)
     krx = parsed["KRX"].filter("accepted").select(*cols, "kind", "strike", "expiry")

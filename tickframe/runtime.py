@@ -26,7 +26,6 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         # Local mode runs on one machine, whose disk is the shared storage; take a fresh folder.
         folder = tempfile.mkdtemp(prefix="tickframe-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 

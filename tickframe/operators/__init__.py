@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: universe, timeline, training, jumps, options, quality, catalog."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.runtime import cut_lineage
 
 #: Documents whose keys are sorted in one task, about.
-SORTED = 50_000
+SORTED = 10_000
 
 
 def mix_sources(docs: DataFrame, shares: list[float], budget: float, most: float, weights: DataFrame | None = None, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:

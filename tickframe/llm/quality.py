@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tickframe.llm.words import PLAIN, word_hashes
 from tickframe.runtime import cut_lineage
 
+#: Sites up to this number are sent to every task; more are joined by shuffling the documents.
+FEW_SITES = 100_000
 #: Hashed word features; the features of a text's shape come after them.
 WORDS = 1 << 20
 _BINS = 12
@@ -34,8 +36,10 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     chance = 1 / (1 + F.exp(-evidence))
     sites = docs.select(F.col(host).alias("_host"), F.col(path).alias("_path"), chance.alias("_chance")).groupBy("_host", "_path").agg(*_sums("_chance"))
     sites, odds = site_scores(cut_lineage(sites))
+    sites = cut_lineage(sites)
+    sites = F.broadcast(sites) if sites.count() <= FEW_SITES else sites
     kept = docs.drop("quality_score", "site_score")
-    joined = kept.join(cut_lineage(sites), kept[host].eqNullSafe(F.col("_host")) & kept[path].eqNullSafe(F.col("_path")), "left")
+    joined = kept.join(sites, kept[host].eqNullSafe(F.col("_host")) & kept[path].eqNullSafe(F.col("_path")), "left")
     shifted = 1 / (1 + F.exp(-(evidence + _odds(F.col("_site")) - odds)))
     return joined.select(*[kept[c] for c in kept.columns], shifted.alias("quality_score"), F.col("_site").alias("site_score"))
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import decontamination, mixing, quality, sharding, simhash
+from tickframe.llm import decontamination, mixing, quality, repeats, sentences, sharding, simhash, vectors, warc
+from tickframe.runtime import run_dir
 from tickframe.sources.tables import read_table
 
 
@@ -46,3 +47,26 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item's five-word runs they hold."""
     return decontamination.contained_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that earlier documents hold."""
+    return repeats.digests(repeats.remove_repeats(read_table(spark, root, "documents"), length=50))
+
+
+def repeated_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without runs of three sentences that occur before in the corpus."""
+    return sentences.remove_repeated_sentences(read_table(spark, root, "documents"), run=3)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives, made readable record by record, and read back."""
+    folder = run_dir(spark, "archives")
+    raw = warc.write_archives(read_table(spark, root, "pages"), f"{folder}/raw")
+    records = warc.read_archives(warc.normalise_archives(raw, f"{folder}/raw", f"{folder}/records"), f"{folder}/records")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more, whatever their labels."""
+    return vectors.near_vectors(read_table(spark, root, "embeddings"), least=0.95)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.components import connected_components
+from tickframe.llm.components import connected_components, join_trees
 from tickframe.runtime import cut_lineage
 
 #: Fingerprints of one bucket that are compared in one task; larger buckets are compared tile by tile.
@@ -122,7 +122,7 @@ def _links(table: pa.Table, group: np.ndarray, radius: int) -> pa.RecordBatch:
     start = np.where(split, np.where(second, end, first_second), at + 1)
     root = np.arange(len(group))
     for one, other in close_pairs(prints, start, end, radius):
-        root = _merge(root, one, other)
+        root = join_trees(root, one, other)
     linked = np.flatnonzero(root != at)
     return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["one", "other"])
 
@@ -173,15 +173,3 @@ def _above(counter: list[np.ndarray], radius: int) -> np.ndarray:
             equal &= ~counter[k]
     return above
 
-
-def _merge(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Joins the trees of each linked pair; every row's root is the first row of its tree."""
-    while True:
-        a, b = root[one], root[other]
-        apart = a != b
-        if not apart.any():
-            return root
-        one, other = one[apart], other[apart]
-        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
-        while (root[root] != root).any():
-            root = root[root]

@@ -61,6 +61,15 @@ def _means(rows: np.ndarray, k: int, steps: int, seed: int = 0) -> np.ndarray:
     return centres
 
 
+def _apart(centres: np.ndarray, reach: float) -> np.ndarray:
+    """Centres of which no two are within ``reach``, so that a dense group falls into few lists."""
+    kept = np.ones(len(centres), bool)
+    for k, centre in enumerate(centres):
+        if kept[k]:
+            kept[k + 1 :] &= ((centres[k + 1 :] - centre) ** 2).sum(1) > reach**2
+    return centres[kept]
+
+
 def _nearest(rows: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest centres of each row, the nearest first."""
     squares, found = (centres**2).sum(1), []
@@ -86,13 +95,13 @@ def _search(classes: DataFrame, least: float, probes: int, sample: int) -> DataF
         return classes.sparkSession.createDataFrame([], schema)
     rows = _unit(some).astype(np.float32)
     n = classes.count()
-    centres = _means(rows, max(1, min(int(4 * n**0.5), len(rows) // 8)), 8)
+    # A rounding error's worth is added to the distance that a cosine of ``least`` allows.
+    reach = float(np.sqrt(max(2 - 2 * least, 0))) + 1e-4
+    centres = _apart(_means(rows, max(1, min(int(4 * n**0.5), len(rows) // 8)), 8), reach)
     probes = min(probes, len(centres))
     parts = np.array_split(np.arange(rows.shape[1]), min(_PARTS, rows.shape[1]))
     rest = rows - centres[_nearest(rows, centres, 1)[:, 0]]
     codes = [_means(rest[:, part], min(_CODES, len(rest)), 5) for part in parts]
-    # A rounding error's worth is added to the distance that a cosine of ``least`` allows.
-    reach = float(np.sqrt(max(2 - 2 * least, 0))) + 1e-4
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,6 +122,8 @@ def _search(classes: DataFrame, least: float, probes: int, sample: int) -> DataF
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         role = table["role"].to_numpy()
+        if role.max() == 0:  # no vector has this centre as its nearest
+            return pa.table({"one": pa.array([], pa.int64()), "other": pa.array([], pa.int64()), "links": pa.array([], pa.int64())})
         centre = centres[table["list"][0].as_py()]
         unit, ids, n = _unit(table["vector"].combine_chunks()), table["first"].to_numpy(), table["n"].to_numpy()
         lists = np.array(table["lists"].to_pylist())

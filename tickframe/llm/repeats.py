@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import hashlib
-import io
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.runtime import cut_lineage
 
 #: Bytes of a marker: a string's markers decide which bucket it is compared in.
-_MARKER = 12
+_MARKER = 10
 #: Text bytes that a task looks at together, and those it cuts up at a time.
 _TOGETHER, _CHUNK = 8_000_000, 1_000_000
 #: Text bytes for each bucket; overlapping pieces make about three times as many.
-_BUCKET = 4_000_000
-_PIECE = pa.schema([("piece", pa.binary()), ("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
+_BUCKET = 2_000_000
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,8 +56,11 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
             yield _dealt(ids, texts, length, buckets)
 
     def repeats(table: pa.Table) -> pa.Table:
-        parts = [pa.ipc.open_stream(part.as_py()).read_all() for part in table.column("pieces")]
-        return _repeats(pa.concat_tables(parts).combine_chunks(), length)
+        return _repeats([_unpacked(part.as_py()) for part in table.column("pieces")], length)
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([zstandard.compress(text.as_py()) for text in batch.column(2)], pa.binary())], ["own", "id", "text"])
 
     found = rows.mapInArrow(cut, "bucket long, pieces binary").groupBy("bucket").applyInArrow(repeats, "id long, start long, end long")
     spans = cut_lineage(found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -69,13 +70,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         for batch in batches:
             for begin in range(0, len(batch), 1000):
                 part = batch.slice(begin, 1000)
-                texts = part.column("text").to_pylist()
+                texts = [zstandard.decompress(text.as_py()) for text in part.column("text")]
                 joined = [_joined(spans or [], len(text)) for spans, text in zip(part.column("spans").to_pylist(), texts)]
                 kept = [b"".join(text[a:b] for a, b in zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)])) for text, spans in zip(texts, joined)]
                 named = pa.array([[{"start": a, "end": b} for a, b in spans] for spans in joined], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
                 yield pa.RecordBatch.from_arrays([part.column("own"), pa.array([len(text) for text in texts], pa.int64()), named, pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     kind = keyed.schema["own"].dataType.simpleString()
+    keyed = keyed.mapInArrow(compressed, f"own {kind}, id long, text binary")  # texts are sorted by id below
     return keyed.join(spans, "id", "left").select("own", "text", "spans").mapInArrow(remove, f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id_col)
 
 
@@ -173,18 +175,34 @@ def _dealt(ids: list[int], texts: list[bytes], length: int, buckets: int) -> pa.
     names, at = np.unique(bucket[order], return_index=True)
     packed = []
     for part in np.split(order, at[1:]):
-        sink = io.BytesIO()
-        with pa.ipc.new_stream(sink, _PIECE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_batch(pa.RecordBatch.from_arrays([pa.array(pieces[code[part]], pa.binary()), pa.array(owner[part]), pa.array(start[part]), pa.array(end[part])], schema=_PIECE))
-        packed.append(sink.getvalue())
+        packed.append(_packed(pieces[code[part]].tolist(), owner[part], start[part], end[part]))
     return pa.RecordBatch.from_arrays([pa.array(names), pa.array(packed, pa.binary())], ["bucket", "pieces"])
 
 
-def _repeats(pieces: pa.Table, length: int) -> pa.Table:
+def _packed(pieces: list[bytes], *columns: np.ndarray) -> bytes:
+    """Pieces and their columns in little space: differences of numbers, all their lowest bytes first."""
+    numbers = np.stack([np.array([len(piece) for piece in pieces]), *(np.diff(column, prepend=0) for column in columns)])
+    numbers[-1] = columns[-1] - columns[-2] - numbers[0]  # 0 but for settled pieces
+    head = np.array([len(pieces), len(columns) + 1]).tobytes()
+    return zstandard.compress(head + np.ascontiguousarray(numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)).tobytes() + b"".join(pieces))
+
+
+def _unpacked(packed: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    data = zstandard.decompress(packed)
+    n, columns = np.frombuffer(data, np.int64, 2)
+    numbers = np.frombuffer(data, np.uint8, n * columns * 8, 16).reshape(columns, 8, n).transpose(0, 2, 1)
+    size, owner, start, more = np.ascontiguousarray(numbers).view(np.int64)[..., 0]
+    at = 16 + n * columns * 8 + np.cumsum(size)
+    owner, start = np.cumsum(owner), np.cumsum(start)
+    return [data[a:b] for a, b in zip((at - size).tolist(), at.tolist())], owner, start, start + size + more
+
+
+def _repeats(parts: list[tuple], length: int) -> pa.Table:
     """``(id, start, end)``: what is repeated of a bucket's pieces."""
-    owner, start, end = (pieces.column(k).to_numpy() for k in (1, 2, 3))
+    pieces = [piece for part in parts for piece in part[0]]
+    owner, start, end = (np.concatenate([part[k] for part in parts]) for k in (1, 2, 3))
     codes: dict[bytes, int] = {}
-    code = np.fromiter((codes.setdefault(piece, len(codes)) for piece in pieces.column(0).to_pylist()), np.int64, len(owner))
+    code = np.fromiter((codes.setdefault(piece, len(codes)) for piece in pieces), np.int64, len(owner))
     first = np.full(len(codes), np.iinfo(np.int64).max)
     np.minimum.at(first, code, owner)
     settled = owner > first[code]
@@ -193,10 +211,9 @@ def _repeats(pieces: pa.Table, length: int) -> pa.Table:
     found = [(owner[settled], start[settled], end[settled])]
     rest = np.flatnonzero(~settled)
     if len(rest):
-        rest = rest[_shared(pieces.column(0).take(pa.array(rest)).to_pylist(), owner[rest], length)]
+        rest = rest[_shared([pieces[k] for k in rest], owner[rest], length)]
     if len(rest):
-        texts = pieces.column(0).take(pa.array(rest)).to_pylist()
-        at, ahead = _suffix_repeats(texts, owner[rest], length)
+        at, ahead = _suffix_repeats([pieces[k] for k in rest], owner[rest], length)
         found.append((owner[rest][at], start[rest][at] + ahead, start[rest][at] + ahead + length))
     owner, start, end = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((start, owner))

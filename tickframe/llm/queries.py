@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import decontamination, mixing, quality, repeats, sentences, sharding, simhash, vectors, warc
+from tickframe.llm import decontamination, language_model, mixing, quality, repeats, sentences, sharding, simhash, vectors, warc
 from tickframe.runtime import run_dir
 from tickframe.sources.tables import read_table
 
@@ -70,3 +70,10 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.95 or more, whatever their labels."""
     return vectors.near_vectors(read_table(spark, root, "embeddings"), least=0.95)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likelihood under a model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = language_model.score_texts(read_table(spark, root, "documents"), train=~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

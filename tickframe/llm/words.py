@@ -15,10 +15,11 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 
     Words are separated by ASCII white space. A null text has no words.
     """
-    split = [text.split() if text else [] for text in texts]
-    counts = np.array([len(words) for words in split], np.int64)
-    hashes = np.fromiter((h for words in split for h in map(xxhash.xxh64_intdigest, words)), np.uint64, counts.sum())
-    return hashes, counts
+    found = [np.empty(0, np.uint64)]
+    for text in texts:  # one by one, since a word takes several times its bytes as an object
+        words = text.split() if text else []
+        found.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+    return np.concatenate(found), np.array([len(hashes) for hashes in found[1:]], np.int64)
 
 
 def shingle_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([zstandard.compress(text.as_py()) for text in batch.column(2)], pa.binary())], ["own", "id", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([zstandard.compress(text.as_py(), 6) for text in batch.column(2)], pa.binary())], ["own", "id", "text"])
 
     found = rows.mapInArrow(cut, "bucket long, pieces binary").groupBy("bucket").applyInArrow(repeats, "id long, start long, end long")
     spans = cut_lineage(found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
@@ -184,7 +184,7 @@ def _packed(pieces: list[bytes], *columns: np.ndarray) -> bytes:
     numbers = np.stack([np.array([len(piece) for piece in pieces]), *(np.diff(column, prepend=0) for column in columns)])
     numbers[-1] = columns[-1] - columns[-2] - numbers[0]  # 0 but for settled pieces
     head = np.array([len(pieces), len(columns) + 1]).tobytes()
-    return zstandard.compress(head + np.ascontiguousarray(numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)).tobytes() + b"".join(pieces))
+    return zstandard.compress(head + np.ascontiguousarray(numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)).tobytes() + b"".join(pieces), 9)
 
 
 def _unpacked(packed: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -61,9 +62,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 tokens, ends = _tokens(part.column("text").to_pylist())
                 starts = np.append(0, ends[:-1])
                 chance = -np.log(mass)[(tokens & np.uint64(_CLASSES - 1)).astype(np.int64)]
-                for place, bit, inputs in _inputs(tokens, ends, trees, mass, None):
-                    odds = _corrected(inputs @ weights[place], truth[place])
-                    chance -= np.logaddexp(0, np.where(bit, -odds, odds))
+                for place, bit, inputs in _inputs(tokens, ends, trees, mass, False):
+                    odds = _corrected(weights[place].astype(np.float32) @ inputs, truth[place].astype(np.float32))
+                    chance -= np.log1p(np.exp(np.where(bit, -odds, odds)))
                 signed = tokens.view(np.int64)
                 at = np.minimum(np.searchsorted(names, signed), max(len(names) - 1, 0))
                 found = names[at] == signed if len(names) else np.zeros(len(tokens), bool)
@@ -72,7 +73,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                 others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()), pa.array(signed[~found]))
                 sums = [np.add.reduceat(x, starts) for x in (chance, logs)]
                 sizes = np.diff(ends, prepend=0)
-                octets = pa.array([len(text) for text in part.column("text").to_pylist()], pa.int64())
+                octets = pc.binary_length(part.column("text")).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("trained"), octets, pa.array(sizes), pa.array(sizes - rare), *map(pa.array, sums), others], _SCORED)
 
     kind = rows.schema["id"].dataType.simpleString()
@@ -168,29 +169,39 @@ def _trees(texts: DataFrame) -> np.ndarray:
     return trees.reshape(_PREDICTORS, -1)
 
 
-def _inputs(tokens: np.ndarray, ends: np.ndarray, trees: np.ndarray, mass: np.ndarray, own: int | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _inputs(tokens: np.ndarray, ends: np.ndarray, trees: np.ndarray, mass: np.ndarray, own: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each place of a class's bits: the place, the tokens' bits, and the predictors' log odds of a one.
 
     The first input is the log odds by frequency alone, the others are how far each predictor departs from
-    them. ``own`` is how often a token itself is in the counts, and is taken off.
+    them. With ``own``, the tokens themselves are in the counts, and are taken off.
     """
     plain = np.append(np.zeros(_CLASSES), mass)
     for node in range(_CLASSES - 1, 0, -1):
         plain[node] = plain[2 * node] + plain[2 * node + 1]
+    one = plain[1::2] / np.maximum(plain[:_CLASSES], 1)
+    one[0] = 0.5  # there is no node 0
+    # A predictor starts from eight tokens' worth of what frequency alone tells.
+    some, rest, odds = (x.astype(np.float32) for x in (8 * one, 8 * (1 - one), np.log(one / (1 - one))))
     kind = (tokens & np.uint64(_CLASSES - 1)).astype(np.int64)
     contexts = [context * (2 * _CLASSES) for context in _contexts(tokens, ends)]
     for place in range(_BITS):
         node = (1 << place) | (kind >> (_BITS - place))
         bit = (kind >> (_BITS - 1 - place) & 1).astype(bool)
-        one = (plain[1::2][:_CLASSES] / np.maximum(plain[:_CLASSES], 1)).astype(np.float32)[node]
-        inputs = np.empty((len(tokens), _PREDICTORS + 1), np.float32)
-        inputs[:, 0] = np.log(one / (1 - one))
+        inputs = np.empty((_PREDICTORS + 1, len(tokens)), np.float32)
+        inputs[0] = odds[node]
+        ones_before, zeros_before = some[node], rest[node]
         for k, (tree, context) in enumerate(zip(trees, contexts)):
-            ones, both = tree[context + 2 * node + 1], tree[context + node]
+            at = context + node
+            both, ones = tree[at], tree[at + node + 1]
             zeros = both - ones
             if own:
-                ones, zeros = ones - bit, zeros - ~bit
-            inputs[:, k + 1] = np.log((ones + 8 * one) / (zeros + 8 * (1 - one))) - inputs[:, 0]
+                ones -= bit
+                zeros -= ~bit
+            ones += ones_before
+            zeros += zeros_before
+            ones /= zeros
+            np.log(ones, out=inputs[k + 1])
+            inputs[k + 1] -= inputs[0]
         yield place, bit, inputs
 
 
@@ -217,15 +228,15 @@ def _mixer(texts: DataFrame, trees: np.ndarray, mass: np.ndarray) -> tuple[np.nd
             for begin in range(0, len(batch), _ROWS):
                 tokens, ends = _tokens(batch.slice(begin, _ROWS).column(0).to_pylist())
                 seen += len(tokens)
-                for place, bit, inputs in _inputs(tokens, ends, trees, mass, 1):
-                    odds = inputs @ weights[place]
+                for place, bit, inputs in _inputs(tokens, ends, trees, mass, True):
+                    odds = weights[place].astype(np.float32) @ inputs
                     chance = 1 / (1 + np.exp(-odds))
                     spread = chance * (1 - chance)
                     for total, values in zip(sums[:, place], (bit, chance, spread)):
                         total += np.bincount(_bins(odds), values, _BINS)
                     # A damped Newton step for each batch.
-                    curve = (inputs * spread[:, None]).T @ inputs + np.eye(inputs.shape[1]) * (100 + 0.001 * len(tokens))
-                    weights[place] += 0.2 * np.linalg.solve(curve, inputs.T @ (bit - chance))
+                    curve = (inputs * spread) @ inputs.T + np.eye(len(inputs)) * (100 + 0.001 * len(tokens))
+                    weights[place] += 0.2 * np.linalg.solve(curve, inputs @ (bit - chance))
         if seen:
             values = np.concatenate([(weights * seen).ravel(), sums.ravel(), [seen]])
             yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values)], ["k", "value"])

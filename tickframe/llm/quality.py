@@ -106,18 +106,27 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int, id_col: str, text_col:
     return _logistic([np.frombuffer(row, np.int32) for row in rows["features"]], rows["_good"].to_numpy(float))
 
 
-def _logistic(rows: list[np.ndarray], good: np.ndarray, steps: int = 200, sparse: float = 2e-4, least: int = 4) -> np.ndarray:
-    """Logistic regression with a penalty on absolute weights, by accelerated proximal steps."""
+def _logistic(rows: list[np.ndarray], good: np.ndarray, steps: int = 300, sparse: float = 2e-4, telling: float = 3.5) -> np.ndarray:
+    """Logistic regression with a penalty on absolute weights, by accelerated proximal steps.
+
+    Only features count whose documents are good or bad more often than chance allows, by ``telling``
+    standard deviations. That leaves out most words, and with them most of the noise and the work.
+    """
     weights = np.zeros(WORDS + 7 * _BINS + 1)
     share = good.mean() if len(good) else 0.5
     if not 0 < share < 1:
         weights[-1] = math.log((share + 0.01) / (1.01 - share))
         return weights
     index, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    often = np.bincount(index, minlength=len(weights) - 1) >= least
-    names = np.flatnonzero(often)
-    place = np.cumsum(often) - 1
-    keep = often[index]
+    held = np.bincount(index, minlength=len(weights) - 1)
+    excess = np.bincount(index, good[row], len(weights) - 1) - held * share
+    chosen = np.abs(excess) > telling * np.sqrt(held * share * (1 - share))
+    names = np.flatnonzero(chosen)
+    if not len(names):
+        weights[-1] = math.log(share / (1 - share))
+        return weights
+    place = np.cumsum(chosen) - 1
+    keep = chosen[index]
     index, row = place[index[keep]], row[keep]
     # Features are scaled by how common they are, so that one step length suits all.
     scale = 1 / np.sqrt(np.bincount(index, minlength=len(names)) / len(good) + 0.01)

@@ -145,7 +145,7 @@ def close_pairs(prints: np.ndarray, start: np.ndarray, end: np.ndarray, radius:
         word = start[row] // 64 + item - total[row]
         low, high = np.maximum(start[row] - word * 64, 0), np.minimum(end[row] - word * 64, 64)
         far = ~((_ALL << low.astype(np.uint64)) & (_ALL >> (64 - high).astype(np.uint64)))
-        counter = [np.zeros(len(item), np.uint64) for _ in range(radius.bit_length())]
+        counter = [np.zeros(len(item), np.uint64) for _ in range(max(radius.bit_length(), 1))]
         for k, plane in enumerate(planes):
             carry = plane[word] ^ (np.uint64(0) - (prints[row] >> np.uint64(k) & np.uint64(1)))
             for digit in counter:

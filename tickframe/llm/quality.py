@@ -114,7 +114,7 @@ def _logistic(rows: list[np.ndarray], good: np.ndarray, steps: int = 300, sparse
     """
     weights = np.zeros(WORDS + 7 * _BINS + 1)
     share = good.mean() if len(good) else 0.5
-    if not 0 < share < 1:
+    if not len(good) or not 0 < share < 1:
         weights[-1] = math.log((share + 0.01) / (1.01 - share))
         return weights
     index, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])

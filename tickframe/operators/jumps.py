@@ -109,11 +109,11 @@ def jump_moves(
             )
         ).alias("direction"),
     ).filter(F.col("direction").isNotNull())
-    specs_dim = F.broadcast(specs.select(F.col("product").alias("_tp"), F.col("tick_size").alias("trigger_tick")))
+    specs_dim = specs.select(F.col("product").alias("_tp"), F.col("tick_size").alias("trigger_tick"))
     events = events.withColumn("_tp", prices.product_code("trigger_symbol")).join(specs_dim, "_tp", "left").drop("_tp")
     pairs = events.join(active.withColumnRenamed("symbol", "responder"), "file_id")
     if steps_of == "responder":
-        responder_dim = F.broadcast(specs.select(F.col("product").alias("_rp"), F.col("tick_size").alias("_rt")))
+        responder_dim = specs.select(F.col("product").alias("_rp"), F.col("tick_size").alias("_rt"))
         pairs = (
             pairs.withColumn("_rp", prices.product_code("responder"))
             .join(responder_dim, "_rp", "left")

@@ -12,7 +12,7 @@ from tickframe.sources.tables import distinct_ticks
 
 
 def _listed_two_sided(ticks: DataFrame, specs: DataFrame) -> DataFrame:
-    dim = F.broadcast(specs.select("product", "tick_size"))
+    dim = specs.select("product", "tick_size")
     return (
         distinct_ticks(ticks.filter(prices.two_sided()).select("file_id", "seq", "symbol", "bp0", "ap0"))
         .withColumn("product", prices.product_code())
@@ -56,7 +56,7 @@ def tick_store_quality(ticks: DataFrame, specs: DataFrame, seq_bucket_width: int
         ticks.select("file_id", "source_date", "seq", "symbol", "bp0", "ap0", "exchange_time"), keys, ["seq"], bucket
     )
     rows = sequential.prior_max(rows, keys, ["seq"], "exchange_time", "_prior_max", bucket)
-    listed = F.broadcast(specs.select("product").withColumn("_listed", F.lit(True)))
+    listed = specs.select("product").withColumn("_listed", F.lit(True))
     rows = rows.withColumn("product", prices.product_code()).join(listed, "product", "left")
     per_file = rows.groupBy("file_id", "source_date").agg(
         F.count(F.lit(1)).alias("rows"),

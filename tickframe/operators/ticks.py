@@ -32,7 +32,7 @@ def attach_specs(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     missing from it keeps its rows with NULL specs.
     """
     dim = specs.select("product", "multiplier", "tick_size")
-    return ticks.withColumn("product", prices.product_code()).join(F.broadcast(dim), "product", "left")
+    return ticks.withColumn("product", prices.product_code()).join(dim, "product", "left")
 
 
 def with_wmid(ticks: DataFrame, specs: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def dedup_ticks(ticks: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """
     extra = [c for c in carry if c not in ("seq",)]
     keys = ["file_id", "symbol", "exchange_time", "turnover"]
-    kept = ticks.groupBy(*keys).agg(F.min(F.struct("seq", *extra)).alias("_first"))
-    return kept.select(*keys, "_first.*")
+    first = [F.min_by(c, "seq").alias(c) for c in extra]
+    return ticks.groupBy(*keys).agg(F.min("seq").alias("seq"), *first)
 
 
 def day_start(ticks: DataFrame, tz: str = clocks.SHANGHAI) -> DataFrame:
@@ -64,12 +64,12 @@ def day_start(ticks: DataFrame, tz: str = clocks.SHANGHAI) -> DataFrame:
     ``trade_date`` is the calendar date of ``start_ns`` in ``tz``: a file opening with the evening
     night session belongs to the previous calendar day.
     """
-    first = ticks.groupBy("file_id", "source_date").agg(F.min(F.struct("seq", "local_time")).alias("_s"))
+    first = ticks.groupBy("file_id", "source_date").agg(F.min("seq").alias("start_seq"), F.min_by("local_time", "seq").alias("start_ns"))
     return first.select(
         "file_id",
         "source_date",
-        F.col("_s.seq").alias("start_seq"),
-        F.col("_s.local_time").alias("start_ns"),
+        "start_seq",
+        "start_ns",
     ).withColumn("trade_date", clocks.ns_local_date("start_ns", tz))
 
 

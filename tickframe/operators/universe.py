@@ -123,7 +123,7 @@ def daily_contract_summary(ticks: DataFrame, specs: DataFrame) -> DataFrame:
     turnover / greatest volume / multiplier (NULL without trades or specs); ``first_ns``/``last_ns``
     the first and last receive times. One aggregate after collapsing exact repeated rows.
     """
-    dim = F.broadcast(specs.select("product", "multiplier"))
+    dim = specs.select("product", "multiplier")
     rows = ticks.dropDuplicates(["file_id", "seq"]).withColumn("product", prices.product_code())
     per = rows.groupBy("file_id", "source_date", "product", "symbol").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -87,7 +87,7 @@ def build_panels(spark: SparkSession, layout: StoreLayout, landing: DataFrame, s
     files = catalog.pending_files(landing, manifest, "panel")
     ticks = _restrict(stores.read_store(spark, layout.path(layout.FUTURES), FUTURES_SCHEMA), files)
     panel = FuturesPanel(ticks, specs).panel()
-    stores.write_by_file(panel, layout.path(layout.PANEL), ["session"])
+    stores.write_by_file(panel, layout.path(layout.PANEL), ["session", "symbol", "t"])
     written = _restrict(stores.read_store(spark, layout.path(layout.PANEL), "file_id bigint, session int"), files)
     report = _materialize(spark, stores.rows_per_file(files, written, "panel"), layout)
     stores.mark_complete(spark, layout, "panel", files)
@@ -222,5 +222,5 @@ def write_price_band(spark: SparkSession, layout: StoreLayout, lo: float, hi: fl
     band = opt_ops.ask_price_band(front, lo, hi)
     path = layout.path(f"prc_{lo}_{hi}")
     band.write.mode("overwrite").partitionBy("source_date").parquet(path)
-    written = spark.read.parquet(path)
+    written = stores.read_store(spark, path, "file_id bigint")
     return written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))

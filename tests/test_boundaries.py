@@ -185,3 +185,11 @@ def test_responses_in_responder_steps(spark, specs):
     moves = jumps.jump_moves(frame(spark, rows), specs, steps_of="responder")
     row = moves.filter("responder = 'rb2405' AND trigger_symbol = 'cu2405'").collect()[0]
     assert row.mv_p5s == pytest.approx(5.0)
+
+
+@pytest.mark.parametrize("means, half", [((1, 2, 3, 3, 4), 10.0), ((4, 4, 4, 4, 4), 2.5), ((1, -1, 0, 0, 0), None), ((0, 0, 0, 0, 2), 180.0)])
+def test_jump_decay_finds_the_first_half(spark, means, half):
+    rows = [("rb2405", "up", *map(float, means)), ("rb2410", "down", *[-float(m) for m in means])]
+    moves = spark.createDataFrame(rows, "trigger_symbol string, direction string, mv_p5s double, mv_p10s double, mv_p30s double, mv_p60s double, mv_p300s double")
+    (row,) = jumps.jump_decay(moves).collect()
+    assert (row.trigger_product, row.n, row.final_move, row.half_seconds) == ("rb", 2, means[-1], half)

@@ -35,6 +35,9 @@ KEYS = {
     "front_contract_rolls": ["product", "source_date"],
     "tick_store_slice": ["file_id", "seq"],
     "daily_contract_summary": ["file_id", "symbol"],
+    "minute_bars": ["market", "file_id", "symbol", "bar_start"],
+    "session_vwap": ["file_id", "session", "symbol"],
+    "continuous_futures": ["product", "source_date"],
 }
 MODULES = (futures, catalog, options, ingest)
 

@@ -27,12 +27,12 @@ def name_date(col: str = "file_name") -> Column:
     return F.when(head.rlike("^2[0-9]{7}$"), F.try_to_date(head, "yyyyMMdd"))
 
 
-def eligible_landing_files(landing: DataFrame) -> DataFrame:
+def eligible_landing_files(landing: DataFrame, first_dates: dict[str, dt.date] | None = None) -> DataFrame:
     """Landing files that are real dumps on or after their market's first date; SHFE dumps need
-    ``has_metadata`` true. Returns ``file_id, market, file_name, source_date``."""
-    first = F.when(F.col("market") == "SHFE", F.lit(FIRST_DATES["SHFE"])).when(
-        F.col("market") == "KRX", F.lit(FIRST_DATES["KRX"])
-    )
+    ``has_metadata`` true. ``first_dates`` replaces the first date of the markets it names. Returns
+    ``file_id, market, file_name, source_date``."""
+    dates = FIRST_DATES | (first_dates or {})
+    first = F.when(F.col("market") == "SHFE", F.lit(dates["SHFE"])).when(F.col("market") == "KRX", F.lit(dates["KRX"]))
     metadata_ok = (F.col("market") != "SHFE") | F.coalesce(F.col("has_metadata"), F.lit(False))
     return (
         landing.withColumn("source_date", name_date())
@@ -46,7 +46,9 @@ def completed(manifest: DataFrame, store: str) -> DataFrame:
     return manifest.filter((F.col("store") == store) & F.col("complete")).select("file_id").distinct()
 
 
-def pending_files(landing: DataFrame, manifest: DataFrame, store: str = "md") -> DataFrame:
+def pending_files(
+    landing: DataFrame, manifest: DataFrame, store: str = "md", first_dates: dict[str, dt.date] | None = None
+) -> DataFrame:
     """Eligible dump files whose output in ``store`` does not exist yet or is incomplete.
 
     ``md`` takes both markets; ``panel`` and ``tick_report`` SHFE only; ``enriched`` KRX only. Stores
@@ -54,7 +56,7 @@ def pending_files(landing: DataFrame, manifest: DataFrame, store: str = "md") ->
     """
     if store not in STORES:
         raise ValueError(f"unknown store {store!r}")
-    files = eligible_landing_files(landing).filter(F.col("market").isin(*STORES[store]))
+    files = eligible_landing_files(landing, first_dates).filter(F.col("market").isin(*STORES[store]))
     if store != "md":
         files = files.join(completed(manifest, "md"), "file_id", "left_semi")
     return files.join(completed(manifest, store), "file_id", "left_anti").select("file_id", "market", "source_date")

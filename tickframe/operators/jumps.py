@@ -216,3 +216,28 @@ def response_quantiles_approx(moves: DataFrame, accuracy: int = 10_000) -> DataF
             F.col("_q")[2].alias("q90"),
         )
     )
+
+
+def jump_decay(moves: DataFrame) -> DataFrame:
+    """Per trigger product, the seconds after which the mean response is first half its five-minute value.
+
+    Responses to downward jumps change sign, so that following the jump is positive. Between the offsets
+    the mean response runs in a straight line, from 0 at the jump. Without a response after five minutes
+    there is no half of it.
+    """
+    after = [b for b in RESPONSE_OFFSETS_MS if b > 0]
+    sign = F.when(F.col("direction") == "down", -1).otherwise(1)
+    means = moves.groupBy(prices.product_code("trigger_symbol").alias("trigger_product")).agg(
+        F.count(f"mv_{offset_label(after[-1])}").alias("n"),
+        *[F.avg(F.col(f"mv_{offset_label(b)}") * sign).alias(f"_m{b}") for b in after],
+    )
+    final = F.col(f"_m{after[-1]}")
+    points = [F.struct(F.lit(b / 1000).alias("s"), m.alias("m")) for b, m in [(0, F.lit(0.0)), *((b, F.col(f"_m{b}")) for b in after)]]
+    known = means.filter("n > 0").withColumn("_points", F.filter(F.array(*points), lambda p: p["m"].isNotNull()))
+
+    def reached(a, b):
+        share = F.try_divide(final / 2 - a["m"], b["m"] - a["m"])
+        return F.when(share.between(0, 1), a["s"] + share * (b["s"] - a["s"]))
+
+    times = F.zip_with(F.slice("_points", 1, F.size("_points") - 1), F.slice("_points", 2, F.size("_points") - 1), reached)
+    return known.select("trigger_product", "n", final.alias("final_move"), F.when(final != 0, F.array_min(times)).alias("half_seconds"))

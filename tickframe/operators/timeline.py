@@ -41,6 +41,13 @@ def offset_name(ms: int) -> str:
 PX_COLUMNS = tuple(f"px_{offset_name(b)}" for b in OFFSETS_MS)
 
 
+def with_repaired_time(rows: DataFrame, starts: DataFrame, tolerance_ms: int = 0) -> DataFrame:
+    """Adds ``r``: the exchange time, a day later if it lies before the file's first receive time."""
+    start_ms = starts.select("file_id", (clocks.ns_ceil_ms("start_ns") - F.lit(tolerance_ms)).alias("_start_ms"))
+    stamp = F.col("exchange_time")
+    return rows.join(start_ms, "file_id").withColumn("r", F.when(stamp < F.col("_start_ms"), stamp + ROLLOVER_MS).otherwise(stamp))
+
+
 def price_series(
     ticks: DataFrame,
     specs: DataFrame,
@@ -65,17 +72,8 @@ def price_series(
     starts = starts if starts is not None else tick_ops.day_start(ticks)
     priced = tick_ops.with_wmid(ticks.filter(F.col("exchange_time").isNotNull()), specs)
     first = tick_ops.dedup_ticks(priced, carry=["wmid"])
-    start_ms = starts.select("file_id", (clocks.ns_ceil_ms("start_ns") - F.lit(tolerance_ms)).alias("_start_ms"))
-    rows = (
-        first.join(liquid.select("file_id", "symbol", "is_leader"), ["file_id", "symbol"])
-        .join(start_ms, "file_id")
-        .withColumn(
-            "r",
-            F.when(F.col("exchange_time") < F.col("_start_ms"), F.col("exchange_time") + ROLLOVER_MS).otherwise(
-                F.col("exchange_time")
-            ),
-        )
-    )
+    members = liquid.select("file_id", "symbol", "is_leader")
+    rows = with_repaired_time(first.join(members, ["file_id", "symbol"]), starts, tolerance_ms)
     same_r = Window.partitionBy("file_id", "symbol", "r")
     bumped = rows.withColumn(
         "t",

@@ -86,12 +86,11 @@ def liquid_contracts(
     )
 
 
-def front_contract_rolls(ticks: DataFrame, min_volume: int = MIN_LIQUID_VOLUME) -> DataFrame:
-    """Dates on which a product's lead contract changes.
+def date_leaders(ticks: DataFrame, min_volume: int = MIN_LIQUID_VOLUME) -> DataFrame:
+    """``product, source_date, leader``: each trading date's lead contracts.
 
-    Per product and trading date the leader is the symbol with the greatest volume summed over the
-    date's files (ties to the smallest symbol), counted only when that sum is at least ``min_volume``.
-    A row is emitted where the leader differs from the leader of the product's latest earlier date.
+    The leader is the symbol with the greatest volume summed over the date's files (ties to the smallest
+    symbol), counted only when that sum is at least ``min_volume``.
     """
     per_date = (
         daily_volume(ticks)
@@ -100,11 +99,16 @@ def front_contract_rolls(ticks: DataFrame, min_volume: int = MIN_LIQUID_VOLUME)
     )
     # Ties go to the lexicographically smallest symbol: rank inside the (small) per-date group.
     w = Window.partitionBy("product", "source_date").orderBy(F.desc("volume"), F.asc("symbol"))
-    leaders = (
+    return (
         per_date.withColumn("_r", F.row_number().over(w))
         .filter((F.col("_r") == 1) & (F.col("volume") >= min_volume))
         .select("product", "source_date", F.col("symbol").alias("leader"))
     )
+
+
+def front_contract_rolls(ticks: DataFrame, min_volume: int = MIN_LIQUID_VOLUME) -> DataFrame:
+    """Dates on which a product's leader differs from that of its latest earlier date."""
+    leaders = date_leaders(ticks, min_volume)
     prev = Window.partitionBy("product").orderBy("source_date")
     return (
         leaders.withColumns(

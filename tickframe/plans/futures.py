@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import jumps as jump_ops
-from tickframe.operators import quality, timeline, training, universe
+from tickframe.operators import bars, quality, timeline, training, universe
 from tickframe.operators import ticks as tick_ops
-from tickframe.sources.tables import CONTRACT_SPECS, FUTURES_TICKS, read_table
+from tickframe.sources.tables import CONTRACT_SPECS, FUTURES_TICKS, OPTION_TICKS, read_table
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -189,6 +189,26 @@ def session_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.session_quality(p.sessions(), p.panel(leaders_only=True), p.liquid)
 
 
+def minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One-minute trade bars of every contract of both markets."""
+    return bars.minute_bars(_ticks(spark, root), read_table(spark, root, OPTION_TICKS))
+
+
+def session_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Lots and average price of each liquid contract in each session."""
+    return bars.session_vwap(_panel(spark, root))
+
+
+def continuous_futures(spark: SparkSession, root: str) -> DataFrame:
+    """One daily price history per product, without jumps where its lead contract changes."""
+    return bars.continuous_futures(_ticks(spark, root), _specs(spark, root))
+
+
+def jump_decay(spark: SparkSession, root: str) -> DataFrame:
+    """How soon the mean response to a product's jumps is half its five-minute value."""
+    return jump_ops.jump_decay(jump_moves(spark, root))
+
+
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     """How did each lead contract's price move before and after each moment of a session?
 

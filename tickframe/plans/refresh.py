@@ -46,18 +46,19 @@ def ingest_pending(
     layout: StoreLayout,
     lines: DataFrame,
     landing: DataFrame,
-    krx_classes=dumps.DEFAULT_KRX_CLASSES,
+    krx_classes=dumps.KRX_KINDS,
+    first_dates: dict | None = None,
 ) -> DataFrame:
     """Parse pending dumps into the tick stores, quarantine rejects, mark ``md`` complete.
 
-    SHFE rows go to the futures store; KRX rows of ``krx_classes`` to the option store and bond
-    futures (``KTB``) to their own store. Each write replaces the files it covers as a whole, and
+    SHFE rows go to the futures store; KRX rows of ``krx_classes`` to the option store, and bond
+    futures (``KTB``) also to their own store. ``first_dates`` replaces markets' first dates. Each write replaces the files it covers as a whole, and
     ``md`` is recorded complete only after all three writes, so a rerun adds nothing.
     """
     manifest = stores.read_manifest(spark, layout)
-    pending = dumps.pending_dump_files(landing, manifest)
+    pending = dumps.pending_dump_files(landing, manifest, first_dates=first_dates)
     # Parsed once into the shared folder; the four writes below read that copy.
-    parsed = {m: runtime.cut_lineage(df) for m, df in dumps.parsed_pending(lines, landing, manifest).items()}
+    parsed = {m: runtime.cut_lineage(df) for m, df in dumps.parsed_pending(lines, landing, manifest, first_dates).items()}
     cols = [c for c in dumps.TICK_OUTPUT if c not in ("local_ts", "exchange_ts")]
     futures = parsed["SHFE"].filter("accepted").select(*cols)
     krx = parsed["KRX"].filter("accepted").select(*cols, "kind", "strike", "expiry")
@@ -76,6 +77,25 @@ def ingest_pending(
     return report
 
 
+def ingest_dump_folder(spark: SparkSession, layout: StoreLayout, folder: str, landing: DataFrame, first_dates: dict | None = None) -> DataFrame:
+    """Load the pending text dumps under ``folder`` into the tick stores; returns the stored rows of both markets.
+
+    See ``dumps.read_dump_folder`` for the folder's form. A pending file without any text there stays
+    pending. Files dated before their market's first date are left out; ``first_dates`` may move it.
+    """
+    lines = runtime.cut_lineage(dumps.read_dump_folder(spark, folder))
+    landed = runtime.cut_lineage(landing.join(lines.select("file_id").distinct(), "file_id", "left_semi"))
+    loaded = runtime.cut_lineage(dumps.pending_dump_files(landed, stores.read_manifest(spark, layout), first_dates=first_dates))
+    ingest_pending(spark, layout, lines, landed, first_dates=first_dates)
+    futures = stores.read_store(spark, layout.path(layout.FUTURES), FUTURES_SCHEMA)
+    options = stores.read_store(spark, layout.path(layout.OPTIONS), OPTIONS_SCHEMA)
+    stored = options.unionByName(futures, allowMissingColumns=True)
+    return stored.join(loaded.select("file_id", "market"), "file_id").select(
+        "file_id", "seq", "market", "source_date", "local_time", "exchange_time", "symbol", "kind", "strike", "expiry",
+        "bp0", "bz0", "ap0", "az0", "last", "lastsize", "volume", "turnover",
+    )
+
+
 def _materialize(spark: SparkSession, df: DataFrame, layout: StoreLayout) -> DataFrame:
     path = layout.staging()
     df.write.parquet(path)
@@ -152,7 +172,7 @@ def daily_refresh_job(
     lines: DataFrame,
     landing: DataFrame,
     specs: DataFrame,
-    krx_classes=dumps.DEFAULT_KRX_CLASSES,
+    krx_classes=dumps.KRX_KINDS,
 ) -> DataFrame:
     """Run the whole incremental refresh; returns ``file_id, store, rows`` for every store written."""
     reports = [

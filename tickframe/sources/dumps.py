@@ -89,21 +89,33 @@ def _decimal(x: Column) -> Column:
 
 
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw dump text files into ``file_name, line_no, line`` rows (``line_no`` from 1).
+    """Read raw dump text files into ``file_path, line_no, line`` rows (``line_no`` from 1).
+
+    ``path`` is a file, or a folder whose files are read at any depth.
 
     Text partitions are contiguous byte ranges of one file, read in order, so a row's position in
     its file is ordered by ``(_metadata.file_block_start, monotonically_increasing_id())``, both taken
     at the scan. Line numbers come from ``sequential.positions`` over that order, so a large file
     split across many tasks is numbered without sorting it in one task.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    numbered = sequential.positions(raw, ["file_name"], ["_block", "_pos"], "_n", F.col("_block"))
-    return numbered.select("file_name", (F.col("_n") + 1).alias("line_no"), "line")
+    numbered = sequential.positions(raw, ["file_path"], ["_block", "_pos"], "_n", F.col("_block"))
+    return numbered.select("file_path", (F.col("_n") + 1).alias("line_no"), "line")
+
+
+def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_id, line_no, line`` of the dump files under ``folder``.
+
+    Each file lies alone in a folder whose name ends with its id, such as ``17/20240401_SHFE_a.txt``, so
+    files of equal name stay apart. Other files are left out.
+    """
+    file_id = F.regexp_extract("file_path", r"([0-9]+)/[^/]+$", 1).try_cast("bigint")
+    return read_dump_text(spark, folder).select(file_id.alias("file_id"), "line_no", "line").filter("file_id is not null")
 
 
 def data_lines(lines: DataFrame, files: DataFrame, line_bucket: int = LINE_BUCKET) -> DataFrame:
@@ -154,9 +166,9 @@ def parse_lines(data: DataFrame, market: str) -> DataFrame:
     )
 
 
-def pending_dump_files(landing: DataFrame, manifest: DataFrame, market: str | None = None) -> DataFrame:
+def pending_dump_files(landing: DataFrame, manifest: DataFrame, market: str | None = None, first_dates: dict | None = None) -> DataFrame:
     """Eligible dump files whose tick store (``md``) entry is missing or incomplete."""
-    files = catalog.pending_files(landing, manifest, "md")
+    files = catalog.pending_files(landing, manifest, "md", first_dates)
     return files if market is None else files.filter(F.col("market") == market)
 
 
@@ -176,10 +188,10 @@ def ingest_krx(
     return parsed.filter(F.col("accepted") & F.col("kind").isin(*list(classes))).select(*KRX_OUTPUT)
 
 
-def parsed_pending(lines: DataFrame, landing: DataFrame, manifest: DataFrame) -> dict[str, DataFrame]:
+def parsed_pending(lines: DataFrame, landing: DataFrame, manifest: DataFrame, first_dates: dict | None = None) -> dict[str, DataFrame]:
     """Parsed data lines of the pending dumps of both markets, keyed by market."""
     return {
-        m: parse_lines(data_lines(lines, pending_dump_files(landing, manifest, m)), m) for m in ("SHFE", "KRX")
+        m: parse_lines(data_lines(lines, pending_dump_files(landing, manifest, m, first_dates)), m) for m in ("SHFE", "KRX")
     }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,24 +224,30 @@ def write_training_set(spark: SparkSession, ticks: DataFrame, specs: DataFrame,
         table.write.mode("overwrite").partitionBy("source_date").parquet(f"{out.rstrip('/')}/{name}")
 
 
+_ENRICHED_TYPES = ["bigint", "bigint", "date", "string", "string", "double", "date", "double", "bigint", "double", "bigint", "double", "bigint"] + ["double"] * 11
+ENRICHED_SCHEMA = ", ".join(f"{c} {t}" for c, t in zip(opt_ops.ENRICHED_COLUMNS, _ENRICHED_TYPES))
+
+
 def write_price_band(spark: SparkSession, layout: StoreLayout, lo: float, hi: float) -> DataFrame:
     """Write the enriched front rows whose ask lies strictly inside ``(lo, hi)`` to the dataset
-    ``prc_<lo>_<hi>``, partitioned by ``source_date``; returns per-file row counts.
+    ``prc_<lo>_<hi>``, partitioned by ``source_date``.
 
-    Files whose enriched front cannot be read are not fatal: the store is read as one dataset and a
-    missing store gives an empty result.
+    Returns ``file_id, rows, unreadable`` for every stored dump file: the rows written, and how many of its
+    Parquet files could not be read. Those are skipped. A missing store gives an empty result.
     """
-    schema = ", ".join(
-        f"{c} {t}"
-        for c, t in zip(
-            opt_ops.ENRICHED_COLUMNS,
-            ["bigint", "bigint", "date", "string", "string", "double", "date", "double", "bigint", "double", "bigint", "double", "bigint"]
-            + ["double"] * 11,
-        )
-    )
-    front = stores.read_store(spark, layout.enriched("front"), schema)
-    band = opt_ops.ask_price_band(front, lo, hi)
-    path = layout.path(f"prc_{lo}_{hi}")
-    band.write.mode("overwrite").partitionBy("source_date").parquet(path)
-    written = stores.read_store(spark, path, "file_id bigint")
-    return written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    source, path = layout.enriched("front"), layout.path(f"prc_{lo}_{hi}")
+    try:
+        front = spark.read.schema(ENRICHED_SCHEMA).option("ignoreCorruptFiles", True).parquet(source)
+        # Only the names are read here, not the contents.
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
+    except AnalysisException as error:
+        if not stores.is_missing(error):
+            raise
+        return spark.createDataFrame([], "file_id bigint, rows bigint, unreadable bigint")
+    opt_ops.ask_price_band(front, lo, hi).select(*opt_ops.ENRICHED_COLUMNS).write.mode("overwrite").partitionBy("source_date").parquet(path)
+    name = F.col("_metadata.file_path").alias("name")
+    read = front.select(name, "ap0").groupBy("name").agg(F.count("ap0").alias("asks"))
+    files = listed.select(F.col("file_id").cast("bigint").alias("file_id"), name).join(read, "name", "left")
+    files = files.groupBy("file_id").agg(F.count_if(F.col("asks").isNull()).alias("unreadable"))
+    written = stores.read_store(spark, path, "file_id bigint").groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(written, "file_id", "left").select("file_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "unreadable")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions import black76
 from tickframe.operators import catalog, options
+from tickframe.plans import options as option_plans
 from tickframe.sources import dumps
 
 
@@ -159,3 +160,28 @@ def test_dump_text_round_trip(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line for r in got] == lines
     assert [r.line_no for r in got] == list(range(1, len(lines) + 1))
+
+
+def test_latest_quotes_by_symbol_equal_a_plain_loop(spark):
+    rng = np.random.default_rng(5)
+    rows, want = [], {}
+    for file_id in (1, 2):
+        bids, asks = {}, {}
+        for seq in sorted(rng.choice(4000, 1500, replace=False).tolist()):
+            symbol = f"s{rng.integers(0, 30)}"
+            bid, ask = (None if rng.random() < 0.4 else float(rng.random()) for _ in range(2))
+            bids |= {} if bid is None else {symbol: bid}
+            asks |= {} if ask is None else {symbol: ask}
+            rows.append((file_id, seq, symbol, bid, ask))
+            want[file_id, seq] = (dict(bids), dict(asks))
+    df = spark.createDataFrame(rows, "file_id bigint, seq bigint, symbol string, bid double, ask double").repartition(5)
+    for width in (97, 1 << 18):
+        got = options.latest_by_symbol(df, width).collect()
+        assert len(got) == len(rows)
+        assert {(r.file_id, r.seq): (r.bids, r.asks) for r in got} == want
+
+
+def test_forward_reads_only_the_kinds_it_needs(spark, sf0001):
+    plan = option_plans.option_forward(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 2
+    assert "PushedFilters: [In(kind, [C,P])]" in plan

@@ -16,10 +16,12 @@ checkpointed once, because several outputs read each of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +85,7 @@ def years_to_expiry() -> Column:
 
 def front_options(opts: DataFrame) -> DataFrame:
     """Option rows (kind C or P) of each file's front expiry: the earliest expiry strictly after the
-    file's trading date. Input must already be distinct per ``(file_id, seq)``."""
+    file's trading date."""
     options = opts.filter(F.col("kind").isin(*OPTION_KINDS))
     front = (
         options.filter(F.col("expiry") > F.col("source_date"))
@@ -93,43 +95,90 @@ def front_options(opts: DataFrame) -> DataFrame:
     return options.join(front, "file_id").filter(F.col("expiry") == F.col("_front")).drop("_front")
 
 
-def option_forward(opts: DataFrame, seq_bucket_width: int = tick_ops.SEQ_BUCKET) -> DataFrame:
-    """The futures quote in force at each option row (``und``).
+def nearest_futures(futures: DataFrame) -> DataFrame:
+    """``file_id, fut_symbol``: each file's future with the earliest expiry on or after the trading date
+    (ties to the smallest symbol)."""
+    listed = futures.filter(F.col("expiry") >= F.col("source_date")).select("file_id", "expiry", "symbol").distinct()
+    return listed.groupBy("file_id").agg(F.min(F.struct("expiry", "symbol")).alias("_f")).select("file_id", F.col("_f.symbol").alias("fut_symbol"))
 
-    The nearest future of a file is its kind-F symbol with the earliest expiry on or after the trading
-    date (ties to the smallest symbol). An option row gets that future's latest two-sided quote with a
-    lower ``seq``; ``forward`` is its mid. Input must be distinct per ``(file_id, seq)``.
+
+def with_forward(rows: DataFrame, futures: DataFrame, seq_bucket_width: int = tick_ops.SEQ_BUCKET) -> DataFrame:
+    """``rows`` with the futures quote in force at each: ``fut_symbol, fut_seq, fut_bid, fut_ask, forward``.
+
+    A row gets the latest two-sided quote of its file's nearest future with a lower ``seq``; ``forward``
+    is its mid. ``rows`` must be distinct per ``(file_id, seq)``; ``futures`` may hold exact copies.
     """
-    fut = (
-        opts.filter((F.col("kind") == "F") & (F.col("expiry") >= F.col("source_date")))
-        .groupBy("file_id")
-        .agg(F.min(F.struct("expiry", "symbol")).alias("_f"))
-        .select("file_id", F.col("_f.symbol").alias("fut_symbol"))
-    )
+    nearest = nearest_futures(futures)
+    quote = F.struct(F.col("seq").alias("fut_seq"), F.col("bp0").alias("fut_bid"), F.col("ap0").alias("fut_ask"))
     quotes = (
-        opts.join(fut, (opts["file_id"] == fut["file_id"]) & (opts["symbol"] == fut["fut_symbol"]), "left_semi")
-        .filter(prices.two_sided())
-        .select("file_id", "seq", F.struct(F.col("seq").alias("fut_seq"), F.col("bp0").alias("fut_bid"), F.col("ap0").alias("fut_ask")).alias("_q"))
+        futures.filter(prices.two_sided())
+        .join(nearest.withColumnRenamed("fut_symbol", "symbol"), ["file_id", "symbol"], "left_semi")
+        .select("file_id", "seq", quote.alias("_quote"))
     )
-    probes = opts.filter(F.col("kind").isin(*OPTION_KINDS)).select(
-        "file_id", "seq", F.lit(None).cast(quotes.schema["_q"].dataType).alias("_q")
+    both = rows.withColumn("_wanted", F.lit(True)).unionByName(quotes, allowMissingColumns=True)
+    looked = sequential.prior_last(both, ["file_id"], ["seq"], "_quote", "_prev", tick_ops.seq_bucket(seq_bucket_width))
+    return looked.filter("_wanted").join(nearest, "file_id", "left").select(
+        *rows.columns,
+        "fut_symbol",
+        "_prev.fut_seq",
+        "_prev.fut_bid",
+        "_prev.fut_ask",
+        ((F.col("_prev.fut_bid") + F.col("_prev.fut_ask")) / 2).alias("forward"),
     )
-    both = quotes.withColumn("_probe", F.lit(False)).unionByName(probes.withColumn("_probe", F.lit(True)))
-    looked = sequential.prior_last(both, ["file_id"], ["seq"], "_q", "_prev", tick_ops.seq_bucket(seq_bucket_width))
-    return (
-        looked.filter("_probe")
-        .join(fut, "file_id", "left")
-        .select(
-            "file_id",
-            "seq",
-            "fut_symbol",
-            F.col("_prev.fut_seq").alias("fut_seq"),
-            F.col("_prev.fut_bid").alias("fut_bid"),
-            F.col("_prev.fut_ask").alias("fut_ask"),
-            ((F.col("_prev.fut_bid") + F.col("_prev.fut_ask")) / 2).alias("forward"),
-        )
+
+
+def latest_by_symbol(rows: DataFrame, seq_bucket_width: int = tick_ops.SEQ_BUCKET) -> DataFrame:
+    """``file_id, seq, bids, asks``: at every row, each symbol's latest non-NULL bid and ask in the file so far.
+
+    ``rows`` holds ``file_id, seq, symbol, bid, ask``, one row per ``(file_id, seq)``. A file is read in
+    order, one bucket of positions at a time; the values in force when a bucket starts are put before its
+    rows. So the shuffle moves single rows, and the maps are built where they are returned.
+    """
+    schema = "file_id bigint, seq bigint, bids map<string,double>, asks map<string,double>"
+    rows = rows.select("file_id", "seq", "symbol", "bid", "ask", tick_ops.seq_bucket(seq_bucket_width).alias("bucket"))
+    last = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(c) for c in ("bid", "ask")]
+    tails = rows.groupBy("file_id", "symbol", "bucket").agg(*last)
+    grid = rows.select("file_id", "symbol").distinct().join(rows.select("file_id", "bucket").distinct(), "file_id")
+    earlier = Window.partitionBy("file_id", "symbol").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = grid.join(tails, ["file_id", "symbol", "bucket"], "left").select(
+        "file_id", F.lit(None).cast("bigint").alias("seq"), "symbol", *[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in ("bid", "ask")], "bucket"
     )
 
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, codes = None, {}
+        values, known = np.zeros((2, 0)), np.zeros((2, 0), bool)
+        for batch in batches:
+            keys = np.stack([batch.column("file_id").to_numpy(), batch.column("bucket").to_numpy()])
+            borders = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+            cuts = sorted({*range(0, len(batch), 1000), *borders.tolist(), len(batch)})
+            for begin, end in zip(cuts, cuts[1:]):
+                if current != tuple(keys[:, begin]):
+                    current, codes = tuple(keys[:, begin]), {}
+                    values, known = np.zeros((2, 0)), np.zeros((2, 0), bool)
+                part = batch.slice(begin, end - begin)
+                code = np.array([codes.setdefault(symbol, len(codes)) for symbol in part.column("symbol").to_pylist()])
+                more = ((0, 0), (0, len(codes) - values.shape[1]))
+                values, known = np.pad(values, more), np.pad(known, more)
+                ticks = part.column("seq").is_valid()
+                wanted, names, maps = ticks.to_numpy(zero_copy_only=False), pa.array(list(codes), pa.string()), []
+                for k, side in enumerate(("bid", "ask")):
+                    column = part.column(side)
+                    at = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
+                    # For every row and symbol, the latest row with a value, counted from 1; 0 is before this part.
+                    source = np.zeros((len(part) + 1, len(codes)), np.int32)
+                    source[at + 1, code[at]] = at + 1
+                    source = np.maximum.accumulate(source, axis=0)[1:]
+                    table = np.where(source > 0, column.to_numpy(zero_copy_only=False)[source - 1], values[k])
+                    filled = (source > 0) | known[k]
+                    values[k], known[k] = table[-1], filled[-1]
+                    table, filled = table[wanted], filled[wanted]
+                    offsets = np.append(0, np.cumsum(filled.sum(axis=1)))
+                    maps.append(pa.MapArray.from_arrays(pa.array(offsets, pa.int32()), names.take(pa.array(np.nonzero(filled)[1])), pa.array(table[filled])))
+                yield pa.RecordBatch.from_arrays([part.column("file_id").filter(ticks), part.column("seq").filter(ticks), *maps], ["file_id", "seq", "bids", "asks"])
+
+    ordered = rows.unionByName(starts).repartition("file_id", "bucket").sortWithinPartitions("file_id", "bucket", "seq")
+    return ordered.mapInArrow(fill, schema)
+
 
 def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 15) -> DataFrame:
     """Evaluate a natural cubic spline per (file, bucket) with a grouped pandas function.
@@ -229,8 +278,9 @@ def linear_smile(groups: DataFrame) -> DataFrame:
 class OptionAnalytics:
     """The option tables of one computation, built lazily from the option tick store.
 
-    ``opts`` is the raw store (exact repeated rows are collapsed once here). Each property is a
-    DataFrame keyed as its docstring says; buckets are one-minute receive-time intervals.
+    ``opts`` is the raw store; exact repeated rows are collapsed after each table's filters, unless
+    ``repeats`` says that there are none. Each property is a DataFrame keyed as its docstring says;
+    buckets are one-minute receive-time intervals.
     """
 
     def __init__(
@@ -239,10 +289,12 @@ class OptionAnalytics:
         smile_method: str = "cubic",
         seq_bucket_width: int = tick_ops.SEQ_BUCKET,
         materialize: bool = True,
+        repeats: bool = True,
     ):
         if smile_method not in ("cubic", "linear"):
             raise ValueError(f"unknown smile method {smile_method!r}")
         self.raw = opts
+        self.repeats = repeats
         self.smile_method = smile_method
         self.seq_bucket_width = seq_bucket_width
         self.materialize = materialize
@@ -252,24 +304,30 @@ class OptionAnalytics:
         """Checkpoint a costly intermediate that several outputs read (see ``runtime.cut_lineage``)."""
         return runtime.cut_lineage(df) if self.materialize else df
 
-    @cached_property
-    def ticks(self) -> DataFrame:
-        return distinct_ticks(self.raw)
+    def _distinct(self, rows: DataFrame) -> DataFrame:
+        return distinct_ticks(rows) if self.repeats else rows
 
     @cached_property
     def front(self) -> DataFrame:
         """Front-expiry option rows, keyed ``file_id, seq``."""
-        return front_options(self.ticks)
+        return self._distinct(front_options(self.raw))
+
+    @cached_property
+    def futures(self) -> DataFrame:
+        """The futures' rows, as far as the forward needs them; exact copies may remain."""
+        futures = self.raw.filter(F.col("kind") == "F")
+        return self._keep(futures.select("file_id", "seq", "source_date", "symbol", "expiry", "bp0", "ap0"))
 
     @cached_property
     def forward(self) -> DataFrame:
         """``und``: the futures quote in force at every option row, keyed ``file_id, seq``."""
-        return option_forward(self.ticks, self.seq_bucket_width)
+        options = self.raw.filter(F.col("kind").isin(*OPTION_KINDS)).select("file_id", "seq")
+        return with_forward(self._distinct(options), self.futures, self.seq_bucket_width)
 
     @cached_property
     def front_priced(self) -> DataFrame:
         """Front rows with forward quote, mid, years to expiry, bucket and implied vol ``raw_vol``."""
-        f = self.front.join(self.forward.select("file_id", "seq", "fut_bid", "fut_ask", "forward"), ["file_id", "seq"], "left")
+        f = with_forward(self.front, self.futures, self.seq_bucket_width).drop("fut_symbol", "fut_seq")
         f = f.withColumns(
             {
                 "mid": option_mid(),
@@ -379,12 +437,11 @@ class OptionAnalytics:
         fitted = natural_cubic_smile(groups) if method == "cubic" else linear_smile(groups)
         return fitted.withColumn("bucket_start", bucket_start())
 
-    @cached_property
-    def smile_at_rows(self) -> DataFrame:
-        """Per front row, the smile vol at its strike from the nearest earlier bucket with a smile."""
+    def _with_smile(self, rows: DataFrame) -> DataFrame:
+        """Priced front rows with the smile vol at their strike from the nearest earlier bucket with a smile."""
         smile = self.smile()
         smile_buckets = smile.select("file_id", "bucket").distinct().withColumn("_k", F.lit(1))
-        row_buckets = self.front_priced.select("file_id", "bucket").distinct().withColumn("_k", F.lit(0))
+        row_buckets = rows.select("file_id", "bucket").distinct().withColumn("_k", F.lit(0))
         w = Window.partitionBy("file_id").orderBy("bucket", "_k").rowsBetween(Window.unboundedPreceding, 0)
         prev = (
             row_buckets.unionByName(smile_buckets)
@@ -395,15 +452,16 @@ class OptionAnalytics:
         vols = smile.select(
             "file_id", F.col("bucket").alias("smile_bucket"), "strike", F.col("vol").alias("smile_vol")
         )
-        return (
-            self.front_priced.join(prev, ["file_id", "bucket"], "left")
-            .join(vols, ["file_id", "smile_bucket", "strike"], "left")
-        )
+        return rows.join(prev, ["file_id", "bucket"], "left").join(vols, ["file_id", "smile_bucket", "strike"], "left")
 
     @cached_property
     def enriched(self) -> DataFrame:
         """``front`` with theoretical quotes, greeks, implied vol and implied futures prices."""
-        r = self.smile_at_rows
+        return self._keep(self.enrich(self.front_priced))
+
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """The ``enriched`` rows of some of the rows of ``front_priced``."""
+        r = self._with_smile(rows)
         fwd, k, yrs, s, call = F.col("forward"), F.col("strike"), F.col("years"), F.col("smile_vol"), F.col("is_call")
         usable = (yrs > 0) & (k > 0)
         r = black76.with_price(r, "_at_bid", "fut_bid", "strike", "years", "smile_vol", "is_call")
@@ -434,7 +492,7 @@ class OptionAnalytics:
         bid_px, bid_sz = implied("bp0", "bz0")
         ask_px, ask_sz = implied("ap0", "az0")
         trade_ok = live & (F.col("lastsize") != 0) & F.col("last").isNotNull() & (F.col("last") > 0)
-        r = r.withColumns(
+        return r.withColumns(
             {
                 "imp_fut_bp": F.when(call, bid_px).otherwise(ask_px),
                 "imp_fut_bz": F.when(call, bid_sz).otherwise(ask_sz),
@@ -444,34 +502,12 @@ class OptionAnalytics:
                 "imp_fut_tz": F.when(trade_ok, F.col("lastsize") * F.abs(d)),
             }
         )
-        return self._keep(r)
 
     def implieds_wide(self) -> DataFrame:
         """``implieds``: at every front row, maps from each front symbol of the file to its latest
         non-NULL implied futures bid (``bids``) and ask (``asks``) at or before that row."""
-        e = self.enriched.select("file_id", "seq", "symbol", "imp_fut_bp", "imp_fut_ap")
-        symbols = e.select("file_id", F.col("symbol").alias("_sym")).distinct()
-        own = e.select(
-            "file_id", F.col("symbol").alias("_sym"), "seq", F.lit(0).alias("_k"),
-            F.struct(F.col("imp_fut_bp").alias("bp"), F.col("imp_fut_ap").alias("ap")).alias("_own"),
-        )
-        probes = e.select("file_id", "seq").join(symbols, "file_id").select(
-            "file_id", "_sym", "seq", F.lit(1).alias("_k"),
-            F.lit(None).cast(own.schema["_own"].dataType).alias("_own"),
-        )
-        bucket = tick_ops.seq_bucket(self.seq_bucket_width)
-        both = own.withColumns({"_b": F.col("_own.bp"), "_a": F.col("_own.ap")}).unionByName(
-            probes.withColumns({"_b": F.lit(None).cast("double"), "_a": F.lit(None).cast("double")})
-        )
-        keys, order = ["file_id", "_sym"], ["seq", "_k"]
-        looked = sequential.prior_last(both, keys, order, ["_b", "_a"], ["_lb", "_la"], bucket, include_current=True)
-        looked = looked.filter(F.col("_k") == 1)
-        entry_b = F.struct(F.col("_sym").alias("key"), F.col("_lb").alias("value"))
-        entry_a = F.struct(F.col("_sym").alias("key"), F.col("_la").alias("value"))
-        return looked.groupBy("file_id", "seq").agg(
-            F.map_from_entries(F.filter(F.collect_list(entry_b), lambda x: x["value"].isNotNull())).alias("bids"),
-            F.map_from_entries(F.filter(F.collect_list(entry_a), lambda x: x["value"].isNotNull())).alias("asks"),
-        )
+        quotes = self.enriched.select("file_id", "seq", "symbol", F.col("imp_fut_bp").alias("bid"), F.col("imp_fut_ap").alias("ask"))
+        return latest_by_symbol(quotes, self.seq_bucket_width)
 
     def put_call_forward(self) -> DataFrame:
         """Forward implied by put-call parity (``strike + call mid - put mid``) per strike and bucket

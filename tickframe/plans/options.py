@@ -103,8 +103,8 @@ PRICE_BAND = (0.5, 2.0)
 
 def price_band_dataset(spark: SparkSession, root: str, lo: float = PRICE_BAND[0], hi: float = PRICE_BAND[1]) -> DataFrame:
     """Enriched front ticks of all files whose ask lies strictly inside ``(lo, hi)``."""
-    enriched = _analytics(spark, root).enriched.select(*opt_ops.ENRICHED_COLUMNS)
-    return opt_ops.ask_price_band(enriched, lo, hi)
+    analytics = _analytics(spark, root)  # smiles come from all rows, prices only for the band
+    return analytics.enrich(opt_ops.ask_price_band(analytics.front_priced, lo, hi)).select(*opt_ops.ENRICHED_COLUMNS)
 
 
 def put_call_forward(spark: SparkSession, root: str) -> DataFrame:

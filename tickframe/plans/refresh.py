@@ -28,7 +28,9 @@ from tickframe.sources.tables import (
     LANDING_FILES,
     OPTION_TICKS,
     STORE_MANIFEST,
+    distinct_ticks,
     read_table,
+    table_path,
 )
 
 FUTURES_SCHEMA = (
@@ -106,7 +108,7 @@ def _materialize(spark: SparkSession, df: DataFrame, layout: StoreLayout) -> Dat
 def build_panels(spark: SparkSession, layout: StoreLayout, landing: DataFrame, specs: DataFrame) -> DataFrame:
     manifest = stores.read_manifest(spark, layout)
     files = catalog.pending_files(landing, manifest, "panel")
-    ticks = _restrict(stores.read_store(spark, layout.path(layout.FUTURES), FUTURES_SCHEMA), files)
+    ticks = _restrict(stores.read_ticks(spark, layout, layout.FUTURES, FUTURES_SCHEMA), files)
     panel = FuturesPanel(ticks, specs).panel()
     stores.write_by_file(panel, layout.path(layout.PANEL), ["session", "symbol", "t"])
     written = _restrict(stores.read_store(spark, layout.path(layout.PANEL), "file_id bigint, session int"), files)
@@ -118,7 +120,7 @@ def build_panels(spark: SparkSession, layout: StoreLayout, landing: DataFrame, s
 def build_tick_reports(spark: SparkSession, layout: StoreLayout, landing: DataFrame, specs: DataFrame) -> DataFrame:
     manifest = stores.read_manifest(spark, layout)
     files = catalog.pending_files(landing, manifest, "tick_report")
-    ticks = _restrict(stores.read_store(spark, layout.path(layout.FUTURES), FUTURES_SCHEMA), files)
+    ticks = _restrict(stores.read_ticks(spark, layout, layout.FUTURES, FUTURES_SCHEMA), files)
     jumps = jump_ops.jump_ticks(ticks)
     stores.write_by_file(jumps, layout.path(layout.JUMP_TICKS))
     written = stores.read_store(
@@ -135,15 +137,15 @@ def build_tick_reports(spark: SparkSession, layout: StoreLayout, landing: DataFr
 def build_enriched(spark: SparkSession, layout: StoreLayout, landing: DataFrame) -> DataFrame:
     """The option enrichment of pending KRX files: nine tables per file from one computation.
 
-    The priced front rows (implied vols included), the smile and the enriched front are checkpointed
-    once by ``OptionAnalytics`` and every sibling table is derived from those copies, so the solver
-    and the spline run once per row.
+    The distinct ticks are checkpointed once here; the priced front rows (implied vols included), the
+    smile and the enriched front once by ``OptionAnalytics``. Every table is derived from those copies,
+    so the store is read once and the solver and the spline run once per row.
     """
     manifest = stores.read_manifest(spark, layout)
     files = catalog.pending_files(landing, manifest, "enriched")
-    opts = _restrict(stores.read_store(spark, layout.path(layout.OPTIONS), OPTIONS_SCHEMA), files)
-    analytics = opt_ops.OptionAnalytics(opts)
-    dates = analytics.ticks.select("file_id", "source_date").distinct()
+    ticks = runtime.cut_lineage(distinct_ticks(_restrict(stores.read_ticks(spark, layout, layout.OPTIONS, OPTIONS_SCHEMA), files)))
+    analytics = opt_ops.OptionAnalytics(ticks, repeats=False)
+    dates = ticks.select("file_id", "source_date").distinct()
     front = analytics.enriched.select(*opt_ops.ENRICHED_COLUMNS)
     stores.write_by_file(front, layout.enriched("front"))
     front_written = _restrict(
@@ -151,7 +153,7 @@ def build_enriched(spark: SparkSession, layout: StoreLayout, landing: DataFrame)
         files,
     )
     tables = {
-        "md": analytics.ticks,
+        "md": ticks,
         "und": analytics.forward.join(dates, "file_id"),
         "raw": analytics.price_snapshots.drop("bucket").join(dates, "file_id"),
         "vols": analytics.vol_snapshots.drop("bucket").join(dates, "file_id"),
@@ -186,9 +188,8 @@ def daily_refresh_job(
 
 
 def seed_layout(spark: SparkSession, root: str, layout: StoreLayout) -> None:
-    """Start a deployment from a table folder: its tick stores and manifest become the stores."""
-    stores.write_by_file(read_table(spark, root, FUTURES_TICKS), layout.path(layout.FUTURES))
-    stores.write_by_file(read_table(spark, root, OPTION_TICKS), layout.path(layout.OPTIONS))
+    """Start a deployment from a table folder: its manifest is taken over, its tick stores are read in place."""
+    layout.existing |= {layout.FUTURES: table_path(root, FUTURES_TICKS), layout.OPTIONS: table_path(root, OPTION_TICKS)}
     stores.seed_manifest(layout, read_table(spark, root, STORE_MANIFEST))
 
 

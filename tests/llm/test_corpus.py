@@ -141,6 +141,28 @@ def test_later_copies_of_sentences_go(spark, empty):
     assert sentences.remove_repeated_sentences(empty).count() == 0
 
 
+def test_long_passages_go_however_their_sentences_lie(spark):
+    # Made-up texts that share a passage in mid-text: of two sentences, of one, and of none that is whole.
+    rng = np.random.default_rng(8)
+    noise = lambda n: " ".join(rng.choice(WORDS, n))
+    rows, shared = [], []
+    for k, stops in enumerate([(27,), (), (20, 41), ()] * 10):
+        words = [f"p{k}x{j}" + "." * (j in stops) for j in range(50 if k % 4 == 3 else 55)]
+        shared.append(words)
+        rows += [(2 * k, f"{noise(30)} {' '.join(words)} {noise(20)}. {noise(9)}."), (2 * k + 1, f"{noise(8)}. {noise(14)} {' '.join(words).upper()} {noise(33)}")]
+    twice = " ".join(f"q{j}" for j in range(60))
+    rows += [(1000, f"{twice} {noise(5)} {twice}"), (1001, "same " * 45)]
+    got = {row.doc_id: row.text for row in sentences.remove_repeated_sentences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, words in enumerate(shared):
+        assert got[2 * k] == rows[2 * k][1]
+        before, after = rows[2 * k + 1][1].split(" ".join(words).upper())
+        assert got[2 * k + 1].startswith(before) and got[2 * k + 1].endswith(after.strip())
+        assert got[2 * k + 1].count(f"P{k}X") <= len(words) - 40
+        assert all(f"P{k}X{j}" not in got[2 * k + 1].replace(".", "").split() for j in range(10, len(words) - 10))
+    assert got[1000].startswith(twice) and got[1000].count("q") <= 60 + 20
+    assert got[1001] == rows[-1][1]
+
+
 def test_benchmark_items_are_found_whole(spark, docs, empty):
     rng = np.random.default_rng(5)
     items = [(k, " ".join(rng.choice(WORDS, size))) for k, size in enumerate((8, 20, 45, 130, 3))] + [(9, None)]

@@ -55,7 +55,7 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_sentences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without runs of three sentences that occur before in the corpus."""
+    """Every document without runs of three sentences, and passages of 50 words, that occur before in the corpus."""
     return sentences.remove_repeated_sentences(read_table(spark, root, "documents"), run=3)
 
 

@@ -236,3 +236,12 @@ def test_likelihood_by_frequency_and_model(spark, empty):
     held_out = [row for k, row in got.items() if k % 5 == 0]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
+
+
+def test_contexts_are_told_apart_however_many(spark):
+    # Made-up documents over 60,000 words, each of which is always followed by the same one.
+    follows = np.random.default_rng(9).permutation(60_000)
+    rows = [(k, " ".join(f"v{follows[(k * 97 + j) % 60_000]}" for j in range(300))) for k in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = language_model.score_texts(table, F.col("doc_id") % 7 != 2).where("not trained").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert (held_out[0] - held_out[1]) / held_out[2] > 2

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +19,14 @@ from tickframe.runtime import cut_lineage
 #: A token's class is a number of this many bits, predicted one by one.
 _BITS = 8
 _CLASSES = 1 << _BITS
-#: Each predictor sees the tokens before by a hash to one of this many contexts.
-_CONTEXTS = 4096
 _PREDICTORS = 4
 #: Counts of the most frequent tokens go to every task, this many at most; others are joined.
 _FREQUENT = 1 << 20
 _END = xxhash.xxh64_intdigest(b"\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ROWS = 500
+#: Text bytes that share a table of the contexts they need, and text bytes for each bucket of contexts.
+_TOGETHER, _BUCKET = 4_000_000, 2_000_000
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -34,11 +35,14 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     Tokens are the words, with A-Z in lower case, and an end. The model learns from the documents for which
     ``train`` holds. ``base_score`` is the log10 probability of the tokens by their frequency alone, each
     count raised by one. ``score`` is the model's: every token has a class of eight bits; several predictors,
-    which see different tokens before it through a hash, each tell how likely the next bit is; their
+    which see different tokens before it, each tell how likely the next bit is; their
     opinions are added as log odds under weights chosen by the bit's place, and the sum is corrected by how
     often such sums came true. Within its class a token has its share of the frequencies, so all chances
     sum to one.
 
+    What followed each context is counted over all texts to learn from, however many contexts there are.
+    The counts are dealt by context, and each block of texts gets those of its own contexts.
+
     Weights are learned while reading, by small steps; a document's own tokens are left out of the counts
     then. Each task learns its own, and their mean is used. Null texts are empty ones and hold only the end.
     Repeated rows are scored alike. Without documents to learn from, all tokens are unknown.
@@ -51,18 +55,18 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     for row in counts.groupBy(F.col("token").bitwiseAND(_CLASSES - 1).alias("class")).agg(F.sum(F.col("n") + 1).alias("mass")).collect():
         mass[row["class"]] += row["mass"]
     frequent, limit = _frequent(counts)
-    trees = _trees(known)
-    weights, truth = _mixer(known, trees, mass)
+    blocks = _blocks(rows)
+    weights, truth = _mixer(blocks, mass)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, times = frequent
-        for batch in batches:
-            for begin in range(0, len(batch), _ROWS):
-                part = batch.slice(begin, _ROWS)
+        for texts, tree in _opened(batches):
+            for begin in range(0, len(texts), _ROWS):
+                part = texts.slice(begin, _ROWS)
                 tokens, ends = _tokens(part.column("text").to_pylist())
                 starts = np.append(0, ends[:-1])
                 chance = -np.log(mass)[(tokens & np.uint64(_CLASSES - 1)).astype(np.int64)]
-                for place, bit, inputs in _inputs(tokens, ends, trees, mass, False):
+                for place, bit, inputs in _inputs(tokens, ends, tree, mass, False):
                     odds = _corrected(weights[place].astype(np.float32) @ inputs, truth[place].astype(np.float32))
                     chance -= np.log1p(np.exp(np.where(bit, -odds, odds)))
                 signed = tokens.view(np.int64)
@@ -78,7 +82,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, trained boolean, octets long, n_tokens long, n_frequent long, chance double, logs double, others array<long>"
-    scored = cut_lineage(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    scored = cut_lineage(blocks.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("others").alias("token")).join(cut_lineage(counts.where(F.col("n") < limit)), "token")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log(F.col("n") + 1.0)).alias("rare_logs"))
     all_logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
@@ -127,7 +131,7 @@ def _frequent(counts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
 
 
 def _contexts(tokens: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """What each predictor knows of the tokens before, as a context number; a text starts without any."""
+    """A hash of what each predictor knows of the tokens before, its lowest bits free for a class; a text starts without any."""
     place = np.arange(len(tokens)) - np.repeat(np.append(0, ends[:-1]), np.diff(ends, prepend=0))
     before = []
     for k in (1, 2, 3):
@@ -136,40 +140,120 @@ def _contexts(tokens: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
         past[place < k] = 0
         before.append(past)
     pair = (before[0] * _STEP) ^ before[1]
-    return [((past * _STEP) >> np.uint64(64 - 12)).astype(np.int64) for past in (*before, pair)]
+    free = np.uint64(_CLASSES - 1)
+    return [((past ^ np.uint64(k << 60)) * _STEP ^ past >> np.uint64(32)) & ~free for k, past in enumerate((*before, pair))]
 
 
-def _trees(texts: DataFrame) -> np.ndarray:
-    """For each predictor and context, how often each class followed, summed up over the bits' binary tree."""
-    schema = "part int, counts binary"
+def _blocks(rows: DataFrame) -> DataFrame:
+    """``(texts, counts)``: the rows in blocks, each with what followed its contexts in all texts to learn from."""
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET + 1
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((_PREDICTORS, _CONTEXTS * _CLASSES), np.int32)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        some, size = [], 0
         for batch in batches:
             for begin in range(0, len(batch), _ROWS):
-                tokens, ends = _tokens(batch.slice(begin, _ROWS).column(0).to_pylist())
-                kind = (tokens & np.uint64(_CLASSES - 1)).astype(np.int64)
-                for table, context in zip(seen, _contexts(tokens, ends)):
-                    np.add.at(table, context * _CLASSES + kind, 1)
-        parts = [zstandard.compress(part.tobytes()) for part in seen.reshape(_PREDICTORS * 16, -1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+                some.append(batch.slice(begin, _ROWS))
+                size += pc.sum(pc.binary_length(some[-1].column("text"))).as_py()
+                if size >= _TOGETHER:
+                    yield _dealt(some, buckets)
+                    some, size = [], 0
+        if some:
+            yield _dealt(some, buckets)
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zstandard.decompress(part.as_py()), np.int32).astype(np.int64) for part in parts["counts"])
-        return pa.table({"part": pa.array([parts["part"][0].as_py()], pa.int32()), "counts": [zstandard.compress(total.astype(np.float32).tobytes())]})
-
-    # The tables have one size, whatever the corpus holds.
-    found = texts.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow()
-    trees = np.zeros((_PREDICTORS, _CONTEXTS, 2 * _CLASSES), np.float32)
-    width = _CONTEXTS // 16
-    for part, counts in zip(found["part"].to_pylist(), found["counts"].to_pylist()):
-        trees[part // 16, part % 16 * width : (part % 16 + 1) * width, _CLASSES:] = np.frombuffer(zstandard.decompress(counts), np.float32).reshape(width, _CLASSES)
-    for node in range(_CLASSES - 1, 0, -1):
-        trees[:, :, node] = trees[:, :, 2 * node] + trees[:, :, 2 * node + 1]
-    return trees.reshape(_PREDICTORS, -1)
-
-
-def _inputs(tokens: np.ndarray, ends: np.ndarray, trees: np.ndarray, mass: np.ndarray, own: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        asked = [_unpacked(data.as_py()) for data in parts["data"]]
+        keys, times = _summed(*map(np.concatenate, zip(*asked)))
+        keys, times = keys[times > 0], times[times > 0]
+        contexts, answers = keys >> np.uint64(_BITS), []
+        for own, _ in asked:
+            wanted = np.unique(own >> np.uint64(_BITS))
+            begin = np.searchsorted(contexts, wanted)
+            sizes = np.searchsorted(contexts, wanted, "right") - begin
+            at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            answers.append(_packed(keys[at], times[at]))
+        return pa.table({"block": parts["block"], "bucket": parts["bucket"], "data": pa.array(answers, pa.binary())})
+
+    def join(parts: pa.Table) -> pa.Table:
+        data = dict(zip(parts["bucket"].to_pylist(), parts["data"].to_pylist()))
+        texts = data.pop(-1)
+        keys, times = map(np.concatenate, zip(*map(_unpacked, data.values())))
+        order = np.argsort(keys)
+        return pa.table({"texts": pa.array([texts], pa.binary()), "counts": pa.array([_packed(keys[order], times[order])], pa.binary())})
+
+    schema = "block long, bucket long, data binary"
+    dealt = cut_lineage(rows.mapInArrow(deal, schema))  # blocks are named at random, so they are made once
+    answers = dealt.where("bucket >= 0").groupBy("bucket").applyInArrow(add, schema)
+    return cut_lineage(dealt.where("bucket < 0").unionAll(answers).groupBy("block").applyInArrow(join, "texts binary, counts binary"))
+
+
+def _dealt(some: list[pa.RecordBatch], buckets: int) -> pa.RecordBatch:
+    """A block's rows, in bucket -1, and for each other bucket the block's contexts with what followed them."""
+    table = pa.Table.from_batches(some)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    tokens, ends = _tokens(table["text"].to_pylist())
+    learned = np.repeat(table["trained"].to_numpy(), np.diff(ends, prepend=0)).astype(np.int64)
+    kind = tokens & np.uint64(_CLASSES - 1)
+    keys, times = _summed(np.concatenate([context | kind for context in _contexts(tokens, ends)]), np.tile(learned, _PREDICTORS))
+    bucket = ((keys >> np.uint64(_BITS)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    names, at = np.unique(bucket[order], return_index=True)
+    packed = [_packed(keys[part], times[part]) for part in np.split(order, at[1:])]
+    block = np.full(len(names) + 1, uuid.uuid4().int >> 65)
+    return pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.append(-1, names)), pa.array([sink.getvalue().to_pybytes(), *packed], pa.binary())], ["block", "bucket", "data"])
+
+
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(times[order], first)
+
+
+def _packed(keys: np.ndarray, times: np.ndarray) -> bytes:
+    """Sorted keys and their counts in little space: differences of keys, all their lowest bytes first."""
+    numbers = np.stack([np.diff(keys, prepend=np.uint64(0)), times.astype(np.uint64)])
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)).tobytes(), 3)
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1).transpose(0, 2, 1)
+    keys, times = np.ascontiguousarray(numbers).view(np.uint64)[..., 0]
+    return np.cumsum(keys, dtype=np.uint64), times.astype(np.int64)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple]]:
+    """Each block's rows and the tree of its counts."""
+    for batch in batches:
+        for texts, counts in zip(batch.column("texts"), batch.column("counts")):
+            tree = _tree(*_unpacked(counts.as_py()))
+            for part in pa.ipc.open_stream(texts.as_buffer()):
+                yield part, tree
+
+
+def _tree(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+    """Counts summed up over the bits' binary tree of each context: contexts, the first one's node, and all
+    nodes' counts and children. Node 0 stands for all that never occurred."""
+    counts, children = [np.zeros(1), times], [np.zeros((len(times) + 1, 2), np.int32)]
+    size, node = len(times) + 1, np.arange(len(times)) + 1
+    for _ in range(_BITS):
+        above = keys >> np.uint64(1)
+        new = np.ones(len(keys), bool)
+        new[1:] = above[1:] != above[:-1]
+        first = np.flatnonzero(new)
+        link = np.zeros((len(first), 2), np.int32)
+        link[np.cumsum(new) - 1, (keys & np.uint64(1)).astype(np.int64)] = node
+        times = np.add.reduceat(times, first) if len(first) else times
+        counts.append(times)
+        children.append(link)
+        keys, node = above[first], size + np.arange(len(first))
+        size += len(first)
+    return keys, size - len(keys), np.concatenate(counts).astype(np.float32), np.concatenate(children)
+
+
+def _inputs(tokens: np.ndarray, ends: np.ndarray, tree: tuple, mass: np.ndarray, own: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each place of a class's bits: the place, the tokens' bits, and the predictors' log odds of a one.
 
     The first input is the log odds by frequency alone, the others are how far each predictor departs from
@@ -183,17 +267,22 @@ def _inputs(tokens: np.ndarray, ends: np.ndarray, trees: np.ndarray, mass: np.nd
     # A predictor starts from eight tokens' worth of what frequency alone tells.
     some, rest, odds = (x.astype(np.float32) for x in (8 * one, 8 * (1 - one), np.log(one / (1 - one))))
     kind = (tokens & np.uint64(_CLASSES - 1)).astype(np.int64)
-    contexts = [context * (2 * _CLASSES) for context in _contexts(tokens, ends)]
+    names, first, counts, children = tree
+    nodes = []
+    for context in _contexts(tokens, ends):
+        context >>= np.uint64(_BITS)
+        at = np.minimum(np.searchsorted(names, context), max(len(names) - 1, 0))
+        nodes.append(np.where(names[at] == context, first + at, 0) if len(names) else at)
     for place in range(_BITS):
         node = (1 << place) | (kind >> (_BITS - place))
         bit = (kind >> (_BITS - 1 - place) & 1).astype(bool)
         inputs = np.empty((_PREDICTORS + 1, len(tokens)), np.float32)
         inputs[0] = odds[node]
         ones_before, zeros_before = some[node], rest[node]
-        for k, (tree, context) in enumerate(zip(trees, contexts)):
-            at = context + node
-            both, ones = tree[at], tree[at + node + 1]
-            zeros = both - ones
+        for k, at in enumerate(nodes):
+            ones = counts[children[at, 1]]
+            zeros = counts[at] - ones
+            nodes[k] = children[at, bit.astype(np.int64)]
             if own:
                 ones -= bit
                 zeros -= ~bit
@@ -217,18 +306,19 @@ def _corrected(odds: np.ndarray, truth: np.ndarray) -> np.ndarray:
     return odds + truth[_bins(odds)]
 
 
-def _mixer(texts: DataFrame, trees: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _mixer(blocks: DataFrame, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the inputs for each place of the bits, and the corrections of their sums."""
     first = np.tile(np.array([1.0] + [0.4] * _PREDICTORS), (_BITS, 1))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, seen = first.copy(), 0
         sums = np.zeros((3, _BITS, _BINS))  # of bits, of chances given, of their variances
-        for batch in batches:
-            for begin in range(0, len(batch), _ROWS):
-                tokens, ends = _tokens(batch.slice(begin, _ROWS).column(0).to_pylist())
+        for texts, tree in _opened(batches):
+            known = texts.filter(texts.column("trained")).column("text")
+            for begin in range(0, len(known), _ROWS):
+                tokens, ends = _tokens(known.slice(begin, _ROWS).to_pylist())
                 seen += len(tokens)
-                for place, bit, inputs in _inputs(tokens, ends, trees, mass, True):
+                for place, bit, inputs in _inputs(tokens, ends, tree, mass, True):
                     odds = weights[place].astype(np.float32) @ inputs
                     chance = 1 / (1 + np.exp(-odds))
                     spread = chance * (1 - chance)
@@ -242,7 +332,7 @@ def _mixer(texts: DataFrame, trees: np.ndarray, mass: np.ndarray) -> tuple[np.nd
             yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values)], ["k", "value"])
 
     values = np.zeros(first.size + 3 * _BITS * _BINS + 1)
-    for row in texts.mapInArrow(learn, "k int, value double").groupBy("k").agg(F.sum("value").alias("value")).collect():
+    for row in blocks.mapInArrow(learn, "k int, value double").groupBy("k").agg(F.sum("value").alias("value")).collect():
         values[row["k"]] = row["value"]
     if not values[-1]:
         return first, np.zeros((_BITS, _BINS))

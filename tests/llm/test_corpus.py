@@ -245,3 +245,13 @@ def test_contexts_are_told_apart_however_many(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     held_out = language_model.score_texts(table, F.col("doc_id") % 7 != 2).where("not trained").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert (held_out[0] - held_out[1]) / held_out[2] > 2
+
+
+def test_items_of_one_or_two_runs_are_always_found(spark):
+    rng = np.random.default_rng(10)
+    noise = lambda n: " ".join(rng.choice(WORDS, n))
+    items = [(k, " ".join(f"i{k}x{j}" for j in range(5 + k % 2))) for k in range(3000)]
+    rows = [(k, f"{noise(12)} {text} {noise(12)}") for k, text in items]
+    table = lambda rows, name: spark.createDataFrame(rows, f"{name} long, text string")
+    got = decontamination.contained_items(table(rows, "doc_id"), table(items, "item_id")).collect()
+    assert sorted(tuple(row) for row in got) == [(k, k, 1.0) for k in range(3000)]

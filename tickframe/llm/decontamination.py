@@ -23,7 +23,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, least: fl
     are sorted by size into classes that double; for each class, documents are cut into overlapping
     windows a little longer than its items, since a short item in a long document has a tiny similarity to
     the whole. A window that shares a minimum hash with an item makes the document a candidate, and the
-    exact shares decide. Items go to the executors in blocks of ``block`` rows, so any number of them can be
+    exact shares decide. Items of one or two runs are looked up by each run's hash instead. Items go to the executors in blocks of ``block`` rows, so any number of them can be
     searched.
 
     Null and empty texts, and items under ``width`` words, match nothing. Rows that repeat a document or
@@ -51,10 +51,15 @@ def _search(items: list[tuple], width: int, least: float, kind: str):
     classes: dict[int, list[int]] = {}
     for k, run in enumerate(runs):
         if len(run):
-            classes.setdefault(max(int(counts[k] - 1).bit_length(), 3), []).append(k)
+            classes.setdefault(max(int(counts[k] - 1).bit_length(), 3) if counts[k] > 2 else 0, []).append(k)
     # For each class and hash function, the items' minimum hashes in order, and whose they are.
     index = {}
     for size, members in classes.items():
+        if not size:  # few runs: all of them are known
+            every, whose = np.concatenate([runs[k] for k in members]), np.repeat(members, [len(runs[k]) for k in members])
+            order = np.argsort(every)
+            index[size] = every[order], whose[order]
+            continue
         lows = np.array([[(runs[k] * factor).min() for k in members] for factor in _FACTORS])
         order = np.argsort(lows, axis=1)
         index[size] = np.take_along_axis(lows, order, 1), np.array(members)[order]
@@ -85,12 +90,17 @@ _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
 def _candidates(hashes: np.ndarray, counts: np.ndarray, index: dict) -> set[tuple[int, int]]:
-    """``(document, item)`` for each window of a document that shares a minimum hash with an item."""
+    """``(document, item)`` for each window of a document that shares a minimum hash with an item, or a run with a short one."""
     found: set[tuple[int, int]] = set()
     if not len(hashes) or not index:
         return found
     ends = np.cumsum(counts)
     for size, (lows, members) in index.items():
+        if not size:
+            begin, end = np.searchsorted(lows, hashes, "left"), np.searchsorted(lows, hashes, "right")
+            for at in np.flatnonzero(end > begin):
+                found.update((int(np.searchsorted(ends, at, "right")), int(k)) for k in members[begin[at] : end[at]])
+            continue
         # Windows are three steps of half the class's largest item long, so one holds any item whole.
         step = 1 << size - 1
         steps = -(-counts // step)

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickframe.llm import decontamination, language_model, mixing, quality, repeats, sentences, sharding, simhash, vectors, warc
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -255,3 +256,16 @@ def test_items_of_one_or_two_runs_are_always_found(spark):
     table = lambda rows, name: spark.createDataFrame(rows, f"{name} long, text string")
     got = decontamination.contained_items(table(rows, "doc_id"), table(items, "item_id")).collect()
     assert sorted(tuple(row) for row in got) == [(k, k, 1.0) for k in range(3000)]
+
+
+def test_documents_without_an_id_pass_through_the_stages(spark, sf0001):
+    # Made-up documents, two of them copies; one holds a benchmark item.
+    rng = np.random.default_rng(11)
+    a, b, c = (" ".join(rng.choice(WORDS, 80)) for _ in range(3))
+    table = lambda rows: spark.createDataFrame([(k, text, "s") for k, text in rows], "doc_id long, text string, source string")
+    texts = lambda found: sorted(((row.doc_id, row.text) for row in found.collect()), key=str)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table([(None, a), (7, a), (None, b), (None, b), (None, c)]), sf0001)
+    assert texts(kept) == sorted([(7, a), (None, b), (None, c)], key=str)
+    item = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("text is not null").first().text
+    assert texts(corpus_pipeline.drop_benchmark_leaks(spark, table([(None, a), (None, f"{b} {item} {c}")]), sf0001)) == [(None, a)]
+    assert set(texts(corpus_pipeline.mix(spark, table([(None, a), (None, b), (7, c)]), sf0001))) == {(None, a), (None, b), (7, c)}

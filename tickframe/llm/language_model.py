@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.packing import packed, unpacked
 from tickframe.llm.words import word_hashes
 from tickframe.runtime import cut_lineage
 
@@ -161,7 +161,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
             yield _dealt(some, buckets)
 
     def add(parts: pa.Table) -> pa.Table:
-        asked = [_unpacked(data.as_py()) for data in parts["data"]]
+        asked = [unpacked(data.as_py()) for data in parts["data"]]
         keys, times = _summed(*map(np.concatenate, zip(*asked)))
         keys, times = keys[times > 0], times[times > 0]
         contexts, answers = keys >> np.uint64(_BITS), []
@@ -170,15 +170,15 @@ def _blocks(rows: DataFrame) -> DataFrame:
             begin = np.searchsorted(contexts, wanted)
             sizes = np.searchsorted(contexts, wanted, "right") - begin
             at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            answers.append(_packed(keys[at], times[at]))
+            answers.append(packed(keys[at], times[at]))
         return pa.table({"block": parts["block"], "bucket": parts["bucket"], "data": pa.array(answers, pa.binary())})
 
     def join(parts: pa.Table) -> pa.Table:
         data = dict(zip(parts["bucket"].to_pylist(), parts["data"].to_pylist()))
         texts = data.pop(-1)
-        keys, times = map(np.concatenate, zip(*map(_unpacked, data.values())))
+        keys, times = map(np.concatenate, zip(*map(unpacked, data.values())))
         order = np.argsort(keys)
-        return pa.table({"texts": pa.array([texts], pa.binary()), "counts": pa.array([_packed(keys[order], times[order])], pa.binary())})
+        return pa.table({"texts": pa.array([texts], pa.binary()), "counts": pa.array([packed(keys[order], times[order])], pa.binary())})
 
     schema = "block long, bucket long, data binary"
     dealt = cut_lineage(rows.mapInArrow(deal, schema))  # blocks are named at random, so they are made once
@@ -199,9 +199,9 @@ def _dealt(some: list[pa.RecordBatch], buckets: int) -> pa.RecordBatch:
     bucket = ((keys >> np.uint64(_BITS)) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     names, at = np.unique(bucket[order], return_index=True)
-    packed = [_packed(keys[part], times[part]) for part in np.split(order, at[1:])]
+    parts = [packed(keys[part], times[part]) for part in np.split(order, at[1:])]
     block = np.full(len(names) + 1, uuid.uuid4().int >> 65)
-    return pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.append(-1, names)), pa.array([sink.getvalue().to_pybytes(), *packed], pa.binary())], ["block", "bucket", "data"])
+    return pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.append(-1, names)), pa.array([sink.getvalue().to_pybytes(), *parts], pa.binary())], ["block", "bucket", "data"])
 
 
 def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,23 +212,11 @@ def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(times[order], first)
 
 
-def _packed(keys: np.ndarray, times: np.ndarray) -> bytes:
-    """Sorted keys and their counts in little space: differences of keys, all their lowest bytes first."""
-    numbers = np.stack([np.diff(keys, prepend=np.uint64(0)), times.astype(np.uint64)])
-    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)).tobytes(), 3)
-
-
-def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    numbers = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(2, 8, -1).transpose(0, 2, 1)
-    keys, times = np.ascontiguousarray(numbers).view(np.uint64)[..., 0]
-    return np.cumsum(keys, dtype=np.uint64), times.astype(np.int64)
-
-
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple]]:
     """Each block's rows and the tree of its counts."""
     for batch in batches:
         for texts, counts in zip(batch.column("texts"), batch.column("counts")):
-            tree = _tree(*_unpacked(counts.as_py()))
+            tree = _tree(*unpacked(counts.as_py()))
             for part in pa.ipc.open_stream(texts.as_buffer()):
                 yield part, tree
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import decontamination, language_model, mixing, quality, repeats, sentences, sharding, simhash, vectors, warc
+from tickframe.llm import alignment, decontamination, language_model, mixing, quality, repeats, repetition, sentences, sharding, simhash, vectors, warc, whitening
 from tickframe.runtime import run_dir
 from tickframe.sources.tables import read_table
 
@@ -77,3 +79,19 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = language_model.score_texts(read_table(spark, root, "documents"), train=~held_out)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer of the folder ``TOKENIZER_DIR`` cut every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the sixteen main axes of all, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, root, "embeddings"), most=16)
+
+
+def document_repetition(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document repeats itself, and whether it is little enough to keep it."""
+    return repetition.repetition_rules(read_table(spark, root, "documents"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tickframe.llm.packing import packed, unpacked
 from tickframe.runtime import cut_lineage, run_dir
 
-#: Text bytes whose id pairs are counted together, and texts and text bytes encoded at a time.
-_BLOCK, _ROWS, _CHUNK = 8_000_000, 500, 1_000_000
+#: Text bytes whose id pairs are counted together, and words encoded at a time.
+_BLOCK, _WORDS = 16_000_000, 500
 _SUMS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -33,6 +34,9 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_col: str
     ``n_best`` counts a text's links whose pair has the highest count of its B id, ``count_sum`` adds up the
     counts of its links, and the hash is of the ids, group by group.
 
+    Texts are encoded word by word, each distinct word of a block of texts once. That gives the same tokens as
+    long as no token reaches over a single space between two words, which is checked in both vocabularies.
+
     An A id is mapped beforehand to the B id with the same bytes. Groups of two such tokens are counted in
     vectors as long as the vocabulary. Only the id pairs of other groups are shuffled, once for each block
     of texts that holds them; their counts then go back to those blocks.
@@ -52,20 +56,22 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str, id_col: str
 
     def look_up(rows: pa.Table) -> pa.Table:
         own = rows["texts"].is_valid()
-        texts = pa.ipc.open_stream(rows.filter(own)["texts"][0].as_buffer()).read_all()
-        keys, times = unpacked(rows.filter(own)["codes"][0].as_py())
+        block = rows.filter(own)
+        texts, links = (pa.ipc.open_stream(block[name][0].as_buffer()).read_all() for name in ("texts", "links"))
+        links = links["codes"].combine_chunks()
+        keys, times = unpacked(block["words"][0].as_py())
+        words = (keys % np.uint64(max(len(links), 1))).astype(np.int64)
         others = rows.filter(pc.invert(own)).sort_by([("a", "ascending"), ("b", "ascending")])
-        codes = (keys % np.uint64(first_ids + len(others))).astype(np.int64)
-        ends = np.cumsum(texts["n_codes"].to_numpy())
         sums = []
         for name, mapped in (("best", values[1]), ("n", values[0])):
-            each = np.concatenate([mapped, others[name].to_numpy().astype(np.int64)])[codes] * times
-            sums.append(np.diff(np.append(0, np.cumsum(each))[ends], prepend=0))
+            each = np.concatenate([mapped, others[name].to_numpy().astype(np.int64)])[links.flatten().to_numpy()]
+            each = np.diff(np.append(0, np.cumsum(each))[links.offsets.to_numpy()])  # for each word
+            sums.append(np.diff(np.append(0, np.cumsum(each[words] * times))[np.cumsum(texts["n_words"].to_numpy())], prepend=0))
         digests = pa.array([digest.hex() for digest in texts["digest"].to_pylist()], pa.string())
         return pa.table([*texts.select(["id", *_SUMS]).columns, *map(pa.array, sums), digests], ["id", *_SUMS, "n_best", "count_sum", "groups_sha256"])
 
     asked = blocks.where("a is not null").select("block", "a", "b").join(counts, ["a", "b"]).select("block", "a", "b", "n", "best")
-    rows = blocks.where("texts is not null").select("block", "texts", "codes").unionByName(asked, allowMissingColumns=True)
+    rows = blocks.where("texts is not null").select("block", "texts", "words", "links").unionByName(asked, allowMissingColumns=True)
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, {', '.join(f'{name} long' for name in [*_SUMS, 'n_best', 'count_sum'])}, groups_sha256 string"
     return rows.groupBy("block").applyInArrow(look_up, schema).withColumnRenamed("id", id_col)
@@ -106,6 +112,8 @@ def _tokenizers(byte_level: str, pieces: bytes) -> _Tokenizers:
     for token, k in vocabulary.items():
         first_bytes[k] = bytes(map(letters.get, token)) if letters.keys() >= set(token) else token.encode()
     second_bytes = [bytes([int(second.id_to_piece(k)[3:5], 16)]) if second.is_byte(k) else second.id_to_piece(k).replace("▁", " ").encode() for k in range(second.vocab_size())]
+    if any(re.search(r"\S ", token.decode("utf-8", "replace")) for token in first_bytes + second_bytes):
+        raise ValueError("a token reaches over a space between words, so texts can't be encoded word by word")
     named = {token: k for k, token in reversed([*enumerate(second_bytes)])} | {token: k for k, token in enumerate(second_bytes) if not second.is_byte(k)}
     labels = [b"%d%s" % (k, mark) for size, marks in ((len(first_bytes), (b",", b"|")), (len(second_bytes), (b",", b";"))) for mark in marks for k in range(size)]
     sizes = [np.array([len(token) for token in tokens], np.int64) for tokens in (first_bytes, second_bytes)]
@@ -113,53 +121,78 @@ def _tokenizers(byte_level: str, pieces: bytes) -> _Tokenizers:
 
 
 def _encoded(docs: DataFrame, files: tuple[str, bytes], id_col: str, text_col: str) -> DataFrame:
-    """Texts in blocks, encoded once and written: ``(block, texts, codes)``, each block's other pairs as
+    """Texts in blocks, encoded once and written: ``(block, texts, words, links)``, each block's other pairs as
     ``(block, a, b, n)``, and for each task the vector ``same`` of its groups of two tokens alike, by A id."""
-    kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = _tokenizers(*files)
         alike, some, size = np.zeros(len(tools.first_bytes), np.int64), [], 0
         for batch in batches:
-            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
             begin = 0
-            while begin < len(batch):
-                end = max(begin + 1, min(begin + _ROWS, int(np.searchsorted(sizes, (sizes[begin - 1] if begin else 0) + _CHUNK))))
-                some.append((batch.column("id").slice(begin, end - begin), *_links(batch.column("text").slice(begin, end - begin).to_pylist(), tools)))
-                size += sizes[end - 1] - (sizes[begin - 1] if begin else 0)
-                begin = end
+            for end, octets in enumerate(sizes, 1):
+                size += octets
+                if size >= _BLOCK or end == len(sizes):
+                    some.append(batch.slice(begin, end - begin))
+                    begin = end
                 if size >= _BLOCK:
-                    yield from _block(some, alike, len(tools.second_bytes))
+                    yield from _block(pa.Table.from_batches(some), alike, tools)
                     some, size = [], 0
         if some:
-            yield from _block(some, alike, len(tools.second_bytes))
+            yield from _block(pa.Table.from_batches(some), alike, tools)
         if alike.any():
             yield pa.RecordBatch.from_pylist([{"same": alike}], _WRITTEN)
 
     folder = run_dir(docs.sparkSession, "alignment")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # Blocks are named at random, so they are written once.
-    rows.mapInArrow(encode, "block long, texts binary, codes binary, a int, b int, n long, same array<long>").write.parquet(folder)
+    rows.mapInArrow(encode, "block long, texts binary, words binary, links binary, a int, b int, n long, same array<long>").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
-_WRITTEN = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("codes", pa.binary()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64()), ("same", pa.list_(pa.int64()))])
+_WRITTEN = pa.schema([("block", pa.int64()), ("texts", pa.binary()), ("words", pa.binary()), ("links", pa.binary()), ("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64()), ("same", pa.list_(pa.int64()))])
+#: No token reaches over a single space between other characters, so texts are encoded word by word.
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
 
-def _links(texts: list[str | None], tools: _Tokenizers) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sums and a hash of each text; and of each link its text, both ids, and whether it is a group of two tokens alike."""
-    spaced = [f" {text}" if text else "" for text in texts]
-    firsts = [found.ids for found in tools.first.encode_batch_fast(spaced, add_special_tokens=False)]
-    seconds = tools.second.encode([text or "" for text in texts], num_threads=1)
-    octets = np.zeros(len(texts), np.int64)
-    for k, text in enumerate(spaced):
-        data = text.encode()
-        if b"".join([tools.first_bytes[x] for x in firsts[k]]) == data == b"".join([tools.second_bytes[x] for x in seconds[k]]):
-            octets[k] = len(data)
-        else:
-            firsts[k] = seconds[k] = []
-    n_a, n_b = (np.array([len(ids) for ids in found], np.int64) for found in (firsts, seconds))
-    a, b = (np.fromiter(chain.from_iterable(found), np.int64, n.sum()) for found, n in ((firsts, n_a), (seconds, n_b)))
+def _tokens(words: list[str], tools: _Tokenizers) -> Iterator[tuple[list[int], list[int], list[int]]]:
+    """Both tokenizers' ids of some words after each other, and each word's bytes with a space before it.
+
+    Words that a tokenizer alters have no ids and no bytes.
+    """
+    text = " ".join(words)
+    data = f" {text}".encode()
+    a, b = tools.first.encode_batch_fast([f" {text}"], add_special_tokens=False)[0].ids, tools.second.encode(text)
+    if b"".join([tools.first_bytes[x] for x in a]) == data == b"".join([tools.second_bytes[x] for x in b]):
+        yield a, b, [len(word.encode()) + 1 for word in words]
+    elif len(words) == 1:
+        yield [], [], [0]
+    else:
+        yield from _tokens(words[: len(words) // 2], tools)
+        yield from _tokens(words[len(words) // 2 :], tools)
+
+
+def _stream(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _block(rows: pa.Table, alike: np.ndarray, tools: _Tokenizers) -> Iterator[pa.RecordBatch]:
+    """A block's texts, words and what these link, and its other pairs; groups of two tokens alike are added to ``alike``."""
+    first_ids, second_ids = len(tools.first_bytes), len(tools.second_bytes)
+    numbers: dict[str, int] = {}
+    found = [[numbers.setdefault(word, len(numbers)) for word in _BETWEEN.split(text)] if text else [] for text in rows["text"].to_pylist()]
+    # Words with white space at an end would run into the next one.
+    inner = [word for word in numbers if word == word.strip()]
+    outer = [word for word in numbers if word != word.strip()]
+    parts = [inner[k : k + _WORDS] for k in range(0, len(inner), _WORDS)] + [[word] for word in outer]
+    tokens = [ids for part in parts for ids in _tokens(part, tools)]
+    a, b, octets = (np.fromiter(chain.from_iterable(x), np.int64) for x in zip(*tokens)) if tokens else np.zeros((3, 0), np.int64)
+    place = np.empty(len(numbers), np.int64)
+    place[[numbers[word] for word in chain(inner, outer)]] = np.arange(len(numbers))
+
     ends_a, ends_b = np.cumsum(tools.first_sizes[a]), np.cumsum(tools.second_sizes[b])
     at_a, at_b = np.zeros((2, octets.sum() + 1), bool)
     at_a[ends_a] = at_b[ends_b] = True
@@ -168,38 +201,41 @@ def _links(texts: list[str | None], tools: _Tokenizers) -> tuple[np.ndarray, lis
     cuts = np.flatnonzero(at_a | at_b)
     at_a, at_b = at_a[cuts], at_b[cuts]
     link_a, link_b, shared = a[np.cumsum(at_a) - at_a], b[np.cumsum(at_b) - at_b], at_a & at_b
-    alike = shared & np.append(True, shared[:-1])[: len(shared)] & (tools.same[link_a] == link_b)
-    text = np.searchsorted(np.cumsum(octets), cuts)
-    sums = np.stack([n_a, n_b, np.bincount(text, shared, len(texts)).astype(np.int64), np.bincount(text, minlength=len(texts))])
+    plain = shared & np.append(True, shared)[:-1] & (tools.same[link_a] == link_b)
+    ends = np.cumsum(octets)
+    word = np.searchsorted(ends, cuts)
+    sums = [np.bincount(np.searchsorted(ends, x), minlength=len(octets)) for x in (ends_a, ends_b, cuts[shared], cuts)]
     # The ids in order: a group's A tokens come after the B tokens of the groups before it.
     order = np.empty(len(a) + len(b), np.int64)
-    order[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[np.cumsum(last_a) - last_a]] = a + last_a * len(tools.first_bytes)
-    order[np.arange(len(b)) + np.append(np.flatnonzero(last_a) + 1, 0)[np.cumsum(last_b) - last_b]] = b + last_b * len(tools.second_bytes) + 2 * len(tools.first_bytes)
-    labels, ends = tools.labels[order].tolist(), np.cumsum(n_a + n_b).tolist()
-    digests = [hashlib.sha256(b"".join(labels[begin:end])[:-1]).digest() if begin < end else b"" for begin, end in zip([0, *ends], ends)]
-    return sums, digests, text, link_a, link_b, alike
-
-
-def _block(some: list[tuple], alike: np.ndarray, second_ids: int) -> Iterator[pa.RecordBatch]:
-    """A block's texts with what they link, and its other pairs; groups of two tokens alike are added to ``alike``."""
-    ids, sums, digests, texts, a, b, plain = zip(*some)
-    first = np.cumsum([0, *map(len, digests)])
-    text = np.concatenate([x + k for x, k in zip(texts, first)])
-    a, b, plain = map(np.concatenate, (a, b, plain))
-    alike += np.bincount(a[plain], minlength=len(alike))
-    pairs, place, times = np.unique(a[~plain] * second_ids + b[~plain], return_inverse=True, return_counts=True)
-    # What a text links, as codes: A ids of tokens alike, then the block's other pairs.
-    codes = a
-    codes[~plain] = len(alike) + place
-    width = len(alike) + len(pairs)
-    keys, n = np.unique(text * width + codes, return_counts=True)
-    rows = pa.table([pa.chunked_array(ids), *map(pa.array, np.concatenate(sums, axis=1)), pa.array(chain.from_iterable(digests), pa.binary()), pa.array(np.bincount(keys // width, minlength=first[-1]))], ["id", *_SUMS, "digest", "n_codes"])
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(rows)
+    order[np.arange(len(a)) + np.append(0, np.flatnonzero(last_b) + 1)[np.cumsum(last_a) - last_a]] = a + last_a * first_ids
+    order[np.arange(len(b)) + np.append(np.flatnonzero(last_a) + 1, 0)[np.cumsum(last_b) - last_b]] = b + last_b * second_ids + 2 * first_ids
+    labels, ends = tools.labels[order].tolist(), np.cumsum(sums[0] + sums[1]).tolist()
+    names = np.array([b"".join(labels[begin:end]) for begin, end in zip([0, *ends], ends)] + [b""], object)[:-1]
+
+    counts = np.array([len(words) for words in found], np.int64)
+    text, words = np.repeat(np.arange(len(found)), counts), place[np.fromiter(chain.from_iterable(found), np.int64, counts.sum())]
+    known = counts > 0
+    known[text[octets[words] == 0]] = False
+    text, words = text[known[text]], words[known[text]]
+    joined, ends = names[words].tolist(), np.cumsum(counts * known).tolist()
+    digests = [hashlib.sha256(b"".join(joined[begin:end])[:-1]).digest() if begin < end else b"" for begin, end in zip([0, *ends], ends)]
+    times = np.bincount(words, minlength=len(octets))
+    alike += np.bincount(link_a[plain], times[word[plain]], first_ids).astype(np.int64)
+    # What a word links, as codes: A ids of tokens alike, then the block's other pairs.
+    used = times[word] > 0
+    link_a, link_b, plain, word = link_a[used], link_b[used], plain[used], word[used]
+    pairs, code = np.unique(link_a[~plain] * second_ids + link_b[~plain], return_inverse=True)
+    n = np.bincount(code, times[word[~plain]], len(pairs)).astype(np.int64)
+    codes = link_a.copy()
+    codes[~plain] = first_ids + code
+    links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(word, minlength=len(octets)))), pa.int32()), pa.array(codes, pa.int32()))
+    keys, repeats = np.unique(text * len(octets) + words, return_counts=True)
+    each = [np.bincount(text, x[words], len(found)).astype(np.int64) for x in sums]
+    n_words = np.bincount(keys // max(len(octets), 1), minlength=len(found))
+    texts = pa.table([rows["id"], *map(pa.array, each), pa.array(digests, pa.binary()), pa.array(n_words)], ["id", *_SUMS, "digest", "n_words"])
     name = uuid.uuid4().int >> 65
-    yield pa.RecordBatch.from_pylist([{"block": name, "texts": sink.getvalue().to_pybytes(), "codes": packed(keys, n)}], _WRITTEN)
-    columns = {"block": np.full(len(pairs), name), "a": (pairs // second_ids).astype(np.int32), "b": (pairs % second_ids).astype(np.int32), "n": times}
+    yield pa.RecordBatch.from_pylist([{"block": name, "texts": _stream(texts), "words": packed(keys, repeats), "links": _stream(pa.table({"codes": links}))}], _WRITTEN)
+    columns = {"block": np.full(len(pairs), name), "a": (pairs // second_ids).astype(np.int32), "b": (pairs % second_ids).astype(np.int32), "n": n}
     yield pa.RecordBatch.from_arrays([pa.array(columns[field.name], field.type) if field.name in columns else pa.nulls(len(pairs), field.type) for field in _WRITTEN], schema=_WRITTEN)
 
 

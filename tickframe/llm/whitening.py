@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tickframe.runtime import cut_lineage
 
+#: Vectors that a task adds up at least, so that few sums are shuffled.
+_ADDED = 20_000
+
 
 def whiten(vectors: DataFrame, most: int = 16, steps: float = 64.0, offset: int = 1_000_000, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(id, component, n, deviation, whitened, explained, identity_error)``, a row for each vector and component.
@@ -36,6 +39,7 @@ def whiten(vectors: DataFrame, most: int = 16, steps: float = 64.0, offset: int
     length = rows.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), "size").first()
     rows = rows.where(F.size("x") == (length["size"] if length else 0))
     fit = cut_lineage(rows.select("x").distinct())
+    fit = fit.coalesce(1 + fit.count() // _ADDED)
     totals = _added(fit, lambda x: np.append(x.sum(0), len(x)), "long")
     n, sums = int(totals[-1]) if len(totals) else 0, totals[:-1]
 
@@ -117,7 +121,7 @@ def eigenvectors(matrix: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.n
                 some, middle = x[:, group], values[group].mean()
                 within = some.T @ (a @ some - middle * some)
                 x[:, group] = some @ np.linalg.eigh((within + within.T) / 2)[1]
-        if np.abs(change).max() < 1e-14:
+        if np.abs(change).max(initial=0) < 1e-14:
             break
     for _ in range(2):  # where eigenvalues are close, rounding errors grow with one over their distance
         x = x + x @ (unit - x.T @ x) / 2

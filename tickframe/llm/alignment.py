@@ -21,7 +21,7 @@ from tickframe.llm.packing import packed, unpacked
 from tickframe.runtime import cut_lineage, run_dir
 
 #: Text bytes whose id pairs are counted together, and words encoded at a time.
-_BLOCK, _WORDS = 16_000_000, 500
+_BLOCK, _WORDS = 6_000_000, 500
 _SUMS = ["n_a", "n_b", "n_groups", "n_links"]
 
 

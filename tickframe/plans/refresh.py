@@ -68,10 +68,10 @@ def ingest_pending(
     options = krx.filter(F.col("kind").isin(*list(krx_classes)))
     bonds = krx.filter(F.col("kind").isin(*dumps.BOND_FUTURES_CLASSES))
     rejects = parsed["SHFE"].unionByName(parsed["KRX"], allowMissingColumns=True).filter(~F.col("accepted"))
-    stores.write_by_file(rejects.select("file_id", "source_date", "line_no", "seq", "line"), layout.path(layout.REJECTS))
-    stores.write_by_file(futures, layout.path(layout.FUTURES))
-    stores.write_by_file(options, layout.path(layout.OPTIONS))
-    stores.write_by_file(bonds, layout.path(layout.BONDS))
+    stores.write_by_file(rejects.select("file_id", "source_date", "line_no", "seq", "line"), layout.path(layout.REJECTS), pending)
+    stores.write_by_file(futures, layout.path(layout.FUTURES), pending)
+    stores.write_by_file(options, layout.path(layout.OPTIONS), pending)
+    stores.write_by_file(bonds, layout.path(layout.BONDS), pending)
     written = _restrict(stores.read_store(spark, layout.path(layout.FUTURES), FUTURES_SCHEMA), pending).select("file_id").unionByName(
         _restrict(stores.read_store(spark, layout.path(layout.OPTIONS), OPTIONS_SCHEMA), pending).select("file_id")
     )
@@ -110,7 +110,7 @@ def build_panels(spark: SparkSession, layout: StoreLayout, landing: DataFrame, s
     files = catalog.pending_files(landing, manifest, "panel")
     ticks = _restrict(stores.read_ticks(spark, layout, layout.FUTURES, FUTURES_SCHEMA), files)
     panel = FuturesPanel(ticks, specs).panel()
-    stores.write_by_file(panel, layout.path(layout.PANEL), ["session", "symbol", "t"])
+    stores.write_by_file(panel, layout.path(layout.PANEL), files, ["session", "symbol", "t"])
     written = _restrict(stores.read_store(spark, layout.path(layout.PANEL), "file_id bigint, session int"), files)
     report = _materialize(spark, stores.rows_per_file(files, written, "panel"), layout)
     stores.mark_complete(spark, layout, "panel", files)
@@ -122,13 +122,13 @@ def build_tick_reports(spark: SparkSession, layout: StoreLayout, landing: DataFr
     files = catalog.pending_files(landing, manifest, "tick_report")
     ticks = _restrict(stores.read_ticks(spark, layout, layout.FUTURES, FUTURES_SCHEMA), files)
     jumps = jump_ops.jump_ticks(ticks)
-    stores.write_by_file(jumps, layout.path(layout.JUMP_TICKS))
+    stores.write_by_file(jumps, layout.path(layout.JUMP_TICKS), files)
     written = stores.read_store(
         spark, layout.path(layout.JUMP_TICKS), "file_id bigint, source_date date, seq bigint, symbol string, local_time bigint, up double, down double"
     )
     moves = jump_ops.jump_moves(ticks, specs, jumps=_restrict(written, files))
     dates = ticks.select("file_id", "source_date").distinct()
-    stores.write_by_file(moves.join(dates, "file_id"), layout.path(layout.JUMP_MOVES))
+    stores.write_by_file(moves.join(dates, "file_id"), layout.path(layout.JUMP_MOVES), files)
     report = _materialize(spark, stores.rows_per_file(files, _restrict(written, files), "tick_report"), layout)
     stores.mark_complete(spark, layout, "tick_report", files)
     return report
@@ -147,7 +147,7 @@ def build_enriched(spark: SparkSession, layout: StoreLayout, landing: DataFrame)
     analytics = opt_ops.OptionAnalytics(ticks, repeats=False)
     dates = ticks.select("file_id", "source_date").distinct()
     front = analytics.enriched.select(*opt_ops.ENRICHED_COLUMNS)
-    stores.write_by_file(front, layout.enriched("front"))
+    stores.write_by_file(front, layout.enriched("front"), files)
     front_written = _restrict(
         stores.read_store(spark, layout.enriched("front"), ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in front.schema.fields)),
         files,
@@ -163,7 +163,7 @@ def build_enriched(spark: SparkSession, layout: StoreLayout, landing: DataFrame)
         "implieds": analytics.implieds_wide().join(dates, "file_id"),
     }
     for name, table in tables.items():
-        stores.write_by_file(table, layout.enriched(name))
+        stores.write_by_file(table, layout.enriched(name), files)
     report = _materialize(spark, stores.rows_per_file(files, front_written, "enriched"), layout)
     stores.mark_complete(spark, layout, "enriched", files)
     return report
@@ -237,18 +237,20 @@ def write_price_band(spark: SparkSession, layout: StoreLayout, lo: float, hi: fl
     Parquet files could not be read. Those are skipped. A missing store gives an empty result.
     """
     source, path = layout.enriched("front"), layout.path(f"prc_{lo}_{hi}")
+    current = stores.latest_versions(spark, source)
     try:
-        front = spark.read.schema(ENRICHED_SCHEMA).option("ignoreCorruptFiles", True).parquet(source)
+        stored = spark.read.schema(f"{ENRICHED_SCHEMA}, version string").option("ignoreCorruptFiles", True).parquet(source)
         # Only the names are read here, not the contents.
         listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source)
     except AnalysisException as error:
         if not stores.is_missing(error):
             raise
         return spark.createDataFrame([], "file_id bigint, rows bigint, unreadable bigint")
-    opt_ops.ask_price_band(front, lo, hi).select(*opt_ops.ENRICHED_COLUMNS).write.mode("overwrite").partitionBy("source_date").parquet(path)
     name = F.col("_metadata.file_path").alias("name")
-    read = front.select(name, "ap0").groupBy("name").agg(F.count("ap0").alias("asks"))
-    files = listed.select(F.col("file_id").cast("bigint").alias("file_id"), name).join(read, "name", "left")
+    front = stored.select("*", name).join(current, ["file_id", "version"], "left_semi")
+    opt_ops.ask_price_band(front, lo, hi).select(*opt_ops.ENRICHED_COLUMNS).write.mode("overwrite").partitionBy("source_date").parquet(path)
+    read = front.select("name", "ap0").groupBy("name").agg(F.count("ap0").alias("asks"))
+    files = listed.select(F.col("file_id").cast("bigint").alias("file_id"), "version", name).join(current, ["file_id", "version"], "left_semi").join(read, "name", "left")
     files = files.groupBy("file_id").agg(F.count_if(F.col("asks").isNull()).alias("unreadable"))
-    written = stores.read_store(spark, path, "file_id bigint").groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    written = spark.read.schema("file_id bigint").parquet(path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     return files.join(written, "file_id", "left").select("file_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "unreadable")

@@ -3,12 +3,14 @@
 import datetime as dt
 import math
 import os
+import random
 import re
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tickframe.operators import sequential
 from tickframe.plans import ingest, options
 
 SHFE = "local_time exchange_time symbol bp0 bz0 ap0 az0 last lastsize volume turnover".split()
@@ -173,3 +175,19 @@ def test_option_chain_matches_pandas(spark, sf0001):
         assert r.vega == pytest.approx(r.forward * math.exp(-d1 * d1 / 2) / math.sqrt(2 * math.pi) * math.sqrt(t), rel=1e-9)
         checked += 1
     assert checked > 0
+
+
+def test_latest_values_at_several_offsets_match_a_plain_search(spark):
+    rng = random.Random(4)
+    values = [(rng.choice("ab"), rng.randrange(0, 400), k, float(k)) for k in range(300)]
+    probes = [(rng.choice("abc"), rng.randrange(-20, 420), k) for k in range(80)]
+    offsets = [-70, -5, 0, 5, 60]
+    found = sequential.latest_at(
+        spark.createDataFrame(probes, "key string, t long, n long"),
+        spark.createDataFrame(values, "key string, t long, seq long, v double"),
+        ["key"], "t", "seq", "v", offsets, 50,
+    )
+    for row in found.collect():
+        before = lambda x: max(((t, seq, v) for key, t, seq, v in values if key == row.key and t <= x), default=(0, 0, None))[2]
+        assert row._at == [before(row.t + offset) for offset in offsets]
+    assert found.count() == len(probes)

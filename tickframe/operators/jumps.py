@@ -22,6 +22,8 @@ from tickframe.operators import universe
 CONTIGUOUS_NS = 60 * 1_000_000_000
 RESPONSE_OFFSETS_MS = (-300_000, -60_000, -30_000, -10_000, -5_000, -1_000, 5_000, 10_000, 30_000, 60_000, 300_000)
 NS_PER_MS = 1_000_000
+#: Several times the longest offset, so that few quotes are needed in two buckets.
+RESPONSE_BUCKET_NS = 3600 * 1_000_000_000
 
 
 def offset_label(ms: int) -> str:
@@ -78,7 +80,7 @@ def jump_moves(
     jumps: DataFrame | None = None,
     min_volume: int = universe.MIN_ACTIVE_VOLUME,
     offsets_ms: tuple[int, ...] = RESPONSE_OFFSETS_MS,
-    time_bucket_ns: int = tick_ops.TIME_BUCKET_NS,
+    time_bucket_ns: int = RESPONSE_BUCKET_NS,
     steps_of: str = "trigger",
 ) -> DataFrame:
     """Every active contract's weighted-mid move around each jump, in the trigger's price steps.
@@ -89,9 +91,9 @@ def jump_moves(
     the trigger's tick size is used for every responder, so responses are in the trigger's steps
     (``steps_of="responder"`` measures each responder in its own price steps instead).
 
-    The as-of lookups are one union of probes and quotes per (file, responder), ordered by receive
-    time and split into time buckets, so a busy contract's day is never one task. Each jump fans out to
-    the file's active contracts only (an equi-join on ``file_id``, not a cross join). The active set
+    A jump and responder are one row, which meets the responder's quotes once for all offsets, time bucket
+    by time bucket, so a busy contract's day is never one task. Each jump fans out to the file's active
+    contracts only (an equi-join on ``file_id``, not a cross join). The active set
     and the jumps, which several branches read, are checkpointed once.
     """
     active = runtime.cut_lineage(universe.active_symbols(ticks, min_volume).select("file_id", "symbol"))
@@ -122,52 +124,18 @@ def jump_moves(
         )
     elif steps_of != "trigger":
         raise ValueError(f"steps_of must be 'trigger' or 'responder', not {steps_of!r}")
-    all_offsets = (0,) + tuple(offsets_ms)
-    probes = pairs.select(
-        "file_id",
-        "seq",
-        "direction",
-        "responder",
-        "trigger_symbol",
-        "trigger_tick",
-        "tau",
-        F.explode(F.array(*[F.lit(b).cast("bigint") for b in all_offsets])).alias("offset_ms"),
-    ).withColumn("x", F.col("tau") + F.col("offset_ms") * NS_PER_MS)
-
     quotes = (
         tick_ops.with_wmid(ticks.join(active, ["file_id", "symbol"], "left_semi"), specs)
         .filter(F.col("wmid").isNotNull())
-        .select("file_id", F.col("symbol").alias("responder"), F.col("local_time").alias("x"), "seq", "wmid")
-    )
-    keyed_quotes = quotes.select(
-        "file_id", "responder", "x", F.lit(0).alias("_kind"), F.col("seq").alias("_order_seq"), F.col("wmid").alias("_w"),
-    )
-    keyed_probes = probes.select(
-        "file_id", "responder", "x", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_order_seq"),
-        F.lit(None).cast("double").alias("_w"),
-        "seq", "direction", "offset_ms", "trigger_symbol", "trigger_tick",
-    )
-    both = keyed_quotes.unionByName(keyed_probes, allowMissingColumns=True)
-    looked = sequential.prior_last(
-        both,
-        ["file_id", "responder"],
-        ["x", "_kind", "_order_seq"],
-        "_w",
-        "_wx",
-        F.floor(F.col("x") / F.lit(time_bucket_ns)),
-        include_current=True,
-    ).filter(F.col("_kind") == 1)
-    at = {b: F.max(F.when(F.col("offset_ms") == b, F.col("_wx"))) for b in all_offsets}
-    wide = looked.groupBy("file_id", "seq", "direction", "responder", "trigger_symbol", "trigger_tick").agg(
-        *[v.alias(f"_w{i}") for i, v in enumerate(at.values())]
+        .select("file_id", F.col("symbol").alias("responder"), F.col("local_time").alias("tau"), F.col("seq").alias("quote_seq"), "wmid")
     )
-    base = F.col("_w0")
+    all_offsets = [b * NS_PER_MS for b in (0, *offsets_ms)]
+    looked = sequential.latest_at(pairs, quotes, ["file_id", "responder"], "tau", "quote_seq", "wmid", all_offsets, time_bucket_ns)
     moves = [
-        F.try_divide(F.col(f"_w{i}") - base, F.col("trigger_tick")).alias(f"mv_{offset_label(b)}")
-        for i, b in enumerate(all_offsets)
-        if b != 0
+        F.try_divide(F.col("_at")[i] - F.col("_at")[0], F.col("trigger_tick")).alias(f"mv_{offset_label(b)}")
+        for i, b in enumerate(offsets_ms, 1)
     ]
-    return wide.select("file_id", "seq", "direction", "responder", "trigger_symbol", *moves)
+    return looked.select("file_id", "seq", "direction", "responder", "trigger_symbol", *moves)
 
 
 def _long_moves(moves: DataFrame, offsets_ms: tuple[int, ...] = RESPONSE_OFFSETS_MS) -> DataFrame:

@@ -132,3 +132,30 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
         .withColumn(out, F.col("_offset") + F.col("_local"))
         .drop("_local", "_offset", _BUCKET)
     )
+
+
+def latest_at(
+    probes: DataFrame, values: DataFrame, keys: Sequence[str], time: str, order: str, value: str, offsets: Sequence[int], width: int
+) -> DataFrame:
+    """``probes`` with ``_at``: for each offset, the latest ``value`` at or before ``time`` plus that offset.
+
+    ``values`` holds rows of the same ``keys`` with ``time``, ``order`` (which decides between equal times) and
+    ``value``, not NULL. Probes meet the values of their time bucket, ``width`` long, in one window that serves
+    all offsets. A value also goes to a neighbouring bucket if an offset reaches it from there, and the latest
+    value from before a bucket's reach comes from a small table with one row for each bucket.
+    """
+    early, late = max(0, -min(offsets)), max(0, max(offsets))
+    at = F.col(time)
+    found = values.select(*keys, at.alias("_x"), F.struct(at.alias("x"), F.col(order).alias("o"), F.col(value).alias("v")).alias("_v"))
+    first, last = (F.floor((F.col("_x") + shift) / F.lit(width)).cast("bigint") for shift in (-late, early))
+    near = found.select(*keys, "_x", "_v", F.explode(F.sequence(first, last)).alias(_BUCKET))
+    asked = probes.withColumns({"_x": at, _BUCKET: F.floor(at / F.lit(width)).cast("bigint")})
+    tails = found.groupBy(*keys, last.alias(_BUCKET)).agg(F.max("_v").alias("_tail"))
+    wanted = asked.select(*keys, _BUCKET).distinct().withColumn("_wanted", F.lit(True))
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    carry = tails.unionByName(wanted, allowMissingColumns=True).withColumn("_v", F.max("_tail").over(earlier))
+    carry = carry.filter(F.col("_wanted") & F.col("_v").isNotNull()).select(*keys, F.col("_v.x").alias("_x"), "_v", _BUCKET)
+    rows = asked.withColumn("_probe", F.lit(True)).unionByName(near.unionByName(carry), allowMissingColumns=True)
+    upto = [Window.partitionBy(*keys, _BUCKET).orderBy("_x").rangeBetween(Window.unboundedPreceding, offset) for offset in offsets]
+    looked = rows.withColumns({f"_at{i}": F.max("_v").over(window) for i, window in enumerate(upto)}).filter("_probe")
+    return looked.select(*probes.columns, F.array(*[F.col(f"_at{i}.v") for i in range(len(offsets))]).alias("_at"))

@@ -180,15 +180,8 @@ def latest_by_symbol(rows: DataFrame, seq_bucket_width: int = tick_ops.SEQ_BUCKE
     return ordered.mapInArrow(fill, schema)
 
 
-def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 15) -> DataFrame:
-    """Evaluate a natural cubic spline per (file, bucket) with a grouped pandas function.
-
-    ``groups`` holds knot rows (``is_knot``, ``m``, ``v``) and evaluation rows (``is_knot`` false,
-    ``strike``, ``m``) keyed by ``file_id, bucket``. The spline has zero second derivative at both end
-    knots and is flat beyond them; fewer than three knots give straight lines, one knot a constant.
-    Buckets are handed to Python ``buckets_per_task`` at a time (a quarter hour of one file, at most
-    a few thousand rows), which keeps the per-call overhead small while no group is unbounded.
-    """
+def _spline():
+    """The natural cubic spline through ``(x, y)`` at ``q``, as a function that is shipped to executors by value."""
 
     def spline(x: np.ndarray, y: np.ndarray, q: np.ndarray) -> np.ndarray:
         n = len(x)
@@ -219,6 +212,21 @@ def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 15) -> DataFr
             vol[exact] = y[np.searchsorted(x, q[exact])]
         return vol
 
+    return spline
+
+
+def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 15) -> DataFrame:
+    """Evaluate a natural cubic spline per (file, bucket) with a grouped pandas function.
+
+    ``groups`` holds knot rows (``is_knot``, ``m``, ``v``) and evaluation rows (``is_knot`` false,
+    ``strike``, ``m``) keyed by ``file_id, bucket``. The spline has zero second derivative at both end
+    knots and is flat beyond them; fewer than three knots give straight lines, one knot a constant.
+    Buckets are handed to Python ``buckets_per_task`` at a time (a quarter hour of one file, at most
+    a few thousand rows), which keeps the per-call overhead small while no group is unbounded.
+    """
+
+    spline = _spline()
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         # Defined inside the job so it is shipped by value: executors need no copy of this package.
         pdf = pdf.sort_values(["bucket", "m"], kind="stable")
@@ -251,6 +259,27 @@ def natural_cubic_smile(groups: DataFrame, buckets_per_task: int = 15) -> DataFr
     )
 
 
+def leave_one_out_residuals(knots: DataFrame, buckets_per_task: int = 15) -> DataFrame:
+    """``file_id, bucket, knots, rms_residual, max_residual``: how well the knots of each minute's smile agree.
+
+    Each knot (``moneyness``, ``raw_vol``) is compared with the natural cubic curve through the minute's other
+    knots. The outermost ones have no residual, so fewer than three knots have none at all.
+    """
+    spline = _spline()
+
+    def test(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (file_id, bucket), part in pdf.sort_values("moneyness").groupby(["file_id", "bucket"]):
+            x, y = part["moneyness"].to_numpy(), part["raw_vol"].to_numpy()
+            off = np.array([y[k] - spline(np.delete(x, k), np.delete(y, k), x[k : k + 1])[0] for k in range(1, len(x) - 1)])
+            out.append([file_id, bucket, len(x), np.sqrt((off**2).mean()) if len(off) else None, np.abs(off).max() if len(off) else None])
+        return pd.DataFrame(out, columns=["file_id", "bucket", "knots", "rms_residual", "max_residual"])
+
+    rows = knots.select("file_id", "bucket", "moneyness", "raw_vol")
+    chunk = F.floor(F.col("bucket") / F.lit(buckets_per_task)).alias("_chunk")
+    return rows.groupBy("file_id", chunk).applyInPandas(test, "file_id bigint, bucket bigint, knots bigint, rms_residual double, max_residual double")
+
+
 def linear_smile(groups: DataFrame) -> DataFrame:
     """Straight-line interpolation between neighbouring knots in moneyness, flat beyond the ends.
 
@@ -392,6 +421,14 @@ class OptionAnalytics:
             F.log(F.col("strike") / F.col("_l.forward")).alias("moneyness"),
         )
 
+    @cached_property
+    def smile_fit_quality(self) -> DataFrame:
+        """Per file and minute with a front row, the smile's number of knots and how well they agree."""
+        minutes = self.front_priced.select("file_id", "bucket").distinct()
+        found = minutes.join(leave_one_out_residuals(self.vol_snapshots), ["file_id", "bucket"], "left")
+        n = F.coalesce("knots", F.lit(0).cast("bigint"))
+        return found.select("file_id", bucket_start().alias("bucket_start"), n.alias("knots"), "rms_residual", "max_residual", (n < 3).alias("too_few"))
+
     @cached_property
     def strikes(self) -> DataFrame:
         """``k``: listed strikes of each file's front expiry with distinct call and put symbols."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import prices
 from tickframe.operators import sequential
 from tickframe.operators import ticks as tick_ops
+from tickframe.operators.timeline import FuturesPanel
+from tickframe.runtime import cut_lineage
 from tickframe.sources.tables import distinct_ticks
 
 
@@ -136,3 +138,43 @@ def session_quality(sessions: DataFrame, leader_panel: DataFrame, liquid: DataFr
         "leaders_priced",
         "unpriced",
     )
+
+
+def tick_gaps(panel: FuturesPanel, threshold_ns: int = 60 * 1_000_000_000) -> DataFrame:
+    """Silences of each contract of ``threshold_ns`` or more inside a trading session, to find feed outages.
+
+    A session spans the receive times of its price rows. ``feed_gap_ns`` is the longest time within the gap
+    without a tick of any contract of the file; it equals ``gap_ns`` when the whole feed was silent.
+
+    The feed's own silences are summed up by time bucket, as long as the threshold, so that no gap lies within one.
+    A gap then takes the greatest of three: the rest of its first bucket, the buckets between, and the start of
+    its last one. No file or contract is sorted in one task.
+    """
+    width = F.lit(threshold_ns)
+    bucket = F.floor(F.col("local_time") / width)
+    ticks = panel.ticks.select("file_id", "source_date", "symbol", "seq", "local_time")
+    times = panel.series.join(panel.timeline, ["file_id", "t"]).select("file_id", "seq", "session").join(ticks, ["file_id", "seq"])
+    spans = times.groupBy("file_id", "session").agg(F.min("local_time").alias("_from"), F.max("local_time").alias("_to"))
+    keys, order = ["file_id", "symbol"], ["local_time", "seq"]
+    each = sequential.prior_last(sequential.drop_repeats(ticks, keys, order, bucket), keys, order, "local_time", "gap_start", bucket)
+    each = each.withColumn("gap_ns", F.col("local_time") - F.col("gap_start")).filter(F.col("gap_ns") >= threshold_ns)
+    inside = (F.col("gap_start") >= F.col("_from")) & (F.col("local_time") <= F.col("_to"))
+    gaps = each.join(spans, "file_id").filter(inside).groupBy("file_id", "source_date", "symbol", "gap_start", F.col("local_time").alias("gap_end"), "gap_ns").agg(F.min("session").alias("session"))
+    gaps = cut_lineage(gaps)
+
+    feed = sequential.prior_last(ticks.select("file_id", "local_time").distinct(), ["file_id"], ["local_time"], "local_time", "_before", bucket)
+    silent = cut_lineage(feed.select("file_id", F.col("local_time").alias("at"), bucket.alias("bucket"), (F.col("local_time") - F.col("_before")).alias("ns")))
+    within = Window.partitionBy("file_id", "bucket").orderBy("at")
+    edges = silent.select(
+        "file_id",
+        "at",
+        F.max("ns").over(within.rowsBetween(1, Window.unboundedFollowing)).alias("rest"),
+        F.max("ns").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("start"),
+    )
+    whole = silent.groupBy("file_id", "bucket").agg(F.max("ns").alias("ns"))
+    first, last = F.floor(F.col("gap_start") / width), F.floor(F.col("gap_end") / width)
+    between = gaps.select("file_id", "symbol", "gap_start", F.explode(F.filter(F.sequence(first, last), lambda b: (b > first) & (b < last))).alias("bucket"))
+    between = between.join(whole, ["file_id", "bucket"]).groupBy("file_id", "symbol", "gap_start").agg(F.max("ns").alias("_between"))
+    found = gaps.join(edges.select("file_id", F.col("at").alias("gap_start"), "rest"), ["file_id", "gap_start"])
+    found = found.join(edges.select("file_id", F.col("at").alias("gap_end"), "start"), ["file_id", "gap_end"]).join(between, ["file_id", "symbol", "gap_start"], "left")
+    return found.select("file_id", "source_date", "symbol", "session", "gap_start", "gap_end", "gap_ns", F.greatest("rest", "_between", "start").alias("feed_gap_ns"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.operators import jumps as jump_ops
 from tickframe.operators import bars, quality, timeline, training, universe
 from tickframe.operators import ticks as tick_ops
+from tickframe.runtime import cut_lineage
 from tickframe.sources.tables import CONTRACT_SPECS, FUTURES_TICKS, OPTION_TICKS, read_table
 
 
@@ -209,6 +210,21 @@ def jump_decay(spark: SparkSession, root: str) -> DataFrame:
     return jump_ops.jump_decay(jump_moves(spark, root))
 
 
+def future_move_walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    """How well the five-second move model predicts each date from all earlier ones."""
+    return training.future_move_walk_forward(_training_rows(spark, root))
+
+
+def lead_lag_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Which products' last five seconds go with which products' next five."""
+    return training.lead_lag_correlation(cut_lineage(_training_rows(spark, root).select("file_id", "session", "t", "product", "m5s", "p5s")))
+
+
+def tick_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Minute-long silences of contracts inside sessions, and how long the whole feed was silent in them."""
+    return quality.tick_gaps(_panel(spark, root))
+
+
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     """How did each lead contract's price move before and after each moment of a session?
 

@@ -127,3 +127,8 @@ def option_store_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.option_store_quality(read_table(spark, root, OPTION_TICKS))
 
 
+
+
+def option_smile_fit_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and minute, the smile's number of knots and how far each is from the curve through the others."""
+    return _analytics(spark, root).smile_fit_quality

@@ -171,7 +171,7 @@ def test_benchmark_items_are_found_whole(spark, docs, empty):
     rows = [(k, f"{noise(3000)} {text.upper()}, {noise(500)}") for k, text in items if text] + [(20, noise(2000)), (21, None), (22, "")]
     table = lambda rows, name: spark.createDataFrame(rows, f"{name} long, text string")
     got = decontamination.contained_items(table(rows, "doc_id"), table(items, "item_id"), block=2).collect()
-    assert {tuple(row) for row in got} == {(k, k, 1.0) for k in range(4)}
+    assert {tuple(row) for row in got} == {(k, k, 1.0) for k in range(5)}
     assert decontamination.contained_items(empty, table(items, "item_id")).count() == 0
     assert decontamination.contained_items(docs, table(items, "item_id").where("false")).count() == 0
 
@@ -269,3 +269,23 @@ def test_documents_without_an_id_pass_through_the_stages(spark, sf0001):
     item = spark.read.parquet(f"{sf0001}/benchmark.parquet").where("text is not null").first().text
     assert texts(corpus_pipeline.drop_benchmark_leaks(spark, table([(None, a), (None, f"{b} {item} {c}")]), sf0001)) == [(None, a)]
     assert set(texts(corpus_pipeline.mix(spark, table([(None, a), (None, b), (7, c)]), sf0001))) == {(None, a), (None, b), (7, c)}
+
+
+def test_documents_without_an_id_lose_only_what_others_hold(spark):
+    shared, alone = made_up_texts(3, seed=8)[0], "An unrelated text, " + " ".join(f"x{k}" for k in range(90)) + "."
+    docs = spark.createDataFrame([(None, shared), (None, shared), (None, alone), (5, "short.")], "doc_id long, text string")
+    bytes_left = sorted(bytes(row.kept).decode() for row in repeats.remove_repeats(docs).collect())
+    assert bytes_left == sorted([shared, "", alone, "short."])
+    texts_left = sorted(row.text for row in sentences.remove_repeated_sentences(docs).collect())
+    assert texts_left == sorted([shared, "", alone, "short."])
+
+
+def test_short_benchmark_items_are_found_as_a_whole(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(list("abcdef"), int(rng.integers(0, 12)))) for _ in range(60)] + [None, "A, b! c"]
+    items = ["a", "a b", "b c d", "a b c d", "a b c d e f a b", "a b", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contained_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    got = sorted((row.doc_id, row.item_id) for row in found.collect() if row.item_id != 4)
+    plain = [f" {(text or '').lower().replace(',', '').replace('!', '')} " for text in texts]
+    assert got == sorted((d, k) for d, text in enumerate(plain) for k in (1, 2, 3, 5) if f" {items[k]} " in text)

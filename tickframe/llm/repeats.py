@@ -10,6 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.rows import numbered
 from tickframe.runtime import cut_lineage
 
 #: Bytes of a marker: a string's markers decide which bucket it is compared in.
@@ -34,12 +35,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     that share a marker are sorted; of equal ones, all but those in the first document are repeats.
 
     Ids are integers and name one document: rows that repeat an id should be copies, and spans found in one
-    are removed from all. A null id comes last. Null and short texts lose nothing.
+    are removed from all. Each row without an id is a document of its own, and comes after those with one.
+    Null and short texts lose nothing.
     """
     if length < 3 * _MARKER:
         raise ValueError(f"strings of {length} bytes are too short to find by markers; the least is {3 * _MARKER}")
-    order = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("id")
-    rows = docs.select(order, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    keyed = numbered(docs.select(F.col(id_col).alias("own"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")), "own", "id")
+    rows = keyed.select("id", "text")
     buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +66,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     found = rows.mapInArrow(cut, "bucket long, pieces binary").groupBy("bucket").applyInArrow(repeats, "id long, start long, end long")
     spans = cut_lineage(found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    keyed = docs.select(F.col(id_col).alias("own"), order, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,7 +78,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([part.column("own"), pa.array([len(text) for text in texts], pa.int64()), named, pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
     kind = keyed.schema["own"].dataType.simpleString()
-    keyed = keyed.mapInArrow(compressed, f"own {kind}, id long, text binary")  # texts are sorted by id below
+    keyed = keyed.select("own", "id", "text").mapInArrow(compressed, f"own {kind}, id long, text binary")  # texts are sorted by id below
     return keyed.join(spans, "id", "left").select("own", "text", "spans").mapInArrow(remove, f"id {kind}, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id_col)
 
 
@@ -184,7 +185,7 @@ def _packed(pieces: list[bytes], *columns: np.ndarray) -> bytes:
     numbers = np.stack([np.array([len(piece) for piece in pieces]), *(np.diff(column, prepend=0) for column in columns)])
     numbers[-1] = columns[-1] - columns[-2] - numbers[0]  # 0 but for settled pieces
     head = np.array([len(pieces), len(columns) + 1]).tobytes()
-    return zstandard.compress(head + np.ascontiguousarray(numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)).tobytes() + b"".join(pieces), 9)
+    return zstandard.compress(head + np.ascontiguousarray(numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)).tobytes() + b"".join(pieces), 6)
 
 
 def _unpacked(packed: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.rows import numbered
 from tickframe.llm.words import PLAIN, word_hashes
 from tickframe.runtime import cut_lineage
 
@@ -39,10 +40,10 @@ def remove_repeated_sentences(docs: DataFrame, run: int = 3, id_col: str = "doc_
     are gone whole.
 
     Null texts stay null. Rows that repeat an id are taken for copies of one document, and lose the same
-    sentences. A null id comes after all others.
+    sentences. Each row without an id is a document of its own, and comes after those with one.
     """
-    last = F.lit((1 << 63) - 1)
-    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    keyed = numbered(docs.select(F.col(id_col).alias("own"), F.col(text_col).cast("binary").alias("text")), "own", "id")
+    rows = keyed.select("id", "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,7 +67,7 @@ def remove_repeated_sentences(docs: DataFrame, run: int = 3, id_col: str = "doc_
     later = again.where("id > first").select("id", "place")
     inside = again.where("id = first").join(within, "hash").where(F.col("place") >= F.col("kept") + apart).select("id", "place")
     found = later.unionAll(inside).groupBy("id").agg(F.collect_set("place").alias("places"))
-    joined = docs.select(F.col(id_col).alias("own"), F.coalesce(F.col(id_col).cast("long"), last).alias("id"), F.col(text_col).cast("binary").alias("text")).join(cut_lineage(found), "id", "left").select("own", "text", "places")
+    joined = keyed.join(cut_lineage(found), "id", "left").select("own", "text", "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

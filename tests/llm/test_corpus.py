@@ -289,3 +289,28 @@ def test_short_benchmark_items_are_found_as_a_whole(spark):
     got = sorted((row.doc_id, row.item_id) for row in found.collect() if row.item_id != 4)
     plain = [f" {(text or '').lower().replace(',', '').replace('!', '')} " for text in texts]
     assert got == sorted((d, k) for d, text in enumerate(plain) for k in (1, 2, 3, 5) if f" {items[k]} " in text)
+
+
+def test_quality_of_documents_with_clashing_column_names(spark):
+    names = ["_id", "_good", "_host", "_path", "_site", "good", "features"]
+    docs = spark.createDataFrame([(k, text, "s", "en", *"abcdefg") for k, text in enumerate(made_up_texts(20))], ["doc_id", "text", "source", "lang", *names])
+    labels = spark.createDataFrame([(k, k % 2 == 0) for k in range(20)], "doc_id long, good boolean")
+    got = quality.classify(docs, labels)
+    assert got.columns == [*docs.columns, "quality_score", "site_score"]
+    assert got.select(*names).distinct().count() == 1 and got.where("quality_score is null").count() == 0
+
+
+@pytest.mark.parametrize("rows", [0, 60])
+def test_pipeline_runs_from_documents_to_shards(spark, tmp_path, rows):
+    # Made-up tables: repeated rows, rows without an id or text, a benchmark leak and an extra column.
+    leak = " ".join(f"b{k}" for k in range(30))
+    texts = [*made_up_texts(60), f"before {leak} after"]
+    docs = [(k if k % 20 else None, text, "en", f"s{k % 3}", 1, "extra") for k, text in enumerate(texts)]
+    table = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    table((docs + docs[:5]) if rows else [], "doc_id long, text string, lang string, source string, n_chars long, size string", "documents")
+    table([(k, 1, 0) for k in range(40)] if rows else [], "doc_id long, quality int, toxic int", "labels")
+    table([(1, leak)], "item_id long, text string", "benchmark")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert bool(found) == bool(rows)
+    assert all(row.shard in range(40) for row in found)
+    assert len(texts) - 1 not in {row.doc_id for row in found}  # the leak is gone

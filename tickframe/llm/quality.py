@@ -39,9 +39,9 @@ def classify(docs: DataFrame, labels: DataFrame, host: str = "source", path: str
     sites = cut_lineage(sites)
     sites = F.broadcast(sites) if sites.count() <= FEW_SITES else sites
     kept = docs.drop("quality_score", "site_score")
-    joined = kept.join(sites, kept[host].eqNullSafe(F.col("_host")) & kept[path].eqNullSafe(F.col("_path")), "left")
-    shifted = 1 / (1 + F.exp(-(evidence + _odds(F.col("_site")) - odds)))
-    return joined.select(*[kept[c] for c in kept.columns], shifted.alias("quality_score"), F.col("_site").alias("site_score"))
+    joined = kept.join(sites, kept[host].eqNullSafe(sites["_host"]) & kept[path].eqNullSafe(sites["_path"]), "left")
+    shifted = 1 / (1 + F.exp(-(evidence + _odds(sites["_site"]) - odds)))
+    return joined.select(*[kept[c] for c in kept.columns], shifted.alias("quality_score"), sites["_site"].alias("site_score"))
 
 
 def _sums(chance: str) -> list[Column]:
@@ -102,7 +102,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int, id_col: str, text_col:
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([row.tobytes() for row in features(list(texts))])
 
-    rows = docs.join(F.broadcast(some), docs[id_col] == F.col("_id")).select(packed(F.col(text_col).cast("binary")).alias("features"), "_good").toPandas()
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("_text"))
+    rows = texts.join(F.broadcast(some), "_id").select(packed("_text").alias("features"), "_good").toPandas()
     return _logistic([np.frombuffer(row, np.int32) for row in rows["features"]], rows["_good"].to_numpy(float))
 
 

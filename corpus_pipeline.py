@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import decontamination, mixing, quality, queries, sharding, simhash
-from tickframe.runtime import cut_lineage, run_dir
+from tickframe.llm.rows import numbered
+from tickframe.runtime import run_dir
 from tickframe.sources.tables import read_table
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_id``: the document's id, or a number of its own, above all ids, where it has none."""
-    nameless = docs.where("doc_id is null").withColumn("_id", F.lit(1 << 62) + F.monotonically_increasing_id())
-    return docs.where("doc_id is not null").withColumn("_id", F.col("doc_id").cast("long")).unionAll(cut_lineage(nameless))
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier scores at least 0.5."""
     scored = quality.classify(docs, queries.good_labels(spark, root))
@@ -31,21 +26,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Each row without an id is a document of its own, and comes after those with one.
     """
-    rows = numbered(docs)
+    rows = numbered(docs, "doc_id", "_id")
     groups = simhash.near_duplicates(rows, width=4, radius=4, id_col="_id")
     return rows.join(groups.where("_id = component_id").select("_id"), "_id", "left_semi").dropDuplicates(["_id"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item, whether they have an id or not."""
-    rows = numbered(docs)
+    rows = numbered(docs, "doc_id", "_id")
     leaks = decontamination.contained_items(rows, read_table(spark, root, "benchmark"), id_col="_id")
     return rows.join(leaks.select("_id"), "_id", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the mix of sources takes them; each row without an id is a document of its own."""
-    rows = numbered(docs)
+    rows = numbered(docs, "doc_id", "_id")
     taken = mixing.mix_sources(rows, shares=[5, 2, 1], budget=1.5, most=2, weights=queries.label_weights(spark, root), id_col="_id")
     copies = taken.where("copies > 0").select("_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
     return rows.join(copies, "_id").select(*docs.columns)

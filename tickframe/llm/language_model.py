@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +18,15 @@ from tickframe.runtime import cut_lineage
 #: A token's class is a number of this many bits, predicted one by one.
 _BITS = 8
 _CLASSES = 1 << _BITS
-_PREDICTORS = 4
+_PREDICTORS = 2
 #: Counts of the most frequent tokens go to every task, this many at most; others are joined.
 _FREQUENT = 1 << 20
 _END = xxhash.xxh64_intdigest(b"\n")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_ROWS = 500
 #: Text bytes that share a table of the contexts they need, and text bytes for each bucket of contexts.
-_TOGETHER, _BUCKET = 4_000_000, 2_000_000
+_TOGETHER, _BUCKET = 6_000_000, 12_000_000
+#: Tokens after which the weights are moved.
+_STRIDE = 1 << 15
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -40,12 +40,14 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     often such sums came true. Within its class a token has its share of the frequencies, so all chances
     sum to one.
 
-    What followed each context is counted over all texts to learn from, however many contexts there are.
-    The counts are dealt by context, and each block of texts gets those of its own contexts.
+    What followed each context is counted over all texts to learn from, in slots whose number grows with the
+    corpus. The counts are dealt by slot, and each block of texts gets those of its own contexts.
 
-    Weights are learned while reading, by small steps; a document's own tokens are left out of the counts
-    then. Each task learns its own, and their mean is used. Null texts are empty ones and hold only the end.
-    Repeated rows are scored alike. Without documents to learn from, all tokens are unknown.
+    Weights and corrections are learned while reading: a token is scored with those learned from the texts before
+    it in its block. What followed a context is counted without the token itself, so texts to learn from are
+    scored like others. Blocks and their order depend on ids and texts alone, so reruns agree. Null texts are
+    empty ones and hold only the end. Each of several equal rows is scored, at its own place in the block.
+    Without documents to learn from, all tokens are unknown.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("trained"))
     known = rows.where("trained").select("text")
@@ -54,35 +56,38 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     mass = np.ones(_CLASSES)  # one for all unknown tokens of a class
     for row in counts.groupBy(F.col("token").bitwiseAND(_CLASSES - 1).alias("class")).agg(F.sum(F.col("n") + 1).alias("mass")).collect():
         mass[row["class"]] += row["mass"]
-    frequent, limit = _frequent(counts)
-    blocks = _blocks(rows)
-    weights, truth = _mixer(blocks, mass)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, times = frequent
-        for texts, tree in _opened(batches):
-            for begin in range(0, len(texts), _ROWS):
-                part = texts.slice(begin, _ROWS)
-                tokens, ends = _tokens(part.column("text").to_pylist())
-                starts = np.append(0, ends[:-1])
-                chance = -np.log(mass)[(tokens & np.uint64(_CLASSES - 1)).astype(np.int64)]
-                for place, bit, inputs in _inputs(tokens, ends, tree, mass, False):
-                    odds = _corrected(weights[place].astype(np.float32) @ inputs, truth[place].astype(np.float32))
-                    chance -= np.log1p(np.exp(np.where(bit, -odds, odds)))
-                signed = tokens.view(np.int64)
-                at = np.minimum(np.searchsorted(names, signed), max(len(names) - 1, 0))
-                found = names[at] == signed if len(names) else np.zeros(len(tokens), bool)
-                logs = np.where(found, np.log(times[at] + 1.0), 0) if len(names) else np.zeros(len(tokens))
-                rare = np.add.reduceat(~found, starts, dtype=np.int64)
-                others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()), pa.array(signed[~found]))
-                sums = [np.add.reduceat(x, starts) for x in (chance, logs)]
-                sizes = np.diff(ends, prepend=0)
-                octets = pc.binary_length(part.column("text")).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("trained"), octets, pa.array(sizes), pa.array(sizes - rare), *map(pa.array, sums), others], _SCORED)
-
+    (names, times), limit = _frequent(counts)
+
+    octets = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (8 * octets + 255).bit_length()  # of a slot's number
+    width = -(-(1 << bits) // (octets // _BUCKET + 1))  # slots in a bucket
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(octets // _TOGETHER + 1)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        return _asked(texts, bits, width)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.sort_by([("id", "ascending"), ("text", "ascending")]).combine_chunks()
+        tokens, ends = _tokens(texts["text"].to_pylist())
+        starts, sizes = np.append(0, ends[:-1]), np.diff(ends, prepend=0)
+        nodes, tree = _opened(answers, _contexts(tokens, ends, bits))
+        chance = _mixed(tokens, np.repeat(texts["trained"].to_numpy(), sizes), nodes, tree, mass)
+        signed = tokens.view(np.int64)
+        at = np.minimum(np.searchsorted(names, signed), max(len(names) - 1, 0))
+        found = names[at] == signed if len(names) else np.zeros(len(tokens), bool)
+        logs = np.where(found, np.log(times[at] + 1.0), 0) if len(names) else np.zeros(len(tokens))
+        rare = np.add.reduceat(~found, starts, dtype=np.int64)
+        others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()), pa.array(signed[~found]))
+        sums = [pa.array(np.add.reduceat(x, starts)) for x in (chance, logs)]
+        size = pc.binary_length(texts["text"]).cast(pa.int64())
+        return pa.table([texts["id"], texts["trained"], size, pa.array(sizes), pa.array(sizes - rare), *sums, others], _SCORED)
+
+    piece = "block long, bucket long, data binary"
+    answers = blocks.groupBy("block").applyInArrow(ask, piece).groupBy("bucket").applyInArrow(_answered, piece)
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, trained boolean, octets long, n_tokens long, n_frequent long, chance double, logs double, others array<long>"
-    scored = cut_lineage(blocks.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    scored = cut_lineage(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("others").alias("token")).join(cut_lineage(counts.where(F.col("n") < limit)), "token")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log(F.col("n") + 1.0)).alias("rare_logs"))
     all_logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
@@ -130,101 +135,103 @@ def _frequent(counts: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], int]:
     return (found["token"].to_numpy()[order], found["n"].to_numpy()[order]), limit
 
 
-def _contexts(tokens: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """A hash of what each predictor knows of the tokens before, its lowest bits free for a class; a text starts without any."""
+def _contexts(tokens: np.ndarray, ends: np.ndarray, bits: int) -> list[np.ndarray]:
+    """For each predictor, the slots of what it knows of the tokens before; a text starts without any."""
     place = np.arange(len(tokens)) - np.repeat(np.append(0, ends[:-1]), np.diff(ends, prepend=0))
     before = []
-    for k in (1, 2, 3):
+    for k in (1, 2):  # the last token, and the one before it
         past = np.zeros(len(tokens), np.uint64)
         past[k:] = tokens[:-k]
         past[place < k] = 0
         before.append(past)
     pair = (before[0] * _STEP) ^ before[1]
-    free = np.uint64(_CLASSES - 1)
-    return [((past ^ np.uint64(k << 60)) * _STEP ^ past >> np.uint64(32)) & ~free for k, past in enumerate((*before, pair))]
-
-
-def _blocks(rows: DataFrame) -> DataFrame:
-    """``(texts, counts)``: the rows in blocks, each with what followed its contexts in all texts to learn from."""
-    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET + 1
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some, size = [], 0
-        for batch in batches:
-            for begin in range(0, len(batch), _ROWS):
-                some.append(batch.slice(begin, _ROWS))
-                size += pc.sum(pc.binary_length(some[-1].column("text"))).as_py()
-                if size >= _TOGETHER:
-                    yield _dealt(some, buckets)
-                    some, size = [], 0
-        if some:
-            yield _dealt(some, buckets)
-
-    def add(parts: pa.Table) -> pa.Table:
-        asked = [unpacked(data.as_py()) for data in parts["data"]]
-        keys, times = _summed(*map(np.concatenate, zip(*asked)))
-        keys, times = keys[times > 0], times[times > 0]
-        contexts, answers = keys >> np.uint64(_BITS), []
-        for own, _ in asked:
-            wanted = np.unique(own >> np.uint64(_BITS))
-            begin = np.searchsorted(contexts, wanted)
-            sizes = np.searchsorted(contexts, wanted, "right") - begin
-            at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            answers.append(packed(keys[at], times[at]))
-        return pa.table({"block": parts["block"], "bucket": parts["bucket"], "data": pa.array(answers, pa.binary())})
-
-    def join(parts: pa.Table) -> pa.Table:
-        data = dict(zip(parts["bucket"].to_pylist(), parts["data"].to_pylist()))
-        texts = data.pop(-1)
-        keys, times = map(np.concatenate, zip(*map(unpacked, data.values())))
-        order = np.argsort(keys)
-        return pa.table({"texts": pa.array([texts], pa.binary()), "counts": pa.array([packed(keys[order], times[order])], pa.binary())})
-
-    schema = "block long, bucket long, data binary"
-    dealt = cut_lineage(rows.mapInArrow(deal, schema))  # blocks are named at random, so they are made once
-    answers = dealt.where("bucket >= 0").groupBy("bucket").applyInArrow(add, schema)
-    return cut_lineage(dealt.where("bucket < 0").unionAll(answers).groupBy("block").applyInArrow(join, "texts binary, counts binary"))
-
-
-def _dealt(some: list[pa.RecordBatch], buckets: int) -> pa.RecordBatch:
-    """A block's rows, in bucket -1, and for each other bucket the block's contexts with what followed them."""
-    table = pa.Table.from_batches(some)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write_table(table)
-    tokens, ends = _tokens(table["text"].to_pylist())
-    learned = np.repeat(table["trained"].to_numpy(), np.diff(ends, prepend=0)).astype(np.int64)
+    return [((past ^ np.uint64(k << 60)) * _STEP ^ past >> np.uint64(32)) >> np.uint64(64 - bits) for k, past in enumerate((before[0], pair))]
+
+
+#: How often a context was followed by a class: in texts to learn from, plus this much for each time elsewhere.
+_ELSEWHERE = 1 << 32
+
+
+def _asked(texts: pa.Table, bits: int, width: int) -> pa.Table:
+    """For each bucket of slots, those that a block's texts need, with what followed them there."""
+    tokens, ends = _tokens(texts["text"].to_pylist())
+    times = np.repeat(np.where(texts["trained"].to_numpy(), 1, _ELSEWHERE), np.diff(ends, prepend=0))
     kind = tokens & np.uint64(_CLASSES - 1)
-    keys, times = _summed(np.concatenate([context | kind for context in _contexts(tokens, ends)]), np.tile(learned, _PREDICTORS))
-    bucket = ((keys >> np.uint64(_BITS)) % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    names, at = np.unique(bucket[order], return_index=True)
-    parts = [packed(keys[part], times[part]) for part in np.split(order, at[1:])]
-    block = np.full(len(names) + 1, uuid.uuid4().int >> 65)
-    return pa.RecordBatch.from_arrays([pa.array(block), pa.array(np.append(-1, names)), pa.array([sink.getvalue().to_pybytes(), *parts], pa.binary())], ["block", "bucket", "data"])
+    keys, times = _summed(np.concatenate([slots << np.uint64(_BITS) | kind for slots in _contexts(tokens, ends, bits)]), np.tile(times, _PREDICTORS))
+    bucket = (keys >> np.uint64(_BITS)) // np.uint64(width)
+    first = _changes(bucket)
+    data = [packed(*part) for part in zip(np.split(keys, first[1:]), np.split(times, first[1:]))]
+    block = np.full(len(first), texts["block"][0].as_py())
+    return pa.table({"block": block, "bucket": bucket[first].astype(np.int64), "data": pa.array(data, pa.binary())})
+
+
+def _answered(parts: pa.Table) -> pa.Table:
+    """For each block that asks, what followed its contexts in all texts to learn from.
+
+    A context that only its asker met, and only once, is left out: without that token nothing is known of it. Classes that
+    an asker never has to tell apart are sent as one.
+    """
+    asked = [unpacked(data.as_py()) for data in parts["data"]]
+    keys, times = _summed(*map(np.concatenate, zip(*asked)))
+    times %= _ELSEWHERE
+    keys, times = keys[times > 0], times[times > 0]
+    contexts, answers = keys >> np.uint64(_BITS), []
+    start = _changes(contexts)
+    contexts, until = np.append(contexts[start], np.uint64(1 << 63)), np.append(0, np.cumsum(times))  # ends with one nobody asks for
+    start = np.append(start, [len(keys)] * 2)
+    for own, seen in asked:
+        wanted = own >> np.uint64(_BITS)
+        first = _changes(wanted)
+        at = np.searchsorted(contexts, wanted[first])
+        begin, end = start[at], start[at + (contexts[at] == wanted[first])]
+        alone = (np.add.reduceat(seen, first) == 1) & (until[end] - until[begin] == 1)
+        sizes = np.where(alone, 0, end - begin)
+        at = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        answers.append(packed(*_merged(keys[at], times[at], own)))
+    return pa.table({"block": parts["block"], "bucket": parts["bucket"], "data": pa.array(answers, pa.binary())})
+
+
+def _merged(keys: np.ndarray, times: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts, with one for all keys that part from ``own`` at the same node of the bits' tree."""
+    if not len(keys):
+        return keys, times
+    right = np.searchsorted(own, keys)
+    apart = np.minimum(keys ^ own[np.maximum(right - 1, 0)], keys ^ own[np.minimum(right, len(own) - 1)])
+    below = np.frexp(apart.astype(np.float32))[1]  # bits up to the highest that differs
+    node = keys >> np.maximum(below - 1, 0).astype(np.uint64) << np.maximum(below - 1, 0).astype(np.uint64)
+    first = _changes(node)
+    return node[first], np.add.reduceat(times, first)
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
 
 def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    first = _changes(keys)
     return keys[first], np.add.reduceat(times[order], first)
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple]]:
-    """Each block's rows and the tree of its counts."""
-    for batch in batches:
-        for texts, counts in zip(batch.column("texts"), batch.column("counts")):
-            tree = _tree(*unpacked(counts.as_py()))
-            for part in pa.ipc.open_stream(texts.as_buffer()):
-                yield part, tree
+def _opened(answers: pa.Table, contexts: list[np.ndarray]) -> tuple[list[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """The node of each token's contexts in the tree of a block's counts, and the tree."""
+    order = np.argsort(answers["bucket"].to_numpy())  # buckets are ranges of slots
+    names, first, *tree = _tree(*map(np.concatenate, zip(*(unpacked(answers["data"][k].as_py()) for k in order))))
+    nodes = []
+    for slots in contexts:
+        distinct, back = np.unique(slots, return_inverse=True)
+        at = np.minimum(np.searchsorted(names, distinct), max(len(names) - 1, 0))
+        nodes.append((np.where(names[at] == distinct, first + at, 0) if len(names) else at).astype(np.int32)[back])
+    return nodes, tuple(tree)
 
 
 def _tree(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
     """Counts summed up over the bits' binary tree of each context: contexts, the first one's node, and all
     nodes' counts and children. Node 0 stands for all that never occurred."""
-    counts, children = [np.zeros(1), times], [np.zeros((len(times) + 1, 2), np.int32)]
+    counts, children = [np.zeros(1, np.float32), times.astype(np.float32)], [np.zeros((len(times) + 1, 2), np.int32)]
     size, node = len(times) + 1, np.arange(len(times)) + 1
     for _ in range(_BITS):
         above = keys >> np.uint64(1)
@@ -234,18 +241,18 @@ def _tree(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, int, np.ndar
         link = np.zeros((len(first), 2), np.int32)
         link[np.cumsum(new) - 1, (keys & np.uint64(1)).astype(np.int64)] = node
         times = np.add.reduceat(times, first) if len(first) else times
-        counts.append(times)
+        counts.append(times.astype(np.float32))
         children.append(link)
         keys, node = above[first], size + np.arange(len(first))
         size += len(first)
-    return keys, size - len(keys), np.concatenate(counts).astype(np.float32), np.concatenate(children)
+    return keys, size - len(keys), np.concatenate(counts), np.concatenate(children)
 
 
-def _inputs(tokens: np.ndarray, ends: np.ndarray, tree: tuple, mass: np.ndarray, own: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _inputs(kind: np.ndarray, trained: np.ndarray, nodes: list[np.ndarray], tree: tuple[np.ndarray, np.ndarray], mass: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each place of a class's bits: the place, the tokens' bits, and the predictors' log odds of a one.
 
     The first input is the log odds by frequency alone, the others are how far each predictor departs from
-    them. With ``own``, the tokens themselves are in the counts, and are taken off.
+    them. Tokens to learn from are in the counts, and are taken off.
     """
     plain = np.append(np.zeros(_CLASSES), mass)
     for node in range(_CLASSES - 1, 0, -1):
@@ -254,28 +261,22 @@ def _inputs(tokens: np.ndarray, ends: np.ndarray, tree: tuple, mass: np.ndarray,
     one[0] = 0.5  # there is no node 0
     # A predictor starts from eight tokens' worth of what frequency alone tells.
     some, rest, odds = (x.astype(np.float32) for x in (8 * one, 8 * (1 - one), np.log(one / (1 - one))))
-    kind = (tokens & np.uint64(_CLASSES - 1)).astype(np.int64)
-    names, first, counts, children = tree
-    nodes = []
-    for context in _contexts(tokens, ends):
-        context >>= np.uint64(_BITS)
-        at = np.minimum(np.searchsorted(names, context), max(len(names) - 1, 0))
-        nodes.append(np.where(names[at] == context, first + at, 0) if len(names) else at)
+    counts, children = tree
+    # A token to learn from without a node is the only one in its context, which the counts leave out.
+    taken = [((at != 0) & trained).astype(np.float32) for at in nodes]
+    nodes = list(nodes)
     for place in range(_BITS):
         node = (1 << place) | (kind >> (_BITS - place))
         bit = (kind >> (_BITS - 1 - place) & 1).astype(bool)
-        inputs = np.empty((_PREDICTORS + 1, len(tokens)), np.float32)
+        inputs = np.empty((_PREDICTORS + 1, len(kind)), np.float32)
         inputs[0] = odds[node]
         ones_before, zeros_before = some[node], rest[node]
         for k, at in enumerate(nodes):
             ones = counts[children[at, 1]]
             zeros = counts[at] - ones
             nodes[k] = children[at, bit.astype(np.int64)]
-            if own:
-                ones -= bit
-                zeros -= ~bit
-            ones += ones_before
-            zeros += zeros_before
+            ones += ones_before - taken[k] * bit
+            zeros += zeros_before - taken[k] * ~bit
             ones /= zeros
             np.log(ones, out=inputs[k + 1])
             inputs[k + 1] -= inputs[0]
@@ -289,40 +290,26 @@ def _bins(odds: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(odds * 2) + _BINS // 2, 0, _BINS - 1).astype(np.int64)
 
 
-def _corrected(odds: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Log odds moved by what such odds fell short of or went beyond in training."""
-    return odds + truth[_bins(odds)]
-
-
-def _mixer(blocks: DataFrame, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights of the inputs for each place of the bits, and the corrections of their sums."""
-    first = np.tile(np.array([1.0] + [0.4] * _PREDICTORS), (_BITS, 1))
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, seen = first.copy(), 0
-        sums = np.zeros((3, _BITS, _BINS))  # of bits, of chances given, of their variances
-        for texts, tree in _opened(batches):
-            known = texts.filter(texts.column("trained")).column("text")
-            for begin in range(0, len(known), _ROWS):
-                tokens, ends = _tokens(known.slice(begin, _ROWS).to_pylist())
-                seen += len(tokens)
-                for place, bit, inputs in _inputs(tokens, ends, tree, mass, True):
-                    odds = weights[place].astype(np.float32) @ inputs
-                    chance = 1 / (1 + np.exp(-odds))
-                    spread = chance * (1 - chance)
-                    for total, values in zip(sums[:, place], (bit, chance, spread)):
-                        total += np.bincount(_bins(odds), values, _BINS)
-                    # A damped Newton step for each batch.
-                    curve = (inputs * spread) @ inputs.T + np.eye(len(inputs)) * (100 + 0.001 * len(tokens))
-                    weights[place] += 0.2 * np.linalg.solve(curve, inputs @ (bit - chance))
-        if seen:
-            values = np.concatenate([(weights * seen).ravel(), sums.ravel(), [seen]])
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values)], ["k", "value"])
-
-    values = np.zeros(first.size + 3 * _BITS * _BINS + 1)
-    for row in blocks.mapInArrow(learn, "k int, value double").groupBy("k").agg(F.sum("value").alias("value")).collect():
-        values[row["k"]] = row["value"]
-    if not values[-1]:
-        return first, np.zeros((_BITS, _BINS))
-    bits, chances, spread = values[first.size : -1].reshape(3, _BITS, _BINS)
-    return values[: first.size].reshape(first.shape) / values[-1], np.clip((bits - chances) / (spread + 50), -1, 1)
+def _mixed(tokens: np.ndarray, trained: np.ndarray, nodes: list[np.ndarray], tree: tuple[np.ndarray, np.ndarray], mass: np.ndarray) -> np.ndarray:
+    """The log of each token's chance, but for its frequency; the weights follow the trained tokens read so far."""
+    kind = (tokens & np.uint64(_CLASSES - 1)).astype(np.int64)
+    weights = np.tile(np.array([1.0] + [0.6] * _PREDICTORS), (_BITS, 1))
+    sums = np.zeros((3, _BITS, _BINS))  # of bits, of chances given, of their variances
+    logs = -np.log(mass)[kind]
+    for begin in range(0, len(kind), _STRIDE):
+        part = slice(begin, begin + _STRIDE)
+        known = trained[part].astype(np.float32)
+        for place, bit, inputs in _inputs(kind[part], trained[part], [at[part] for at in nodes], tree, mass):
+            odds = weights[place].astype(np.float32) @ inputs
+            bins = _bins(odds)
+            bits, chances, spread = sums[:, place]
+            better = odds + np.clip((bits - chances) / (spread + 50), -1, 1).astype(np.float32)[bins]
+            logs[part] -= np.log1p(np.exp(np.where(bit, -better, better)))
+            chance = 1 / (1 + np.exp(-odds))
+            spread = known * chance * (1 - chance)
+            for total, values in zip(sums[:, place], (known * bit, known * chance, spread)):
+                total += np.bincount(bins, values, _BINS)
+            # A damped Newton step for each stretch of tokens.
+            curve = (inputs * spread) @ inputs.T + np.eye(len(inputs)) * (100 + 0.001 * len(bit))
+            weights[place] += 0.2 * np.linalg.solve(curve, inputs @ (known * (bit - chance)))
+    return logs

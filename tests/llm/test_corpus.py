@@ -222,6 +222,37 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert got[k].payload is None if got[k].refers_to else bytes(got[k].payload) == body
 
 
+def test_archives_are_spread_over_tasks(spark, tmp_path):
+    pages = spark.range(40).selectExpr("id page_id", "concat('http://x/', id) url", "concat('made-up page ', id) html").repartition(4)
+    raw = warc.write_archives(pages, f"file://{tmp_path}/raw")
+    whole = warc.normalise_archives(raw, f"file://{tmp_path}/raw", f"file://{tmp_path}/records")
+    read = warc.read_archives(whole, f"file://{tmp_path}/records")
+    assert read.select(F.spark_partition_id()).distinct().count() == raw.count() > 1
+    assert read.select("page_id").distinct().count() == 40
+    assert warc.read_archives(whole.limit(0), f"file://{tmp_path}/records").count() == 0
+
+
+def test_addresses_of_archives():
+    assert [warc.address(x) for x in ("s3a://b/c", "s3n://b/c", "s3://b/c", "file:///b/s3a://")] == ["s3://b/c"] * 3 + ["file:///b/s3a://"]
+
+
+def test_merged_counts_lead_to_the_same_chances():
+    # Made-up counts: leaving classes together that are never told apart changes no count on a token's way.
+    rng = np.random.default_rng(8)
+    keys = np.unique(rng.integers(0, 40 * 256, 3000).astype(np.uint64))
+    times = rng.integers(1, 9, len(keys))
+    own = np.unique(rng.choice(keys, 100))
+    contexts = np.unique(own >> np.uint64(8))
+    asked = np.isin(keys >> np.uint64(8), contexts)
+    merged = language_model._merged(keys[asked], times[asked], own)
+    assert len(merged[0]) < asked.sum()
+    for key in own.tolist():
+        for below in range(9):
+            for part in {key >> below, (key >> below) ^ 1 if below < 8 else key >> below}:
+                whole = times[keys >> np.uint64(below) == part].sum()
+                assert merged[1][merged[0] >> np.uint64(below) == part].sum() == whole
+
+
 def test_likelihood_by_frequency_and_model(spark, empty):
     # Made-up documents in two vocabularies, so that the words before tell much about the next.
     rng = np.random.default_rng(6)

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -42,7 +43,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     rows = rows.join(revisits, ["id", "sha"], "left").select("id", "url", "body", "first")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _store(folder)
         store.create_dir(path)
         name, out, size = "", None, 0
         for batch in batches:
@@ -66,6 +67,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return cut_lineage(rows.mapInArrow(write, "archive string"))
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address, and the folder's path there."""
+    return fs.FileSystem.from_uri(address(folder))
+
+
+def address(folder: str) -> str:
+    """A folder's address as Arrow names it: Spark's names for S3 have a letter more."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _column(name: str, values: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values, pa.string())], [name])
 
@@ -97,12 +108,13 @@ def normalise_archives(archives: DataFrame, folder: str, target: str) -> DataFra
 
     Each archive is inflated once from start to end, whatever members it has. Beside it lies a sidecar,
     ``<archive>.index``: for each record a line of JSON with its offset, length, type and id. Archives without
-    records give empty files. A broken archive ends the job with an error that names it.
+    records give empty files. A broken archive ends the job with an error that names it. Each partition of
+    ``archives`` is a task; those that ``write_archives`` returns are spread as they were written.
     """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, path = fs.FileSystem.from_uri(folder)
-        store, to = fs.FileSystem.from_uri(target)
+        source, path = _store(folder)
+        store, to = _store(target)
         store.create_dir(to)
         for batch in batches:
             for name in batch.column(0).to_pylist():
@@ -118,7 +130,7 @@ def normalise_archives(archives: DataFrame, folder: str, target: str) -> DataFra
                         offset += len(member)
                 yield _column("archive", [new])
 
-    return cut_lineage(archives.repartition("archive").mapInArrow(rewrite, "archive string"))
+    return cut_lineage(archives.mapInArrow(rewrite, "archive string"))
 
 
 def _inflated(raw, name: str) -> Iterator[bytes]:
@@ -168,12 +180,12 @@ def headers(text: bytes) -> tuple[dict[str, str], bytes]:
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """``(page_id, url, payload, payload_bytes, payload_digest, record_type, refers_to)`` of each record.
 
-    Records are read one by one from where the archives' indexes say. A revisit's payload is null; its size
+    Records are read one by one from where the archives' indexes say, with a task for each partition of ``archives``. A revisit's payload is null; its size
     and digest are those of the page it refers to. A payload that doesn't match its digest is an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _store(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with store.open_input_file(f"{path}/{name}") as archive, store.open_input_stream(f"{path}/{name}.index", compression=None) as index:
@@ -187,7 +199,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, _PAGE)
 
-    return archives.repartition("archive").mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    return archives.mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 _PAGE = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])

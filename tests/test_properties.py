@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickframe.operators import jumps, sequential
+from tickframe.operators import jumps, sequential, timeline
 from tickframe.plans import futures, options
 
 
@@ -80,3 +80,35 @@ def test_running_sum_equals_brute_force(spark, rows, width):
     got = sequential.running_sum(df, ["g"], ["pos"], "v", "acc", F.floor(F.col("pos") / F.lit(width)))
     for r in got.collect():
         assert r.acc == sum((0 if v is None else v) for g, p, v in rows if g == r.g and p <= r.pos)
+
+
+def test_panel_prices_across_blocks_equal_brute_force(spark):
+    # Made-up quotes up to two hours apart, so that prices are carried over several blocks of a session.
+    quotes = {"rb2405": [(0, 1.0), (899_999, 2.0), (900_000, 3.0), (7_000_000, 4.0)], "ag2406": [(1_199_999, 5.0), (1_200_000, 6.0)]}
+    series = [(1, s, t, p, True) for s, rows in quotes.items() for t, p in rows]
+    times = sorted({t for _, _, t, _, _ in series} | set(range(300_000, 7_200_000, 450_000)))
+    tables = (
+        spark.createDataFrame(series, "file_id bigint, symbol string, t bigint, wmid double, is_leader boolean"),
+        spark.createDataFrame([(1, t, 0) for t in times], "file_id bigint, t bigint, session int"),
+        spark.createDataFrame([(1, s, True) for s in quotes], "file_id bigint, symbol string, is_leader boolean"),
+        spark.createDataFrame([(1, None, None)], "file_id bigint, source_date date, trade_date date"),
+    )
+    for keep in ((), ("first_px", "block")):
+        rows = timeline.session_panel(*tables, keep=keep).collect()
+        assert len(rows) == len(times) * len(quotes)
+        for r in rows:
+            for b, column in zip(timeline.OFFSETS_MS, timeline.PX_COLUMNS):
+                assert r[column] == next((p for t, p in reversed(quotes[r.symbol]) if t <= r.t + b), None)
+            assert not keep or r.first_px == quotes[r.symbol][0][1]
+
+
+@pytest.mark.parametrize("query", [futures.training_features_wide])
+def test_rows_of_a_moment_are_grouped_where_they_lie(spark, sf0001, query):
+    above = _plan(query(spark, sf0001)).split("Exchange")[0]
+    assert "collect_list" in above and "Window" in above
+
+
+@pytest.mark.parametrize("query", [futures.panel_long, futures.training_past, futures.session_panel])
+def test_panel_grid_is_made_after_the_shuffle(spark, sf0001, query):
+    above = _plan(query(spark, sf0001)).split("Exchange")[0]
+    assert "inline(_rows" in above and "moments" in above

@@ -7,13 +7,14 @@ Runner-up contracts stay in until the end because their times add timeline rows
 Scale notes. Every step is keyed by ``file_id`` (one dump file = one trading date of one feed):
 repeated quotes and collisions are aggregates or windows over fine keys (file, symbol, timestamp),
 so a hot contract never lands in one task. Sessions are cut on the *distinct* timestamps of the
-file's liquid contracts, hour by hour with the carry-over helpers of ``sequential``. The offset window
-runs per file, session and contract over the session's timeline, which the exchange clock bounds
-(500 ms steps: at most a few hundred thousand moments per trading day) however many ticks arrive.
+file's liquid contracts, hour by hour with the carry-over helpers of ``sequential``. Panel prices are looked
+up per contract and quarter hour, which the exchange clock bounds (500 ms steps) however many ticks arrive.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,6 +120,34 @@ def sessions(timeline: DataFrame) -> DataFrame:
     )
 
 
+BLOCK_MS = 900_000
+# Panel rows that one task makes, so that its memory stays the same however long the history is.
+ROWS_PER_TASK = 250_000
+
+
+def _latest_prices(offsets_ms: tuple[int, ...]):
+    """A function of two arrays, moments and quotes ``(t, px)`` of one contract: for each moment ``t``, the price of the
+    latest quote at or before ``t`` plus each offset. It is made here so that it is shipped by value."""
+    names = ["t", *[f"px_{offset_name(b)}" for b in offsets_ms]]
+    shifts = np.array(offsets_ms, dtype=np.int64)[:, None]
+
+    def look_up(moments: pa.Array, quotes: pa.Array) -> pa.Array:
+        at, px = moments.values.to_numpy(), np.empty((len(names) - 1, len(moments.values)))
+        missing = np.ones(px.shape, dtype=bool)
+        times, prices = (x.to_numpy() for x in quotes.values.flatten())
+        ends, quote_ends = moments.offsets.to_numpy(), quotes.offsets.to_numpy()
+        for start, end, first, last in zip(ends, ends[1:], quote_ends, quote_ends[1:]):
+            if first < last:
+                order = np.argsort(times[first:last])
+                found = np.searchsorted(times[first:last][order], at[start:end] + shifts, side="right") - 1
+                px[:, start:end], missing[:, start:end] = prices[first:last][order][found], found < 0
+        columns = [moments.values, *[pa.array(x, mask=gone) for x, gone in zip(px, missing)]]
+        return pa.ListArray.from_arrays(moments.offsets, pa.StructArray.from_arrays(columns, names))
+
+    fields = ", ".join(f"{name}: {'bigint' if name == 't' else 'double'}" for name in names)
+    return F.arrow_udf(look_up, f"array<struct<{fields}>>")
+
+
 def session_panel(
     series: DataFrame,
     timeline: DataFrame,
@@ -127,54 +156,77 @@ def session_panel(
     offsets_ms: tuple[int, ...] = OFFSETS_MS,
     leaders_only: bool = False,
     max_session: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every liquid contract's price at each offset around each moment of its session's timeline.
 
     The grid is every (session time, liquid contract of the file); ``px_b`` is the contract's last
-    non-NULL price at a time ``<= t + b`` within the same session (an as-of lookup done with RANGE
-    frames: one shuffle and one sort for all offsets). Forward offsets past the session end keep the
-    session's last price. ``leaders_only`` and ``max_session`` trim the grid before the window.
+    non-NULL price at a time ``<= t + b`` within the same session. Forward offsets past the session end keep the
+    session's last price. ``leaders_only`` and ``max_session`` trim the grid.
+
+    Sessions are cut into blocks of a quarter hour. A block gets its moments, the quotes that its offsets reach and
+    each contract's latest quote before those; the grid is made from them after the shuffle, so only moments and
+    quotes are shuffled. ``keep`` names further columns: ``first_px``, the contract's first price of the session, and
+    ``block``, with which a moment's rows can be grouped where they lie (``moment_keys``).
     """
     tl = timeline if max_session is None else timeline.filter(F.col("session") < max_session)
-    members = liquid.select(
-        "file_id",
-        "symbol",
-        "is_leader",
-        F.concat(F.col("symbol"), F.when(F.col("is_leader"), F.lit("")).otherwise(F.lit("$"))).alias("label"),
-    )
+    members = liquid.select("file_id", "symbol", "is_leader")
     prices = series.filter(F.col("wmid").isNotNull())
     if leaders_only:
         members = members.filter("is_leader")
         prices = prices.filter("is_leader")
-    # Price rows join the grid rows of the same (file, session, contract) in one window, instead of a
-    # join: a RANGE frame takes all rows with t' <= t + b, peers included, and only price rows carry a
-    # price, so the grid is shuffled once.
-    grid = tl.join(members, "file_id").withColumns({"wmid": F.lit(None).cast("double"), "_grid": F.lit(True)})
+    sizes = tl.groupBy("file_id").count().join(members.groupBy("file_id").agg(F.count(F.lit(1)).alias("members")), "file_id")
+    # Two at least: Spark would deal a single partition anew for the join below.
+    n_tasks = max(2, (sizes.agg(F.sum(F.col("count") * F.col("members"))).first()[0] or 0) // ROWS_PER_TASK)
+
+    def block(shift: int = 0):
+        return F.floor((F.col("t") + F.lit(shift)) / F.lit(BLOCK_MS))
+
+    place, contract = ["file_id", "session", "block"], ["file_id", "session", "symbol", "is_leader"]
+    early, late = max(0, -min(offsets_ms)), max(0, max(offsets_ms))
     quotes = prices.join(tl, ["file_id", "t"]).select(
-        "file_id", "t", "session", "symbol", "wmid", F.lit(False).alias("_grid")
+        *contract, F.struct("t", F.col("wmid").alias("px")).alias("quote"), block(-late).alias("_from"), block(early).alias("_to")
     )
-    rows = grid.unionByName(quotes, allowMissingColumns=True)
-    w = Window.partitionBy("file_id", "session", "symbol").orderBy("t")
-    cols = {
-        f"px_{offset_name(b)}": F.last("wmid", ignorenulls=True).over(w.rangeBetween(Window.unboundedPreceding, b))
-        for b in offsets_ms
-    }
-    panel = rows.withColumns(cols).filter("_grid")
-    dates = starts.select("file_id", "source_date", "trade_date")
-    return (
-        panel.join(dates, "file_id")
-        .select(
-            "file_id",
-            "source_date",
-            "trade_date",
-            "session",
-            "symbol",
-            "t",
-            "label",
-            "is_leader",
-            *cols.keys(),
-        )
+    near = quotes.select(*contract, "quote", F.explode(F.sequence("_from", "_to")).alias("block"))
+
+    # One row for each contract and block, with the latest quote from before the block's reach.
+    grid = tl.select("file_id", "session", block().alias("block")).distinct().join(members, "file_id").withColumn("_grid", F.lit(True))
+    ends = quotes.groupBy(*contract, F.col("_to").alias("block")).agg(F.max("quote").alias("_last"), F.min("quote").alias("_first"))
+    whole = Window.partitionBy(*contract)
+    earlier = whole.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    carried = ends.unionByName(grid, allowMissingColumns=True).select(
+        *contract, "block", "_grid", F.max("_last").over(earlier).alias("quote"), F.min("_first").over(whole)["px"].alias("first_px")
     )
+    known = near.unionByName(carried.filter("_grid"), allowMissingColumns=True).repartition(n_tasks, *place)
+    known = known.groupBy(*contract, "block").agg(
+        F.collect_list("quote").alias("quotes"), F.max("first_px").alias("first_px"), F.max("_grid").alias("_grid")
+    )
+    moments = tl.groupBy("file_id", "session", block().alias("block")).agg(F.sort_array(F.collect_list("t")).alias("moments"))
+    moments = moments.join(starts.select("file_id", "source_date", "trade_date"), "file_id").repartition(n_tasks, *place)
+
+    known = known.filter("_grid").join(moments, place)
+    label = F.concat(F.col("symbol"), F.when(F.col("is_leader"), F.lit("")).otherwise(F.lit("$"))).alias("label")
+    known = known.select(*contract, "block", "first_px", "source_date", "trade_date", label, "moments", "quotes")
+    names = [f"px_{offset_name(b)}" for b in offsets_ms]
+    if "block" in keep:
+        # Spark forgets how rows are dealt when they pass through Python, so here windows find the prices. A RANGE
+        # frame takes all rows with t' <= t + b, peers included, and only quotes carry a price.
+        asked = F.transform("moments", lambda t: F.struct(t.alias("t"), F.lit(None).cast("double").alias("px")))
+        rows = known.withColumn("_rows", F.explode(F.array(asked, F.col("quotes")))).drop("moments", "quotes")
+        w = Window.partitionBy(*contract, "block").orderBy("t")
+        upto = [w.rangeBetween(Window.unboundedPreceding, b) for b in offsets_ms]
+        found = {name: F.last("px", ignorenulls=True).over(frame) for name, frame in zip(names, upto)}
+        rows = rows.select("*", F.inline("_rows")).withColumns(found).filter("px IS NULL")
+    else:
+        # Not ``inline``: Spark would look the prices up twice, to filter out empty blocks first. There are none.
+        rows = known.withColumn("_rows", _latest_prices(offsets_ms)("moments", "quotes")).select("*", F.inline_outer("_rows"))
+    return rows.select("file_id", "source_date", "trade_date", "session", "symbol", "t", "label", "is_leader", *names, *keep)
+
+
+def moment_keys(rows: DataFrame) -> list[str]:
+    """Columns that name a moment. The rows of a block lie in one task, so grouping by ``block`` too, where there is
+    one, needs no shuffle."""
+    return [c for c in ("file_id", "session", "block", "t") if c in rows.columns]
 
 
 def panel_long(panel: DataFrame, offsets_ms: tuple[int, ...] = OFFSETS_MS) -> DataFrame:
@@ -191,9 +243,8 @@ def panel_long(panel: DataFrame, offsets_ms: tuple[int, ...] = OFFSETS_MS) -> Da
 def wide_prices(panel: DataFrame) -> DataFrame:
     """Time by contract price table: at each session time a map from every liquid label of the file to
     that contract's filled price ``px_0s`` (NULL before its first price in the session)."""
-    return panel.groupBy("file_id", "session", "t").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "px_0s"))).alias("prices")
-    )
+    moments = panel.groupBy(*moment_keys(panel)).agg(F.map_from_entries(F.collect_list(F.struct("label", "px_0s"))).alias("prices"))
+    return moments.select("file_id", "session", "t", "prices")
 
 
 class FuturesPanel:
@@ -220,7 +271,6 @@ class FuturesPanel:
     def sessions(self) -> DataFrame:
         return sessions(self.timeline)
 
-    def panel(self, leaders_only: bool = False, max_session: int | None = None) -> DataFrame:
-        return session_panel(
-            self.series, self.timeline, self.liquid, self.starts, leaders_only=leaders_only, max_session=max_session
-        )
+    def panel(self, **options) -> DataFrame:
+        """The session panel; ``options`` are those of ``session_panel``."""
+        return session_panel(self.series, self.timeline, self.liquid, self.starts, **options)

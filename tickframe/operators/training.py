@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import prices
-from tickframe.operators.timeline import offset_name
+from tickframe.operators.timeline import moment_keys, offset_name
 
 PAST_MS = (-300_000, -60_000, -30_000, -10_000, -5_000, -1_000)
 FUTURE_MS = (5_000, 10_000, 30_000, 60_000, 300_000)
@@ -29,14 +29,15 @@ FUTURE_COLUMNS = tuple(offset_name(b) for b in FUTURE_MS)
 def training_rows(leader_panel: DataFrame, max_session: int = MAX_SESSIONS) -> DataFrame:
     """Normalised moves for every lead contract row of sessions below ``max_session``.
 
-    ``leader_panel`` is a session panel (any superset of the leaders' rows). The window for ``p0``
-    uses the panel's own partitioning (file, session, symbol), so it adds no shuffle.
+    ``leader_panel`` is a session panel (any superset of the leaders' rows). ``p0`` is its ``first_px``; a panel
+    without that column is sorted by file, session and contract to find it. A panel's ``block`` is kept.
     """
     lead = leader_panel.filter(F.col("is_leader") & (F.col("session") < max_session))
     whole = Window.partitionBy("file_id", "session", "symbol").orderBy("t").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    lead = lead.withColumn("_p0", F.first("px_0s", ignorenulls=True).over(whole))
+    known = "first_px" in lead.columns
+    lead = lead.withColumn("_p0", F.col("first_px") if known else F.first("px_0s", ignorenulls=True).over(whole))
     level = F.try_divide(F.col("px_0s"), F.col("_p0"))
 
     def move(b: int):
@@ -52,6 +53,7 @@ def training_rows(leader_panel: DataFrame, max_session: int = MAX_SESSIONS) -> D
         "t",
         prices.product_code().alias("product"),
         *[v.alias(k) for k, v in cols.items()],
+        *[c for c in ("block",) if c in lead.columns],
     )
 
 
@@ -75,9 +77,8 @@ def training_features_wide(rows: DataFrame) -> DataFrame:
     """
     entries = [F.struct(F.concat(F.col("product"), F.lit(str(b))).alias("k"), F.col(offset_name(b)).alias("v")) for b in PAST_MS + FUTURE_MS]
     entries.append(F.struct(F.col("product").alias("k"), F.col("now").alias("v")))
-    return rows.groupBy("file_id", "session", "t").agg(
-        F.map_from_entries(F.flatten(F.collect_list(F.array(*entries)))).alias("features")
-    )
+    values = rows.groupBy(*moment_keys(rows)).agg(F.map_from_entries(F.flatten(F.collect_list(F.array(*entries)))).alias("features"))
+    return values.select("file_id", "session", "t", "features")
 
 
 _FEATURES = PAST_COLUMNS
@@ -188,7 +189,7 @@ def lead_lag_correlation(rows: DataFrame) -> DataFrame:
     products = sorted(row["product"] for row in rows.select("product").distinct().collect())  # a few dozen
     schema = "lead int, follow int, " + ", ".join(f"{name} double" for name in _PAIR_SUMS)
     sides = [F.first(c).alias(c) for c in ("m5s", "p5s")]
-    moments = rows.groupBy("file_id", "session", "t").pivot("product", products).agg(*sides)
+    moments = rows.groupBy(*moment_keys(rows)).pivot("product", products).agg(*sides)
     columns = [f"`{p}_{c}`" for c in ("m5s", "p5s") for p in products]
     names = list(_PAIR_SUMS)
 

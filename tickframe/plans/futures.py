@@ -114,8 +114,8 @@ def wide_prices(spark: SparkSession, root: str) -> DataFrame:
     return timeline.wide_prices(_panel(spark, root).panel())
 
 
-def _training_rows(spark: SparkSession, root: str) -> DataFrame:
-    panel = _panel(spark, root).panel(leaders_only=True, max_session=training.MAX_SESSIONS)
+def _training_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ("first_px",)) -> DataFrame:
+    panel = _panel(spark, root).panel(leaders_only=True, max_session=training.MAX_SESSIONS, keep=keep)
     return training.training_rows(panel)
 
 
@@ -136,7 +136,7 @@ def training_now(spark: SparkSession, root: str) -> DataFrame:
 
 def training_features_wide(spark: SparkSession, root: str) -> DataFrame:
     """The training set with product-and-offset named features in one map per moment."""
-    return training.training_features_wide(_training_rows(spark, root))
+    return training.training_features_wide(_training_rows(spark, root, keep=("first_px", "block")))
 
 
 def future_move_linear_model(spark: SparkSession, root: str) -> DataFrame:

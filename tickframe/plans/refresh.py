@@ -215,7 +215,7 @@ def write_training_set(spark: SparkSession, ticks: DataFrame, specs: DataFrame,
     """
     from tickframe.operators import training
 
-    panel = FuturesPanel(ticks, specs).panel(leaders_only=True, max_session=max_sessions)
+    panel = FuturesPanel(ticks, specs).panel(leaders_only=True, max_session=max_sessions, keep=("first_px",))
     rows = runtime.cut_lineage(training.training_rows(panel, max_sessions))
     for name, table in (
         ("past", training.training_past(rows)),

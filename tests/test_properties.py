@@ -102,7 +102,7 @@ def test_panel_prices_across_blocks_equal_brute_force(spark):
             assert not keep or r.first_px == quotes[r.symbol][0][1]
 
 
-@pytest.mark.parametrize("query", [futures.training_features_wide])
+@pytest.mark.parametrize("query", [futures.training_features_wide, futures.wide_prices])
 def test_rows_of_a_moment_are_grouped_where_they_lie(spark, sf0001, query):
     above = _plan(query(spark, sf0001)).split("Exchange")[0]
     assert "collect_list" in above and "Window" in above

@@ -111,7 +111,7 @@ def panel_long(spark: SparkSession, root: str) -> DataFrame:
 
 def wide_prices(spark: SparkSession, root: str) -> DataFrame:
     """Per session moment, a map of every liquid label to its filled price."""
-    return timeline.wide_prices(_panel(spark, root).panel())
+    return timeline.wide_prices(_panel(spark, root).panel(offsets_ms=(0,), keep=("block",)))
 
 
 def _training_rows(spark: SparkSession, root: str, keep: tuple[str, ...] = ("first_px",)) -> DataFrame:

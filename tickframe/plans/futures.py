@@ -187,7 +187,7 @@ def tick_store_quality(spark: SparkSession, root: str) -> DataFrame:
 def session_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per file and session, how many lead contracts have prices."""
     p = _panel(spark, root)
-    return quality.session_quality(p.sessions(), p.panel(leaders_only=True), p.liquid)
+    return quality.session_quality(p.sessions(), p.panel(leaders_only=True, offsets_ms=(0,)), p.liquid)
 
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:

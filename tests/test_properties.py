@@ -1,14 +1,17 @@
 """Properties: bucketed lookups equal brute force, results do not depend on partitioning or bucket
 width, and plans carry no Cartesian product or row-at-a-time Python UDF."""
 
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickframe.operators import jumps, sequential, timeline
+from tickframe.operators import jumps, sequential, ticks, timeline, universe
 from tickframe.plans import futures, options
+from tickframe.runtime import cut_lineage
 
 
 groups = st.lists(
@@ -112,3 +115,16 @@ def test_rows_of_a_moment_are_grouped_where_they_lie(spark, sf0001, query):
 def test_panel_grid_is_made_after_the_shuffle(spark, sf0001, query):
     above = _plan(query(spark, sf0001)).split("Exchange")[0]
     assert "inline(_rows" in above and "moments" in above
+
+
+def _dealt_by(df):
+    return [re.sub(r"#\d+L?", "", keys).split(", ") for keys in re.findall(r"Exchange hashpartitioning\((.*?)\)", _plan(df))]
+
+
+def test_a_busy_contract_is_spread_over_tasks_of_a_fixed_size(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100)
+    rows = spark.read.parquet(f"{sf0001}/futures_ticks.parquet")
+    liquid, starts = cut_lineage(universe.liquid_contracts(rows)), cut_lineage(ticks.day_start(rows))
+    dealt = _dealt_by(timeline.price_series(rows, spark.read.parquet(f"{sf0001}/contract_specs.parquet"), liquid, starts))
+    assert all({"exchange_time", "r", "t"} & set(keys) for keys in dealt)
+    assert [keys[-1] for keys in dealt if "exchange_time" in keys] == [str(rows.count() // 100)]

@@ -26,6 +26,8 @@ from tickframe.operators import universe
 ROLLOVER_MS = clocks.MS_PER_DAY
 BUMP_MS = 500
 SESSION_GAP_MS = 1_200_000
+# Ticks that one task takes or panel rows that it makes, so that its memory stays the same however long the history is.
+ROWS_PER_TASK = 250_000
 
 # Panel offsets in milliseconds and the column each fills.
 OFFSETS_MS = (-300_000, -60_000, -30_000, -10_000, -5_000, -1_000, 0, 5_000, 10_000, 30_000, 60_000, 300_000)
@@ -46,7 +48,8 @@ def with_repaired_time(rows: DataFrame, starts: DataFrame, tolerance_ms: int = 0
     """Adds ``r``: the exchange time, a day later if it lies before the file's first receive time."""
     start_ms = starts.select("file_id", (clocks.ns_ceil_ms("start_ns") - F.lit(tolerance_ms)).alias("_start_ms"))
     stamp = F.col("exchange_time")
-    return rows.join(start_ms, "file_id").withColumn("r", F.when(stamp < F.col("_start_ms"), stamp + ROLLOVER_MS).otherwise(stamp))
+    # Sent to all tasks: dealt by file, a whole day's ticks would lie in one.
+    return rows.join(F.broadcast(start_ms), "file_id").withColumn("r", F.when(stamp < F.col("_start_ms"), stamp + ROLLOVER_MS).otherwise(stamp))
 
 
 def price_series(
@@ -66,27 +69,34 @@ def price_series(
     3. Order by ``(r, seq)``; a row whose ``r`` equals the previous row's gets 500 ms added.
     4. Keep the highest ``seq`` per contract and repaired time ``t``.
 
+    Ticks are dealt by contract and time to tasks of a fixed size, so neither a busy contract nor a long history makes
+    a task larger. Of the rows of one ``r`` only the first and the last can be the highest of a ``t``, so only these go on.
+
     Returns ``file_id, symbol, t, seq, wmid, is_leader, label`` (``label`` is the symbol, with ``$``
     appended for a runner-up).
     """
     liquid = liquid if liquid is not None else universe.liquid_contracts(ticks)
     starts = starts if starts is not None else tick_ops.day_start(ticks)
+    n_tasks = max(2, ticks.count() // ROWS_PER_TASK)
     priced = tick_ops.with_wmid(ticks.filter(F.col("exchange_time").isNotNull()), specs)
-    first = tick_ops.dedup_ticks(priced, carry=["wmid"])
+    dealt = priced.select("file_id", "symbol", "exchange_time", "turnover", "seq", "wmid")
+    first = tick_ops.dedup_ticks(dealt.repartition(n_tasks, "file_id", "symbol", "exchange_time"), carry=["wmid"])
     members = liquid.select("file_id", "symbol", "is_leader")
-    rows = with_repaired_time(first.join(members, ["file_id", "symbol"]), starts, tolerance_ms)
-    same_r = Window.partitionBy("file_id", "symbol", "r")
-    bumped = rows.withColumn(
-        "t",
-        F.when(F.col("seq") == F.min("seq").over(same_r), F.col("r")).otherwise(F.col("r") + BUMP_MS),
+    rows = with_repaired_time(first.join(F.broadcast(members), ["file_id", "symbol"]), starts, tolerance_ms)
+    contract = ["file_id", "symbol", "is_leader"]
+    ends = rows.groupBy(*contract, "r").agg(
+        F.min("seq").alias("_first"), F.min_by("wmid", "seq").alias("_first_wmid"), F.max("seq").alias("_last"), F.max_by("wmid", "seq").alias("_last_wmid")
     )
-    last = bumped.groupBy("file_id", "symbol", "is_leader", "t").agg(F.max(F.struct("seq", "wmid")).alias("_l"))
+    plain = F.struct(F.col("r").alias("t"), F.col("_first").alias("seq"), F.col("_first_wmid").alias("wmid"))
+    bumped = F.struct((F.col("r") + BUMP_MS).alias("t"), F.col("_last").alias("seq"), F.col("_last_wmid").alias("wmid"))
+    both = ends.select(*contract, F.inline(F.when(F.col("_last") > F.col("_first"), F.array(plain, bumped)).otherwise(F.array(plain))))
+    last = both.groupBy(*contract, "t").agg(F.max("seq").alias("seq"), F.max_by("wmid", "seq").alias("wmid"))
     return last.select(
         "file_id",
         "symbol",
         "t",
-        F.col("_l.seq").alias("seq"),
-        F.col("_l.wmid").alias("wmid"),
+        "seq",
+        "wmid",
         "is_leader",
         F.concat(F.col("symbol"), F.when(F.col("is_leader"), F.lit("")).otherwise(F.lit("$"))).alias("label"),
     )
@@ -121,8 +131,6 @@ def sessions(timeline: DataFrame) -> DataFrame:
 
 
 BLOCK_MS = 900_000
-# Panel rows that one task makes, so that its memory stays the same however long the history is.
-ROWS_PER_TASK = 250_000
 
 
 def _latest_prices(offsets_ms: tuple[int, ...]):

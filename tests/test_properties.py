@@ -128,3 +128,12 @@ def test_a_busy_contract_is_spread_over_tasks_of_a_fixed_size(spark, sf0001, mon
     dealt = _dealt_by(timeline.price_series(rows, spark.read.parquet(f"{sf0001}/contract_specs.parquet"), liquid, starts))
     assert all({"exchange_time", "r", "t"} & set(keys) for keys in dealt)
     assert [keys[-1] for keys in dealt if "exchange_time" in keys] == [str(rows.count() // 100)]
+
+
+def test_contract_ranks_do_not_sort_ticks(spark):
+    # Made-up ticks: the greatest volume is first reached at position 7, and large numbers keep their order.
+    big = 2**62
+    rows = [(1, None, "rb2405", seq, volume) for seq, volume in [(5, big - 1), (9, big), (7, big), (8, big), (2**40, 3)]]
+    ranks = universe.symbol_volume_ranks(spark.createDataFrame(rows, "file_id long, source_date date, symbol string, seq long, volume long"))
+    assert [(r.max_volume, r.first_seq) for r in ranks.collect()] == [(big, 7)]
+    assert "SortAggregate" not in _plan(ranks)

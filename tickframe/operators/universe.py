@@ -47,17 +47,21 @@ def lead_contracts(ticks: DataFrame) -> DataFrame:
 
 def symbol_volume_ranks(ticks: DataFrame) -> DataFrame:
     """Per file and symbol: ``max_volume``, the ``seq`` of the first row reaching it, and the symbol's
-    rank within its product (volume descending, earlier first reach winning ties)."""
+    rank within its product (volume descending, earlier first reach winning ties).
+
+    Volume and position are ordered as one number: for the greatest of structs, Spark would sort all ticks.
+    """
+    reach = F.col("volume").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") - F.col("seq")
     per_symbol = ticks.groupBy("file_id", "source_date", "symbol").agg(
-        F.max(F.struct(F.col("volume"), (-F.col("seq")).alias("neg_seq"))).alias("_m")
+        F.max("volume").alias("max_volume"), F.max_by("seq", reach).alias("first_seq")
     )
     per_symbol = per_symbol.select(
         "file_id",
         "source_date",
         "symbol",
         prices.product_code().alias("product"),
-        F.col("_m.volume").alias("max_volume"),
-        (-F.col("_m.neg_seq")).alias("first_seq"),
+        "max_volume",
+        "first_seq",
     )
     w = Window.partitionBy("file_id", "product").orderBy(F.desc("max_volume"), F.asc("first_seq"), F.asc("symbol"))
     top = Window.partitionBy("file_id", "product")

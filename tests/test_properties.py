@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickframe.operators import jumps, sequential, ticks, timeline, universe
+from tickframe.operators import jumps, sequential, ticks, timeline, training, universe
 from tickframe.plans import futures, options
 from tickframe.runtime import cut_lineage
 
@@ -137,3 +137,12 @@ def test_contract_ranks_do_not_sort_ticks(spark):
     ranks = universe.symbol_volume_ranks(spark.createDataFrame(rows, "file_id long, source_date date, symbol string, seq long, volume long"))
     assert [(r.max_volume, r.first_seq) for r in ranks.collect()] == [(big, 7)]
     assert "SortAggregate" not in _plan(ranks)
+
+
+def test_lead_lag_deals_moments_once(spark, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_TASK", 10)
+    # Made-up moves of two products at 20 moments.
+    rows = [(1, 0, t, p, -float(t), float(t * t)) for t in range(20) for p in ("ag", "rb")]
+    found = training.lead_lag_correlation(spark.createDataFrame(rows, "file_id long, session int, t long, product string, m5s double, p5s double"))
+    assert [keys for keys in _dealt_by(found) if "t" in keys] == [["file_id", "session", "t", "4"]]
+    assert [r.n for r in found.collect()] == [20] * 4

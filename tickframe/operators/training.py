@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import prices
-from tickframe.operators.timeline import moment_keys, offset_name
+from tickframe.operators.timeline import ROWS_PER_TASK, moment_keys, offset_name
 
 PAST_MS = (-300_000, -60_000, -30_000, -10_000, -5_000, -1_000)
 FUTURE_MS = (5_000, 10_000, 30_000, 60_000, 300_000)
@@ -184,12 +184,13 @@ def lead_lag_correlation(rows: DataFrame) -> DataFrame:
 
     The rows of a moment become one row with a column for each product. Matrix products over many moments
     give all pairs' sums at once, NULLs left out pair by pair, and only those sums are shuffled: there is no
-    join of the rows with themselves. ``corr`` is NULL for fewer than two moments or where a side is constant.
+    join of the rows with themselves. Moments are dealt once, to tasks of a fixed size. ``corr`` is NULL for fewer than two moments or where a side is constant.
     """
-    products = sorted(row["product"] for row in rows.select("product").distinct().collect())  # a few dozen
+    counts = {row["product"]: row["count"] for row in rows.groupBy("product").count().collect()}  # a few dozen
+    products, n_tasks = sorted(counts), max(2, sum(counts.values()) // ROWS_PER_TASK)
     schema = "lead int, follow int, " + ", ".join(f"{name} double" for name in _PAIR_SUMS)
     sides = [F.first(c).alias(c) for c in ("m5s", "p5s")]
-    moments = rows.groupBy(*moment_keys(rows)).pivot("product", products).agg(*sides)
+    moments = rows.repartition(n_tasks, *moment_keys(rows)).groupBy(*moment_keys(rows)).pivot("product", products).agg(*sides)
     columns = [f"`{p}_{c}`" for c in ("m5s", "p5s") for p in products]
     names = list(_PAIR_SUMS)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -345,3 +346,14 @@ def test_pipeline_runs_from_documents_to_shards(spark, tmp_path, rows):
     assert bool(found) == bool(rows)
     assert all(row.shard in range(40) for row in found)
     assert len(texts) - 1 not in {row.doc_id for row in found}  # the leak is gone
+
+
+def test_tree_of_counts_is_held_once():
+    # Made-up counts of 100,000 contexts, each followed by three classes.
+    keys = np.arange(100_000, dtype=np.uint64).repeat(3) << np.uint64(8) | np.tile(np.array([5, 99, 200], np.uint64), 100_000)
+    tracemalloc.start()
+    contexts, first, counts, children = language_model._tree(keys, np.ones(len(keys), np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(contexts) == 100_000 and (counts[first:] == 3).all()
+    assert peak < 2 * (counts.nbytes + children.nbytes)

@@ -130,6 +130,21 @@ def test_a_busy_contract_is_spread_over_tasks_of_a_fixed_size(spark, sf0001, mon
     assert [keys[-1] for keys in dealt if "exchange_time" in keys] == [str(rows.count() // 100)]
 
 
+def test_a_long_history_gives_more_tasks_not_larger_ones(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100)
+    rows, specs = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in ("futures_ticks", "contract_specs"))
+    liquid, starts = cut_lineage(universe.liquid_contracts(rows)), cut_lineage(ticks.day_start(rows))
+    series = timeline.price_series(rows, specs, liquid, starts)
+    assert {keys[-1] for keys in _dealt_by(series)} == {str(rows.count() // 100)}
+    series = cut_lineage(series)
+    times = timeline.session_timeline(series)
+    assert {keys[-1] for keys in _dealt_by(times) if "_hour" in keys} == {str(series.count() // 100)}
+    dealt = _dealt_by(timeline.session_panel(series, cut_lineage(times), liquid, starts))
+    n_tasks = {keys[-1] for keys in dealt if "t" in keys}  # quotes and the times that they meet
+    assert len(n_tasks) == 1 and int(*n_tasks) > series.count() // 100
+    assert {keys[-1] for keys in dealt if keys[:-1] == ["file_id", "session", "symbol", "is_leader", "block"]} == n_tasks
+
+
 def test_contract_ranks_do_not_sort_ticks(spark):
     # Made-up ticks: the greatest volume is first reached at position 7, and large numbers keep their order.
     big = 2**62

@@ -69,8 +69,8 @@ def price_series(
     3. Order by ``(r, seq)``; a row whose ``r`` equals the previous row's gets 500 ms added.
     4. Keep the highest ``seq`` per contract and repaired time ``t``.
 
-    Ticks are dealt by contract and time to tasks of a fixed size, so neither a busy contract nor a long history makes
-    a task larger. Of the rows of one ``r`` only the first and the last can be the highest of a ``t``, so only these go on.
+    Every step deals its rows by contract and time to tasks of a fixed size, so neither a busy contract nor a long history
+    makes a task larger. Of the rows of one ``r`` only the first and the last can be the highest of a ``t``, so only these go on.
 
     Returns ``file_id, symbol, t, seq, wmid, is_leader, label`` (``label`` is the symbol, with ``$``
     appended for a runner-up).
@@ -84,13 +84,13 @@ def price_series(
     members = liquid.select("file_id", "symbol", "is_leader")
     rows = with_repaired_time(first.join(F.broadcast(members), ["file_id", "symbol"]), starts, tolerance_ms)
     contract = ["file_id", "symbol", "is_leader"]
-    ends = rows.groupBy(*contract, "r").agg(
+    ends = rows.repartition(n_tasks, *contract, "r").groupBy(*contract, "r").agg(
         F.min("seq").alias("_first"), F.min_by("wmid", "seq").alias("_first_wmid"), F.max("seq").alias("_last"), F.max_by("wmid", "seq").alias("_last_wmid")
     )
     plain = F.struct(F.col("r").alias("t"), F.col("_first").alias("seq"), F.col("_first_wmid").alias("wmid"))
     bumped = F.struct((F.col("r") + BUMP_MS).alias("t"), F.col("_last").alias("seq"), F.col("_last_wmid").alias("wmid"))
     both = ends.select(*contract, F.inline(F.when(F.col("_last") > F.col("_first"), F.array(plain, bumped)).otherwise(F.array(plain))))
-    last = both.groupBy(*contract, "t").agg(F.max("seq").alias("seq"), F.max_by("wmid", "seq").alias("wmid"))
+    last = both.repartition(n_tasks, *contract, "t").groupBy(*contract, "t").agg(F.max("seq").alias("seq"), F.max_by("wmid", "seq").alias("wmid"))
     return last.select(
         "file_id",
         "symbol",
@@ -111,10 +111,12 @@ def session_timeline(series: DataFrame, gap_ms: int = SESSION_GAP_MS, bucket_ms:
     A session starts at the first time and at every time more than ``gap_ms`` after the previous
     distinct time; exactly ``gap_ms`` does not split. Sessions count from 0 within each file. The
     previous time and the running count of session starts are found per hour of ``t`` and carried
-    across hours (``sequential``), so no file's timeline is sorted in one task.
+    across hours (``sequential``), so no file's timeline is sorted in one task. Hours are dealt once, to as many tasks
+    as the series needs.
     """
-    times = series.select("file_id", "t").distinct()
-    bucket = F.floor(F.col("t") / F.lit(bucket_ms))
+    n_tasks, bucket = max(2, series.count() // ROWS_PER_TASK), F.col("_hour")
+    times = series.select("file_id", "t", F.floor(F.col("t") / F.lit(bucket_ms)).alias("_hour"))
+    times = times.repartition(n_tasks, "file_id", "_hour").distinct()
     prev = sequential.prior_last(times, ["file_id"], ["t"], "t", "_prev", bucket)
     starts = prev.withColumn(
         "_start", F.when(F.col("_prev").isNull() | ((F.col("t") - F.col("_prev")) > gap_ms), 1).otherwise(0)
@@ -192,14 +194,16 @@ def session_panel(
 
     place, contract = ["file_id", "session", "block"], ["file_id", "session", "symbol", "is_leader"]
     early, late = max(0, -min(offsets_ms)), max(0, max(offsets_ms))
-    quotes = prices.join(tl, ["file_id", "t"]).select(
+    known_times = tl.select("file_id", "t", "session").repartition(n_tasks, "file_id", "t")
+    quotes = prices.repartition(n_tasks, "file_id", "t").join(known_times, ["file_id", "t"]).select(
         *contract, F.struct("t", F.col("wmid").alias("px")).alias("quote"), block(-late).alias("_from"), block(early).alias("_to")
     )
     near = quotes.select(*contract, "quote", F.explode(F.sequence("_from", "_to")).alias("block"))
 
     # One row for each contract and block, with the latest quote from before the block's reach.
     grid = tl.select("file_id", "session", block().alias("block")).distinct().join(members, "file_id").withColumn("_grid", F.lit(True))
-    ends = quotes.groupBy(*contract, F.col("_to").alias("block")).agg(F.max("quote").alias("_last"), F.min("quote").alias("_first"))
+    latest = quotes.select(*contract, "quote", F.col("_to").alias("block")).repartition(n_tasks, *contract, "block")
+    ends = latest.groupBy(*contract, "block").agg(F.max("quote").alias("_last"), F.min("quote").alias("_first"))
     whole = Window.partitionBy(*contract)
     earlier = whole.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     carried = ends.unionByName(grid, allowMissingColumns=True).select(
@@ -209,8 +213,9 @@ def session_panel(
     known = known.groupBy(*contract, "block").agg(
         F.collect_list("quote").alias("quotes"), F.max("first_px").alias("first_px"), F.max("_grid").alias("_grid")
     )
-    moments = tl.groupBy("file_id", "session", block().alias("block")).agg(F.sort_array(F.collect_list("t")).alias("moments"))
-    moments = moments.join(starts.select("file_id", "source_date", "trade_date"), "file_id").repartition(n_tasks, *place)
+    moments = tl.select("file_id", "session", "t", block().alias("block")).repartition(n_tasks, *place)
+    moments = moments.groupBy(*place).agg(F.sort_array(F.collect_list("t")).alias("moments"))
+    moments = moments.join(F.broadcast(starts.select("file_id", "source_date", "trade_date")), "file_id")
 
     known = known.filter("_grid").join(moments, place)
     label = F.concat(F.col("symbol"), F.when(F.col("is_leader"), F.lit("")).otherwise(F.lit("$"))).alias("label")

@@ -6,6 +6,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -271,6 +272,27 @@ def test_likelihood_by_frequency_and_model(spark, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_common_contexts_are_spread_over_buckets(spark, monkeypatch):
+    # Made-up documents in which every other word is the same.
+    rng = np.random.default_rng(11)
+    rows = [(k, " ".join(f"the {word}" for word in rng.choice(WORDS[:200], 60))) for k in range(500)]
+    tokens, ends = language_model._tokens([text.encode() for _, text in rows])
+    keys, trained, known = language_model._keys(tokens, ends), np.ones(len(rows), bool), pa.record_batch([pa.array([1])], ["x"])
+    both = np.concatenate([keys, language_model._last_alone(keys)]) >> np.uint64(8)
+    contexts, times = np.unique(both, return_counts=True)
+    common = contexts[times > len(tokens) // 40]
+    parts = language_model._dealt(0, keys, ends, trained, common, 10, known)
+    sizes = [len(language_model.unpacked(data.as_py())[0]) for data in parts["data"]]
+    assert sum(sizes) == len(tokens) and max(sizes) < 2 * len(tokens) / 10
+
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    score = lambda: language_model.score_texts(table, F.col("doc_id") % 5 != 0).agg(F.sum("score"), F.sum("base_score")).first()
+    whole = score()
+    monkeypatch.setattr(language_model, "_BUCKET", sum(len(text) for _, text in rows) // 10)
+    dealt = score()
+    assert dealt[1] == pytest.approx(whole[1]) and dealt[0] == pytest.approx(whole[0], rel=0.03)
+
+
 def test_contexts_are_told_apart_however_many(spark):
     # Made-up documents over 60,000 words, each of which is always followed by the same one.
     follows = np.random.default_rng(9).permutation(60_000)
